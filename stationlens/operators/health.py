@@ -46,7 +46,7 @@ def validate_thresholds(station_thresholds: DataFrame) -> Thresholds:
 
 
 def station_health(status_facts: DataFrame, stations: DataFrame, weather_facts: DataFrame,
-                   thresholds: Thresholds) -> DataFrame:
+                   thresholds: Thresholds, extra_station_columns: tuple[str, ...] = ()) -> DataFrame:
     """Status facts joined to current station attributes and the run's weather.
 
     Orphan status rows drop out (inner join on station_id); weather is the
@@ -54,8 +54,10 @@ def station_health(status_facts: DataFrame, stations: DataFrame, weather_facts:
     classification folds into the projection with no join at all.  The
     dimension and weather sides are left to adaptive execution, which
     broadcasts them while they are small and shuffles otherwise.
+    ``extra_station_columns`` appends dimension columns such as region_id.
     """
-    dim = stations.select("station_id", "station_name", "latitude", "longitude", "capacity")
+    dim = stations.select("station_id", "station_name", "latitude", "longitude", "capacity",
+                          *extra_station_columns)
     weather = weather_facts.select("run_id", "temperature_c", "precipitation_mm", "wind_speed_kmh")
     joined = status_facts.join(dim, "station_id").join(weather, "run_id", "left")
     return joined.select(
@@ -66,6 +68,7 @@ def station_health(status_facts: DataFrame, stations: DataFrame, weather_facts:
                       "docks_available", F.lit(thresholds.low_bike_threshold),
                       F.lit(thresholds.low_dock_threshold)).alias("health_status"),
         fill_ratio("bikes_available", "capacity").alias("bike_fill_ratio"),
+        *extra_station_columns,
     )
 
 

@@ -66,6 +66,11 @@ class History:
         return health.station_health(self.status_facts, self.stations, self.weather_facts,
                                      self.thresholds)
 
+    @cached_property
+    def health_with_region(self) -> DataFrame:
+        return health.station_health(self.status_facts, self.stations, self.weather_facts,
+                                     self.thresholds, ("region_id",))
+
     def audit(self, loaded_at=None) -> DataFrame:
         s = self.staged
         return facts.run_audit(s.capture_runs, s.station_listings, s.status_listings,
