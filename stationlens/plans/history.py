@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dimension, facts, health, validation
+from ..session import require_checkpoint_dir
 from ..sources.tables import StagedHistory
 
 
@@ -71,6 +72,16 @@ class History:
         return health.station_health(self.status_facts, self.stations, self.weather_facts,
                                      self.thresholds, ("region_id",))
 
+    def materialize_violations(self) -> "History":
+        """Cut the lineage of the (small) violations table before reusing it.
+
+        Validation scans all four staged tables; a load reads its result six
+        times, so it is checkpointed once to the session's checkpoint folder.
+        """
+        require_checkpoint_dir(self.staged.capture_runs.sparkSession)
+        self.__dict__["violations"] = self.violations.checkpoint(eager=True)
+        return self
+
     def audit(self, loaded_at=None) -> DataFrame:
         s = self.staged
         return facts.run_audit(s.capture_runs, s.station_listings, s.status_listings,
