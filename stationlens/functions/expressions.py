@@ -34,8 +34,12 @@ def _col(c: Column | str) -> Column:
 
 
 def normalized_flag(c: Column | str) -> Column:
-    """Flag text without surrounding white space, lower-cased."""
-    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    """Flag text without surrounding white space, lower-cased.
+
+    A plain character trim, not a regular expression: this runs on three
+    flags of every status row.
+    """
+    return F.lower(F.btrim(_col(c), F.lit(" \t\n\r\f\u000b")))
 
 
 def flag_to_bool(c: Column | str) -> Column:

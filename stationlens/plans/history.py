@@ -28,9 +28,17 @@ class History:
 
     @cached_property
     def violations(self) -> DataFrame:
+        """Rule violations per run, materialized once.
+
+        Validation scans all four staged tables, and facts, dimension
+        candidates, weather and audit all filter by its result, so the small
+        table (one row per broken rule and run) is checkpointed to the
+        session's checkpoint folder and every consumer reads that copy.
+        """
         s = self.staged
+        require_checkpoint_dir(s.capture_runs.sparkSession)
         return validation.load_violations(s.capture_runs, s.station_listings,
-                                          s.status_listings, s.weather_readings)
+                                          s.status_listings, s.weather_readings).checkpoint(eager=True)
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -72,16 +80,6 @@ class History:
         return health.station_health(self.status_facts, self.stations, self.weather_facts,
                                      self.thresholds, ("region_id",))
 
-    def materialize_violations(self) -> "History":
-        """Cut the lineage of the (small) violations table before reusing it.
-
-        Validation scans all four staged tables; a load reads its result six
-        times, so it is checkpointed once to the session's checkpoint folder.
-        """
-        require_checkpoint_dir(self.staged.capture_runs.sparkSession)
-        self.__dict__["violations"] = self.violations.checkpoint(eager=True)
-        return self
-
     def audit(self, loaded_at=None) -> DataFrame:
         s = self.staged
         return facts.run_audit(s.capture_runs, s.station_listings, s.status_listings,

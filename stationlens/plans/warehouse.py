@@ -96,7 +96,7 @@ def load(staged: StagedHistory, warehouse_dir: str, loaded_at=None,
         if stop_after == name:
             raise LoadStopped(f"load stopped after {name}")
 
-    history = History(staged).materialize_violations()
+    history = History(staged)
     storage.write_new_version(staged.station_thresholds, wh.path("thresholds"))
     history.thresholds  # validates before anything else is written
     step_done("thresholds")
