@@ -162,3 +162,19 @@ def approx_fill_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_constrained_top_stations(spark: SparkSession, base_dir: str) -> DataFrame:
     return approximate.constrained_top_stations(History.read(spark, base_dir).health)
+
+
+# Learned models -----------------------------------------------------------
+
+def low_bikes_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that a station is low on bikes or offline at its next snapshot."""
+    from ..operators import learning
+
+    return learning.low_bikes_forecast(History.read(spark, base_dir).health)
+
+
+def station_profile_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations grouped by hourly fill profile."""
+    from ..operators import learning
+
+    return learning.station_profile_clusters(History.read(spark, base_dir).health)
