@@ -153,7 +153,7 @@ islands AS (
     FROM ordered
 )
 SELECT station_id, arg_min(run_id, rn) AS first_run_id, min(snapshot_at) AS started_at,
-       max(snapshot_at) AS last_offline_at, count(*) AS snapshots, arg_max(nxt, rn) AS recovered_at
+       max(snapshot_at) AS last_offline_at, count(*) AS snapshots, arg_max_null(nxt, rn) AS recovered_at
 FROM islands WHERE off GROUP BY station_id, grp
 """)
 
