@@ -74,3 +74,97 @@ PAYLOAD_PARSE_ERRORS_SQL = _DELIVERIES + """
 )
 SELECT * FROM judged WHERE reason IS NOT NULL
 """
+
+_PARSED = PAYLOAD_PARSE_ERRORS_SQL.replace("SELECT * FROM judged WHERE reason IS NOT NULL", "") + """
+, good AS (
+    SELECT l.*, decode(l.body)::JSON AS doc FROM landed l
+    WHERE delivery_id NOT IN (SELECT delivery_id FROM judged WHERE reason IS NOT NULL)
+),
+elements AS (
+    SELECT run_id, feed, captured_at, doc,
+           json_extract(doc, '$.data.stations[*]') AS els
+    FROM good WHERE feed IN ('station_information', 'station_status')
+),
+exploded AS (
+    SELECT run_id, feed, captured_at, doc, unnest(els) AS e,
+           unnest(range(len(els))) AS position
+    FROM elements
+)
+"""
+
+
+def _flag(name: str) -> str:
+    return (f"CASE WHEN lower(e->>'$.{name}') IN ('true', '1') THEN true "
+            f"WHEN lower(e->>'$.{name}') IN ('false', '0') THEN false END AS {name}")
+
+
+FLATTEN_STATIONS_SQL = _PARSED + """
+SELECT run_id, position::INTEGER AS position, captured_at,
+       e->>'$.station_id' AS station_id, e->>'$.name' AS station_name,
+       (e->>'$.lat')::DOUBLE AS latitude, (e->>'$.lon')::DOUBLE AS longitude,
+       trunc((e->>'$.capacity')::DOUBLE)::INTEGER AS capacity,
+       e->>'$.region_id' AS region_id, e->>'$.station_type' AS station_type
+FROM exploded WHERE feed = 'station_information'
+"""
+
+FLATTEN_STATUS_SQL = _PARSED + f"""
+SELECT run_id, position::INTEGER AS position,
+       make_timestamp(round((doc->>'$.last_updated')::DOUBLE * 1000000)::BIGINT) AS snapshot_at,
+       e->>'$.station_id' AS station_id,
+       make_timestamp(round((e->>'$.last_reported')::DOUBLE * 1000000)::BIGINT) AS last_reported_at,
+       trunc((e->>'$.num_bikes_available')::DOUBLE)::INTEGER AS bikes_available,
+       trunc((e->>'$.num_ebikes_available')::DOUBLE)::INTEGER AS ebikes_available,
+       trunc((e->>'$.num_bikes_disabled')::DOUBLE)::INTEGER AS bikes_disabled,
+       trunc((e->>'$.num_docks_available')::DOUBLE)::INTEGER AS docks_available,
+       trunc((e->>'$.num_docks_disabled')::DOUBLE)::INTEGER AS docks_disabled,
+       {_flag('is_installed')}, {_flag('is_renting')}, {_flag('is_returning')}
+FROM exploded WHERE feed = 'station_status'
+"""
+
+FLATTEN_WEATHER_SQL = _PARSED + """
+SELECT run_id, strptime(doc->>'$.current.time', '%Y-%m-%dT%H:%M') AS observed_at,
+       (doc->>'$.latitude')::DOUBLE AS latitude, (doc->>'$.longitude')::DOUBLE AS longitude,
+       (doc->>'$.current.temperature_2m')::DOUBLE AS temperature_c,
+       (doc->>'$.current.precipitation')::DOUBLE AS precipitation_mm,
+       (doc->>'$.current.wind_speed_10m')::DOUBLE AS wind_speed_kmh
+FROM good WHERE feed = 'weather'
+"""
+
+FEED_STAGING_SQL = _PARSED + """
+SELECT r.run_id,
+       (SELECT count(*) FROM exploded x WHERE x.run_id = r.run_id AND x.feed = 'station_information')
+           AS station_rows,
+       (SELECT count(*) FROM exploded x WHERE x.run_id = r.run_id AND x.feed = 'station_status')
+           AS status_rows,
+       (SELECT count(*) FROM good g WHERE g.run_id = r.run_id AND g.feed = 'weather') AS weather_rows,
+       NOT EXISTS (SELECT 1 FROM judged j WHERE j.run_id = r.run_id AND j.reason IS NOT NULL) AS parsed
+FROM (SELECT DISTINCT run_id FROM landed) r
+"""
+
+_SAMPLE = _PARSED + """
+, sampled_runs AS (
+    SELECT run_id FROM good WHERE feed IN ('station_information', 'station_status')
+    GROUP BY run_id HAVING count(DISTINCT feed) = 2
+),
+sampled_ids AS (
+    SELECT DISTINCT run_id, e->>'$.station_id' AS station_id FROM exploded
+    WHERE feed = 'station_information' AND position < 200 AND e->>'$.station_id' IS NOT NULL
+      AND run_id IN (SELECT run_id FROM sampled_runs)
+),
+matched AS (
+    SELECT x.run_id, x.position::INTEGER AS position, x.e->>'$.station_id' AS station_id
+    FROM exploded x JOIN sampled_ids s
+      ON s.run_id = x.run_id AND s.station_id = x.e->>'$.station_id'
+    WHERE x.feed = 'station_status'
+)
+"""
+
+MATCHED_SAMPLE_SQL = _SAMPLE + "SELECT * FROM matched"
+
+SAMPLE_REFRESH_SQL = _SAMPLE + """
+SELECT r.run_id,
+       least(coalesce((SELECT len(els) FROM elements e WHERE e.run_id = r.run_id
+                       AND e.feed = 'station_information'), 0), 200)::BIGINT AS station_count,
+       (SELECT count(*) FROM matched m WHERE m.run_id = r.run_id) AS status_count
+FROM sampled_runs r
+"""

@@ -14,6 +14,12 @@ CASES = [
     (landing.raw_conflicts, landing_sql.RAW_CONFLICTS_SQL),
     (landing.raw_manifest, landing_sql.RAW_MANIFEST_SQL),
     (landing.payload_parse_errors, landing_sql.PAYLOAD_PARSE_ERRORS_SQL),
+    (landing.flatten_stations, landing_sql.FLATTEN_STATIONS_SQL),
+    (landing.flatten_status, landing_sql.FLATTEN_STATUS_SQL),
+    (landing.flatten_weather, landing_sql.FLATTEN_WEATHER_SQL),
+    (landing.feed_staging, landing_sql.FEED_STAGING_SQL),
+    (landing.matched_sample, landing_sql.MATCHED_SAMPLE_SQL),
+    (landing.sample_refresh, landing_sql.SAMPLE_REFRESH_SQL),
 ]
 
 
@@ -22,6 +28,11 @@ def test_matches_sql(spark, sf_medium, job, sql):
     assert_same_rows(job(spark, sf_medium), sf_medium, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
 def test_landing_writes_once_and_reports(spark, sf_medium, tmp_path):
     raw = str(tmp_path / "raw")
     first = landing.snapshot_landing(spark, sf_medium, raw)
