@@ -328,3 +328,114 @@ SELECT a.run_id, NULL::TIMESTAMPTZ AS loaded_at,
        (SELECT count(*) FROM weather_readings x WHERE x.run_id = a.run_id)::INTEGER AS weather_rows
 FROM accepted a
 """)
+
+EXPORT_ATTENTION_SQL = _over_checks("""
+, gate AS (SELECT run_id, bool_and(passed) AS passed FROM report GROUP BY run_id),
+published AS (
+    SELECT g.run_id
+    FROM gate g
+    JOIN accepted a USING (run_id)
+    JOIN (SELECT run_id, max(captured_at) AS cap FROM capture_runs GROUP BY run_id) c USING (run_id)
+    WHERE g.passed
+    ORDER BY c.cap DESC, g.run_id DESC
+    LIMIT 1
+)
+SELECT run_id, queue_rank, station_id, station_name, bikes_available, docks_available,
+       disabled_assets, health_status, bike_fill_ratio
+FROM attention
+WHERE queue_rank <= 25 AND run_id IN (SELECT run_id FROM published)
+""")
+
+APPROX_CONSTRAINED_TOP_STATIONS_SQL = over_loaded_history("""
+SELECT station_id, count(*)::DOUBLE AS constrained_estimate
+FROM station_health WHERE health_status <> 'healthy'
+GROUP BY station_id ORDER BY count(*) DESC, station_id LIMIT 20
+""")
+
+STATION_DIM_HISTORY_SQL = over_loaded_history("""
+, per_run AS (
+    SELECT station_id, 1 AS src, captured_at AS starts, run_id, station_name, latitude, longitude,
+           capacity, region_id, station_type
+    FROM cand
+    QUALIFY row_number() OVER (PARTITION BY station_id, run_id ORDER BY position DESC) = 1
+),
+sources AS (
+    SELECT station_id, 0 AS src, first_seen_at AS starts, NULL::VARCHAR AS run_id, station_name,
+           latitude, longitude, capacity, region_id, station_type
+    FROM station_registry
+    UNION ALL SELECT * FROM per_run
+),
+marked AS (
+    SELECT *, row_number() OVER w AS rn,
+           station_name IS DISTINCT FROM lag(station_name) OVER w
+           OR latitude IS DISTINCT FROM lag(latitude) OVER w
+           OR longitude IS DISTINCT FROM lag(longitude) OVER w
+           OR capacity IS DISTINCT FROM lag(capacity) OVER w
+           OR region_id IS DISTINCT FROM lag(region_id) OVER w
+           OR station_type IS DISTINCT FROM lag(station_type) OVER w AS changed
+    FROM sources
+    WINDOW w AS (PARTITION BY station_id ORDER BY src, starts, run_id)
+)
+SELECT station_id, starts AS valid_from,
+       lead(starts) OVER (PARTITION BY station_id ORDER BY src, starts, run_id) AS valid_to,
+       station_name, latitude, longitude, capacity, region_id, station_type
+FROM marked WHERE rn = 1 OR changed
+""")
+
+LOAD_RESTART_SQL = over_loaded_history("""
+SELECT 'dim_station' AS table_name, count(*) AS rows FROM station_upsert
+UNION ALL SELECT 'fact_station_status', count(*) FROM status_facts
+UNION ALL SELECT 'fact_weather', count(*) FROM weather_facts
+UNION ALL SELECT 'run_audit', count(*) FROM accepted
+""")
+
+STAGING_CSV_ROUNDTRIP_SQL = """
+SELECT run_id, captured_at, position, nullif(station_id, '') AS station_id,
+       nullif(station_name, '') AS station_name, nullif(short_name, '') AS short_name,
+       latitude, longitude, capacity, nullif(region_id, '') AS region_id,
+       nullif(station_type, '') AS station_type
+FROM station_listings
+"""
+
+# Batch statement of what the status stream monitors converge to: valid rows,
+# one per (run, station), known stations only, classified with the thresholds.
+_STREAM_COUNTED = """
+, valid AS (
+    SELECT * FROM status_listings
+    WHERE station_id IS NOT NULL AND bikes_available IS NOT NULL AND docks_available IS NOT NULL
+      AND lower(trim(is_installed)) IN ('true', 'false', '1', '0')
+      AND lower(trim(is_renting)) IN ('true', 'false', '1', '0')
+      AND lower(trim(is_returning)) IN ('true', 'false', '1', '0')
+    QUALIFY row_number() OVER (PARTITION BY run_id, station_id ORDER BY position) = 1
+),
+counted AS (
+    SELECT v.run_id, v.station_id, v.snapshot_at,
+           CASE WHEN lower(trim(is_installed)) IN ('false', '0')
+                  OR lower(trim(is_renting)) IN ('false', '0')
+                  OR lower(trim(is_returning)) IN ('false', '0') THEN 'offline'
+                WHEN v.bikes_available <= t.low_bike_threshold THEN 'low_bikes'
+                WHEN v.docks_available <= t.low_dock_threshold THEN 'low_docks'
+                ELSE 'healthy' END AS health_status
+    FROM valid v CROSS JOIN station_thresholds t
+    WHERE v.station_id IN (SELECT station_id FROM station_upsert)
+)
+"""
+
+STREAMING_STATUS_HEALTH_SQL = over_loaded_history(_STREAM_COUNTED + """
+SELECT run_id, health_status, count(*) AS stations FROM counted GROUP BY ALL
+""")
+
+STREAMING_HOURLY_HEALTH_SQL = over_loaded_history(_STREAM_COUNTED + """
+SELECT time_bucket(INTERVAL 1 HOUR, snapshot_at, 'UTC') AS window_start, health_status, count(*) AS rows
+FROM counted GROUP BY ALL
+""")
+
+STREAMING_OFFLINE_ALERTS_SQL = over_loaded_history(_STREAM_COUNTED + """
+, prev AS (
+    SELECT *, lag(health_status) OVER (PARTITION BY station_id ORDER BY snapshot_at, run_id)
+               AS previous_status
+    FROM counted
+)
+SELECT station_id, run_id, snapshot_at, previous_status FROM prev
+WHERE health_status = 'offline' AND (previous_status IS NULL OR previous_status <> 'offline')
+""")

@@ -168,3 +168,6 @@ SELECT r.run_id,
        (SELECT count(*) FROM matched m WHERE m.run_id = r.run_id) AS status_count
 FROM sampled_runs r
 """
+
+# Continuous landing converges to the batch classification.
+STREAMING_PAYLOAD_LANDING_SQL = RAW_CONFLICTS_SQL
