@@ -30,6 +30,13 @@ class DataQualityError(RuntimeError):
     """Raised after a batch when one or more runs fail their checks."""
 
 
+def with_station_match(status_listings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Status rows with ``_known``, ``_lat`` and ``_lon`` from the dimension."""
+    dim = stations.select("station_id", F.lit(True).alias("_known"),
+                          F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
+    return status_listings.join(dim, "station_id", "left")
+
+
 def check_metrics(run_ids: DataFrame, status_listings: DataFrame, stations: DataFrame,
                   bounds=SERVICE_AREA) -> DataFrame:
     """One row per run with the six observed values as doubles.
@@ -37,10 +44,12 @@ def check_metrics(run_ids: DataFrame, status_listings: DataFrame, stations: Data
     ``run_ids`` lists the runs to report (each once or more); runs without
     status rows get 0.0 everywhere.
     """
-    dim = stations.select("station_id", F.lit(True).alias("_known"),
-                          F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
-    joined = status_listings.join(dim, "station_id", "left")
-    known = F.col("_known").isNotNull()
+    return metrics_from_matched(run_ids, with_station_match(status_listings, stations), bounds)
+
+
+def metrics_from_matched(run_ids: DataFrame, joined: DataFrame, bounds=SERVICE_AREA) -> DataFrame:
+    """The six observed values from status rows already matched to stations."""
+    known = F.coalesce(F.col("_known"), F.lit(False))
     negative = ((F.col("bikes_available") < 0) | (F.col("docks_available") < 0)
                 | (F.col("bikes_disabled") < 0) | (F.col("docks_disabled") < 0))
     per_run = joined.groupBy("run_id").agg(

@@ -7,14 +7,14 @@ only at the writes and at the end, where runs that failed are reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import health as health_ops
 from ..operators import quality, reports, validation
 from ..session import scratch_dir
-from ..sources import feeds, landing
+from ..sources import feeds, landing, storage
 from ..sources.tables import StagedHistory, read_table
 from . import warehouse
 from .exports import ATTENTION_CSV_COLUMNS, CSV_WRITE_OPTIONS
@@ -63,6 +63,50 @@ def stage_batch(feed_payloads: DataFrame, capture_runs: DataFrame, registry: Dat
     return staged, outcomes, bad_runs
 
 
+def match_as_of_load(status: DataFrame, candidates: DataFrame, capture_runs: DataFrame,
+                     base_stations: DataFrame) -> DataFrame:
+    """Match each status row to the dimension as it stood right after its own run's load.
+
+    Batch runs load in (captured_at, run_id) order, so a row of run k sees
+    the stations listed by accepted batch runs up to and including k, over
+    the dimension that existed before the batch.  Listings and status rows
+    are interleaved per station in load order and the latest listing is
+    carried forward with a window; a station's window holds at most two rows
+    per batch run.
+    """
+    runs = capture_runs.groupBy("run_id").agg(F.max("captured_at").alias("_cap"))
+    listed = (candidates.where(F.col("station_id").isNotNull())
+              .groupBy("station_id", "run_id")
+              .agg(F.max(F.struct("position", "latitude", "longitude")).alias("c"))
+              .join(runs, "run_id")
+              .select("station_id", "run_id", "_cap", F.lit(0).alias("_kind"),
+                      F.lit(True).alias("_c_known"), F.col("c.latitude").alias("_c_lat"),
+                      F.col("c.longitude").alias("_c_lon")))
+    rows = status.join(runs, "run_id", "left").withColumn("_kind", F.lit(1))
+    keyed = rows.where(F.col("station_id").isNotNull())
+    both = keyed.unionByName(listed, allowMissingColumns=True)
+    upto = (Window.partitionBy("station_id").orderBy("_cap", "run_id", "_kind")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = both.select(
+        "*",
+        F.last("_c_known", ignorenulls=True).over(upto).alias("_bk"),
+        F.last("_c_lat", ignorenulls=True).over(upto).alias("_blat"),
+        F.last("_c_lon", ignorenulls=True).over(upto).alias("_blon"),
+    ).where(F.col("_kind") == 1)
+    base = base_stations.select("station_id", F.lit(True).alias("_dk"),
+                                F.col("latitude").alias("_dlat"), F.col("longitude").alias("_dlon"))
+    matched = carried.join(base, "station_id", "left").select(
+        *status.columns,
+        F.coalesce("_bk", "_dk").alias("_known"),
+        F.when(F.col("_bk").isNotNull(), F.col("_blat")).otherwise(F.col("_dlat")).alias("_lat"),
+        F.when(F.col("_bk").isNotNull(), F.col("_blon")).otherwise(F.col("_dlon")).alias("_lon"),
+    )
+    unkeyed = rows.where(F.col("station_id").isNull()).select(
+        *status.columns, F.lit(None).cast("boolean").alias("_known"),
+        F.lit(None).cast("double").alias("_lat"), F.lit(None).cast("double").alias("_lon"))
+    return matched.unionByName(unkeyed)
+
+
 def _write_staging(staged: StagedHistory, staging_dir: str) -> StagedHistory:
     """Write the batch's staging tables, partitioned by run, and read them back.
 
@@ -105,9 +149,14 @@ def run_snapshot_job(spark: SparkSession, base_dir: str, job_dir: str, raise_on_
     bad_runs = bad_runs.checkpoint(eager=True)
     violations = validation.load_violations(staged.capture_runs, staged.station_listings,
                                             staged.status_listings, staged.weather_readings)
+    # Versions are immutable, so the dimension before the batch stays readable.
+    dim_before = spark.read.schema(schemas.STATION_DIM).parquet(
+        storage.latest_version_path(spark, wh.path("dim_station")))
     warehouse.load(staged, wh_dir)
 
-    metrics = quality.check_metrics(staged.capture_runs, staged.status_listings, wh.stations())
+    accepted_listings = validation.accepted_only(staged.station_listings, violations)
+    matched = match_as_of_load(staged.status_listings, accepted_listings, staged.capture_runs, dim_before)
+    metrics = quality.metrics_from_matched(staged.capture_runs, matched)
     gate = quality.quality_gate(metrics)
     quality.quality_report(metrics).write.mode("overwrite").parquet(f"{job_dir}/quality_report")
 
