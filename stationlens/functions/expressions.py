@@ -43,15 +43,22 @@ def normalized_flag(c: Column | str) -> Column:
 
 
 def flag_to_bool(c: Column | str) -> Column:
-    """'true'/'1' to true, 'false'/'0' to false, anything else to NULL."""
+    """'true'/'1' to true, 'false'/'0' to false, anything else to NULL.
+
+    Exact spellings are matched first, so only unusual text pays for the
+    trim and lower-casing.
+    """
+    raw = _col(c)
     n = normalized_flag(c)
-    return F.when(n.isin(*TRUE_FLAGS), F.lit(True)).when(n.isin(*FALSE_FLAGS), F.lit(False))
+    return (F.when(raw.isin(*TRUE_FLAGS), F.lit(True)).when(raw.isin(*FALSE_FLAGS), F.lit(False))
+            .when(n.isin(*TRUE_FLAGS), F.lit(True)).when(n.isin(*FALSE_FLAGS), F.lit(False)))
 
 
 def flag_unreadable(c: Column | str) -> Column:
     """True for a non-NULL flag that is none of the accepted spellings."""
-    n = normalized_flag(c)
-    return _col(c).isNotNull() & ~n.isin(*TRUE_FLAGS, *FALSE_FLAGS)
+    raw = _col(c)
+    return (F.when(raw.isNull() | raw.isin(*TRUE_FLAGS, *FALSE_FLAGS), F.lit(False))
+            .otherwise(~normalized_flag(c).isin(*TRUE_FLAGS, *FALSE_FLAGS)))
 
 
 def health_status(is_installed: Column | str, is_renting: Column | str, is_returning: Column | str,

@@ -53,8 +53,6 @@ def load_violations(capture_runs: DataFrame, station_listings: DataFrame,
     ``null_required``.  A run without weather and a station listed twice are
     allowed.
     """
-    runs = all_runs(capture_runs, station_listings, status_listings, weather_readings)
-
     station_stats = station_listings.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("st_rows"),
         F.count_if(_any_null(STATION_REQUIRED)).alias("st_nulls"),
@@ -72,9 +70,16 @@ def load_violations(capture_runs: DataFrame, station_listings: DataFrame,
         F.count(F.lit(1)).alias("we_rows"),
         F.count_if(_any_null(WEATHER_REQUIRED)).alias("we_nulls"),
     )
-    per_run = (runs.join(station_stats, "run_id", "left")
-               .join(status_stats, "run_id", "left")
-               .join(weather_stats, "run_id", "left"))
+    # One row per run from each table, merged with one small aggregation
+    # instead of joins; the run list comes from the same aggregates, so no
+    # table is scanned twice.
+    listed_runs = capture_runs.select("run_id").distinct()
+    parts = [station_stats, status_stats, weather_stats, listed_runs]
+    stats = parts[0]
+    for part in parts[1:]:
+        stats = stats.unionByName(part, allowMissingColumns=True)
+    stat_cols = [c for c in stats.columns if c != "run_id"]
+    per_run = stats.groupBy("run_id").agg(*[F.max(c).alias(c) for c in stat_cols])
     rules = F.array(
         _rule("station_listings", "empty_feed", F.when(F.coalesce("st_rows", F.lit(0)) == 0, 1).otherwise(0)),
         _rule("station_listings", "null_required", F.coalesce("st_nulls", F.lit(0))),
