@@ -16,15 +16,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.expressions import run_id_from_time
+
 # The three feeds every run needs.
 REQUIRED_FEEDS = ("station_information", "station_status", "weather")
 
 LANDED, MISSING_FEED, CONFLICT = "landed", "missing_feed", "conflict"
 
 
+def with_run_ids(feed_payloads: DataFrame) -> DataFrame:
+    """Deliveries whose run id, when missing, defaults to the capture time to the second."""
+    return feed_payloads.withColumn("run_id", F.coalesce("run_id", run_id_from_time("received_at")))
+
+
 def with_checksums(feed_payloads: DataFrame) -> DataFrame:
     """Deliveries with body size in bytes and lower-case hex SHA-256."""
-    return feed_payloads.withColumn("bytes", F.length("body").cast("long")).withColumn(
+    return with_run_ids(feed_payloads).withColumn("bytes", F.length("body").cast("long")).withColumn(
         "sha256", F.sha2("body", 256))
 
 
@@ -65,6 +72,7 @@ def classify_deliveries(feed_payloads: DataFrame, capture_runs: DataFrame) -> Da
 
 def missing_feeds(feed_payloads: DataFrame) -> DataFrame:
     """(run_id, feed) for each required feed a delivered run lacks."""
+    feed_payloads = with_run_ids(feed_payloads)
     runs = feed_payloads.select("run_id").distinct()
     expected = runs.select("run_id", F.explode(F.array(*[F.lit(f) for f in REQUIRED_FEEDS])).alias("feed"))
     delivered = feed_payloads.select("run_id", "feed").distinct()

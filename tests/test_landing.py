@@ -75,3 +75,13 @@ def test_flatten_edge_cases(spark):
     assert s.snapshot_at.microsecond == 250000
     empty = feeds.flatten_stations(_doc(spark, "r2", json.dumps({"data": {}})))
     assert empty.count() == 0
+
+
+def test_missing_run_id_defaults_to_capture_second(spark):
+    from stationlens import schemas
+    from stationlens.sources import landing as raw
+
+    # Made-up delivery without a run id.
+    df = spark.createDataFrame([(1, None, "weather", "w.json", "u", __import__("datetime").datetime(
+        2026, 9, 8, 13, 47, 17, 500000), "live", b"{}")], schemas.FEED_PAYLOADS)
+    assert raw.with_run_ids(df).first().run_id == "20260908T134717Z"
