@@ -69,6 +69,7 @@ def persistent_constraints(health: DataFrame, min_snapshots: int = 3, top: int =
     ).where(F.col("snapshots") >= min_snapshots)
     order = [F.desc("constrained_share"), F.desc("snapshots"), F.asc("station_name")]
     best = agg.orderBy(*order).limit(top)
+    # The ranking window runs over the ``top`` rows of the bounded top-k only.
     return best.select(
         F.row_number().over(Window.orderBy(*order)).alias("constraint_rank"),
         "station_name", "snapshots", "constrained_share", "avg_bikes", "avg_docks",

@@ -127,17 +127,20 @@ def _write_staging(staged: StagedHistory, staging_dir: str) -> StagedHistory:
     return staged.replace(**frames)
 
 
-def run_snapshot_job(spark: SparkSession, base_dir: str, job_dir: str, raise_on_failure: bool = False
-                     ) -> DataFrame:
-    """Load the staged history, then land and load the delivery batch on top.
-
-    Returns one row per delivered run with its outcome ('refused',
-    'rejected', 'failed_checks' or 'published') and whether its outputs were
-    exported (only the latest published run).
+def run_snapshot_job(spark: SparkSession, base_dir: str, job_dir: str, raise_on_failure: bool = False,
+                     warehouse_dir: str | None = None) -> DataFrame:
+    """Land a delivery batch and load it onto the warehouse.
+
+    The warehouse in ``warehouse_dir`` (default ``job_dir/warehouse``) is
+    used as it stands; only when it holds no committed load yet is the staged
+    history loaded first.  Returns one row per delivered run with its outcome
+    ('refused', 'rejected', 'failed_checks' or 'published') and whether its
+    outputs were exported (only the latest published run).
     """
-    wh_dir = f"{job_dir}/warehouse"
+    wh_dir = warehouse_dir or f"{job_dir}/warehouse"
     history = StagedHistory.read(spark, base_dir)
-    warehouse.load(history, wh_dir)
+    if storage.latest_version_path(spark, f"{wh_dir}/run_audit") is None:
+        warehouse.load(history, wh_dir)
     wh = warehouse.Warehouse(spark, wh_dir)
 
     payloads = read_table(spark, base_dir, "feed_payloads")

@@ -131,7 +131,8 @@ def parse_errors(landed: DataFrame) -> DataFrame:
     objects are parsed fully to tell invalid JSON from another root type.
     """
     text = F.col("body").cast("string")
-    reason = (F.when((F.length("body") == 0) | text.rlike(r"^\s*$"), F.lit("empty"))
+    blank = F.length(F.btrim(text, F.lit(" \t\n\r"))) == 0
+    reason = (F.when((F.length("body") == 0) | blank, F.lit("empty"))
               .when(~F.is_valid_utf8("body"), F.lit("not_json"))
               .when(F.json_object_keys(text).isNotNull(), F.lit(None).cast("string"))
               .when(F.try_parse_json(text).isNull(), F.lit("not_json"))

@@ -85,3 +85,17 @@ def test_snapshot_job_outcomes(spark, sf_medium, tmp_path):
     if exported:
         assert exported[0].outcome == "published"
         assert spark.read.json(str(tmp_path / "job/exports/pipeline_summary")).count() == 1
+
+
+def test_snapshot_job_rerun_adds_nothing(spark, sf_small, tmp_path):
+    job_dir = str(tmp_path / "job")
+    first = _rows(job.run_snapshot_job(spark, sf_small, job_dir))
+    wh = warehouse.Warehouse(spark, f"{job_dir}/warehouse")
+    facts = wh.status_facts().count()
+    raw = spark.read.parquet(f"{job_dir}/raw/documents").count()
+    second = _rows(job.run_snapshot_job(spark, sf_small, job_dir))
+    assert first == second
+    assert wh.status_facts().count() == facts
+    assert spark.read.parquet(f"{job_dir}/raw/documents").count() == raw
+    keys = wh.status_facts().groupBy("run_id", "station_id").count().where("count > 1")
+    assert keys.count() == 0
