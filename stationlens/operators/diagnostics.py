@@ -73,12 +73,15 @@ def run_freshness(capture_runs: DataFrame, status_listings: DataFrame) -> DataFr
         seconds_between("captured_at", "snapshot_at").alias("capture_lag_seconds"))
 
 
-def row_quarantine(status_listings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Status rows breaking a row rule, counted per run, station and rule.
+RULES = ("null_required", "unreadable_flag", "negative_inventory", "orphan_station", "repeated_key")
+
 
-    Repeated keys need the count of rows per (run_id, station_id), so rows
-    are grouped on that key first; every rule is then a per-group count and
-    the result is unpivoted into one row per broken rule.
+def _rule_flags(status_listings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Status rows with one boolean per row rule.
+
+    Repeated keys need the number of rows per (run_id, station_id); that
+    count comes from an aggregate joined back on the key rather than a
+    window, so a key held by very many rows is still counted map-side.
     """
     null_required = F.col("snapshot_at").isNull()
     for c in (*STATUS_COUNT_COLUMNS, *FLAG_COLUMNS):
@@ -90,19 +93,38 @@ def row_quarantine(status_listings: DataFrame, stations: DataFrame) -> DataFrame
     for c in ("bikes_available", "docks_available", "bikes_disabled", "docks_disabled"):
         negative = negative | F.coalesce(F.col(c) < 0, F.lit(False))
     known = stations.select("station_id", F.lit(True).alias("_known"))
-    rows = status_listings.join(known, "station_id", "left")
-    per_key = rows.groupBy("run_id", "station_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(null_required).alias("null_required"),
-        F.count_if(unreadable).alias("unreadable_flag"),
-        F.count_if(negative).alias("negative_inventory"),
-        F.count_if(F.col("_known").isNull()).alias("orphan_station"),
+    repeats = (status_listings.where(F.col("station_id").isNotNull())
+               .groupBy("run_id", "station_id").agg(F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") > 1))
+    rows = (status_listings.join(known, "station_id", "left")
+            .join(repeats, ["run_id", "station_id"], "left"))
+    return rows.select(
+        *status_listings.columns,
+        null_required.alias("null_required"),
+        unreadable.alias("unreadable_flag"),
+        negative.alias("negative_inventory"),
+        F.col("_known").isNull().alias("orphan_station"),
+        F.col("_n").isNotNull().alias("repeated_key"),
     )
-    repeated = F.when(F.col("station_id").isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(0)
-    rules = F.array(*[
-        F.struct(F.lit(name).alias("rule"), F.col(name).cast("long").alias("rows"))
-        for name in ("null_required", "unreadable_flag", "negative_inventory", "orphan_station")
-    ], F.struct(F.lit("repeated_key").alias("rule"), repeated.cast("long").alias("rows")))
+
+
+def quarantined_rows(status_listings: DataFrame, stations: DataFrame) -> DataFrame:
+    """The status rows that break at least one rule, with the list of rules."""
+    flagged = _rule_flags(status_listings, stations)
+    rules = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES]), lambda x: x.isNotNull())
+    return (flagged.select(*status_listings.columns, rules.alias("rules"))
+            .where(F.size("rules") > 0))
+
+
+def row_quarantine(status_listings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Status rows breaking a row rule, counted per run, station and rule.
+
+    NULL station ids form their own group; a row may break several rules.
+    """
+    flagged = _rule_flags(status_listings, stations)
+    per_key = flagged.groupBy("run_id", "station_id").agg(
+        *[F.count_if(F.col(r)).cast("long").alias(r) for r in RULES])
+    rules = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("rows")) for r in RULES])
     return (per_key.select("run_id", "station_id", F.inline(rules))
             .where(F.col("rows") > 0))
 

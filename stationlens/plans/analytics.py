@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import approximate, diagnostics, quality, timeseries
+from ..session import scratch_dir
+from ..sources import storage
 from .history import History
 
 
@@ -45,9 +47,12 @@ def check_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.single_check(_metrics(History.read(spark, base_dir)), "station_metadata_coverage")
 
 
-def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All six checks for every run."""
-    return quality.quality_report(_metrics(History.read(spark, base_dir)))
+def quality_report(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All six checks for every run, also written as a table partitioned by run."""
+    report = quality.quality_report(_metrics(History.read(spark, base_dir)))
+    target = output_dir or scratch_dir(spark, "quality")
+    storage.replace_run_partitions(report, f"{target}/quality_report")
+    return spark.read.schema(report.schema).parquet(f"{target}/quality_report").select(*report.columns)
 
 
 def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,8 +145,16 @@ def run_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     return diagnostics.run_freshness(h.staged.capture_runs, h.staged.status_listings)
 
 
-def row_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+def row_quarantine(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rule-breaking status rows counted per run, station and rule.
+
+    The offending rows themselves, with the rules each breaks, are written
+    to a quarantine table partitioned by run.
+    """
     h = History.read(spark, base_dir)
+    target = output_dir or scratch_dir(spark, "quarantine")
+    storage.replace_run_partitions(diagnostics.quarantined_rows(h.staged.status_listings, h.stations),
+                                   f"{target}/status_quarantine")
     return diagnostics.row_quarantine(h.staged.status_listings, h.stations)
 
 

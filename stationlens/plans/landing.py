@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir
-from ..sources import feeds, landing
+from ..sources import feeds, landing, storage
 from ..sources.tables import read_table
 from ..operators import sampling
 
@@ -100,8 +100,10 @@ def flatten_weather(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_staging(spark: SparkSession, base_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Stage every landed run's feeds and report the rows staged per run.
 
-    When ``staging_dir`` is given, the three staging tables are written there
-    partitioned by run, replacing only the partitions of the runs staged.
+    The three staging tables are written partitioned by run (to
+    ``staging_dir``, or a new folder under the checkpoint folder), replacing
+    only the partitions of the runs staged; the counts are read back from
+    what was written, so the documents are parsed once.
     """
     payloads, runs = _inputs(spark, base_dir)
     docs = landing.landed_documents(payloads, runs)
@@ -110,10 +112,12 @@ def feed_staging(spark: SparkSession, base_dir: str, staging_dir: str | None = N
     stations = feeds.flatten_stations(_feed(good, "station_information"))
     status = feeds.flatten_status(_feed(good, "station_status"))
     weather = feeds.flatten_weather(_feed(good, "weather"))
-    if staging_dir:
-        for name, df in (("stations", stations), ("status", status), ("weather", weather)):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("run_id").parquet(f"{staging_dir}/{name}"))
+    target = staging_dir or scratch_dir(spark, "staging")
+    written = {}
+    for name, df in (("stations", stations), ("status", status), ("weather", weather)):
+        storage.replace_run_partitions(df, f"{target}/{name}")
+        written[name] = _existing(spark, f"{target}/{name}", df.schema).select(*df.columns)
+    stations, status, weather = written["stations"], written["status"], written["weather"]
     landed_runs = docs.select("run_id").distinct()
     counts = [
         stations.groupBy("run_id").agg(F.count(F.lit(1)).alias("station_rows")),
@@ -139,9 +143,7 @@ def matched_sample(spark: SparkSession, base_dir: str, station_limit: int = 200)
 
 def sample_refresh(spark: SparkSession, base_dir: str, station_limit: int = 200,
                    sample_dir: str | None = None) -> DataFrame:
-    """Compact per-run samples with provenance counts; documents written when asked."""
+    """Compact per-run samples: documents and provenance written, counts returned."""
     docs = _parsed_documents(spark, base_dir)
-    result = sampling.sample_counts(docs, station_limit)
-    if sample_dir:
-        sampling.write_samples(docs, station_limit, sample_dir)
-    return result
+    sampling.write_samples(docs, station_limit, sample_dir or scratch_dir(spark, "samples"))
+    return sampling.sample_counts(docs, station_limit)

@@ -57,3 +57,9 @@ def write_new_version(df: DataFrame, table_dir: str) -> str:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return fs.exists(p)
+
+
+def replace_run_partitions(df: DataFrame, path: str) -> None:
+    """Write ``df`` partitioned by run_id, replacing only the runs it holds."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(path))
