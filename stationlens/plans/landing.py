@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_dir
+from ..session import require_checkpoint_dir, scratch_dir
 from ..sources import feeds, landing, storage
 from ..sources.tables import read_table
 from ..operators import sampling
@@ -15,10 +15,20 @@ def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base_dir, "feed_payloads"), read_table(spark, base_dir, "capture_runs")
 
 
+def _landed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed copy of each feed of each landed run, materialized once.
+
+    Hashing, classification and the choice of copy read every body; the
+    result is checkpointed so that parsing and sampling read the chosen
+    copies instead of redoing that work (it is the raw table's content).
+    """
+    require_checkpoint_dir(spark)
+    return landing.landed_documents(*_inputs(spark, base_dir)).checkpoint(eager=True)
+
+
 def _parsed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed documents that parse to a JSON object."""
-    payloads, runs = _inputs(spark, base_dir)
-    docs = landing.landed_documents(payloads, runs)
+    docs = _landed(spark, base_dir)
     return docs.join(landing.parse_errors(docs).select("delivery_id"), "delivery_id", "left_anti")
 
 
@@ -105,8 +115,7 @@ def feed_staging(spark: SparkSession, base_dir: str, staging_dir: str | None = N
     only the partitions of the runs staged; the counts are read back from
     what was written, so the documents are parsed once.
     """
-    payloads, runs = _inputs(spark, base_dir)
-    docs = landing.landed_documents(payloads, runs)
+    docs = _landed(spark, base_dir)
     errors = landing.parse_errors(docs)
     good = docs.join(errors.select("delivery_id"), "delivery_id", "left_anti")
     stations = feeds.flatten_stations(_feed(good, "station_information"))

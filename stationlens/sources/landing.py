@@ -56,7 +56,10 @@ def classify_deliveries(feed_payloads: DataFrame, capture_runs: DataFrame) -> Da
     The reference hash of a (run_id, feed) is the one its latest manifest
     lists, else the hash of its earliest delivery.  Bytes compare exactly.
     """
-    checked = with_checksums(feed_payloads)
+    return _classify(with_checksums(feed_payloads), capture_runs)
+
+
+def _classify(checked: DataFrame, capture_runs: DataFrame) -> DataFrame:
     ref = (first_deliveries(checked)
            .join(manifest_hashes(capture_runs), ["run_id", "feed"], "left")
            .select("run_id", "feed",
@@ -81,7 +84,11 @@ def missing_feeds(feed_payloads: DataFrame) -> DataFrame:
 
 def landing_outcomes(feed_payloads: DataFrame, capture_runs: DataFrame) -> DataFrame:
     """Per delivered run: 'missing_feed', 'conflict' or 'landed', feeds and deliveries."""
-    classified = classify_deliveries(feed_payloads, capture_runs)
+    return _outcomes(with_checksums(feed_payloads), capture_runs)
+
+
+def _outcomes(checked: DataFrame, capture_runs: DataFrame) -> DataFrame:
+    classified = _classify(checked, capture_runs)
     required = F.col("feed").isin(*REQUIRED_FEEDS)
     per_run = classified.groupBy("run_id").agg(
         F.count_distinct("feed").alias("feeds"),
@@ -101,8 +108,9 @@ def landed_documents(feed_payloads: DataFrame, capture_runs: DataFrame) -> DataF
     captured_at is the run's least received_at and mode that earliest
     delivery's mode.
     """
-    landed_runs = landing_outcomes(feed_payloads, capture_runs).where(F.col("outcome") == LANDED)
-    checked = with_checksums(feed_payloads).join(landed_runs.select("run_id"), "run_id", "left_semi")
+    all_checked = with_checksums(feed_payloads)
+    landed_runs = _outcomes(all_checked, capture_runs).where(F.col("outcome") == LANDED)
+    checked = all_checked.join(landed_runs.select("run_id"), "run_id", "left_semi")
     keys = checked.groupBy("run_id", "feed").agg(
         F.min(F.struct("received_at", "delivery_id")).alias("k"))
     run_capture = checked.groupBy("run_id").agg(
