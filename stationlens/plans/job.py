@@ -18,23 +18,21 @@ from ..sources import feeds, landing, storage
 from ..sources.tables import StagedHistory, read_table
 from . import warehouse
 from .exports import ATTENTION_CSV_COLUMNS, CSV_WRITE_OPTIONS
-from .landing import land_batch
+from .landing import append_landed
 
 
 def _flag_text(c: str) -> F.Column:
     return F.when(F.col(c), F.lit("true")).when(~F.col(c), F.lit("false"))
 
 
-def stage_batch(feed_payloads: DataFrame, capture_runs: DataFrame, registry: DataFrame,
-                thresholds: DataFrame) -> tuple[StagedHistory, DataFrame, DataFrame]:
+def stage_batch(docs: DataFrame, registry: DataFrame,
+                thresholds: DataFrame) -> tuple[StagedHistory, DataFrame]:
     """Staged tables of the landed, parseable runs of a delivery batch.
 
-    Returns the staged history of those runs (in the staged-table layout,
-    flags as text), the landing outcomes, and the runs with unparseable
-    documents.
+    ``docs`` are the landed copies.  Returns the staged history of those
+    runs (in the staged-table layout, flags as text) and the runs with
+    unparseable documents.
     """
-    outcomes = landing.landing_outcomes(feed_payloads, capture_runs)
-    docs = landing.landed_documents(feed_payloads, capture_runs)
     bad_runs = landing.parse_errors(docs).select("run_id").distinct()
     good = docs.join(bad_runs, "run_id", "left_anti")
     stations = feeds.flatten_stations(good.where(F.col("feed") == "station_information"))
@@ -60,7 +58,7 @@ def stage_batch(feed_payloads: DataFrame, capture_runs: DataFrame, registry: Dat
         station_registry=registry,
         station_thresholds=thresholds,
     )
-    return staged, outcomes, bad_runs
+    return staged, bad_runs
 
 
 def match_as_of_load(status: DataFrame, candidates: DataFrame, capture_runs: DataFrame,
@@ -144,11 +142,11 @@ def run_snapshot_job(spark: SparkSession, base_dir: str, job_dir: str, raise_on_
     wh = warehouse.Warehouse(spark, wh_dir)
 
     payloads = read_table(spark, base_dir, "feed_payloads")
-    land_batch(payloads, history.capture_runs, f"{job_dir}/raw")
-    staged, outcomes, bad_runs = stage_batch(payloads, history.capture_runs, wh.stations(),
-                                             history.station_thresholds)
+    outcomes = landing.landing_outcomes(payloads, history.capture_runs).checkpoint(eager=True)
+    docs = landing.landed_documents(payloads, history.capture_runs).checkpoint(eager=True)
+    append_landed(docs, f"{job_dir}/raw")
+    staged, bad_runs = stage_batch(docs, wh.stations(), history.station_thresholds)
     staged = _write_staging(staged, f"{job_dir}/staging")
-    outcomes = outcomes.checkpoint(eager=True)
     bad_runs = bad_runs.checkpoint(eager=True)
     violations = validation.load_violations(staged.capture_runs, staged.station_listings,
                                             staged.status_listings, staged.weather_readings)

@@ -54,16 +54,20 @@ def snapshot_landing(spark: SparkSession, base_dir: str, raw_dir: str | None = N
 
 
 def land_batch(feed_payloads: DataFrame, capture_runs: DataFrame, raw_dir: str) -> DataFrame:
-    """Append the landed copies of a batch to ``raw_dir`` and return the outcomes.
+    """Append the landed copies of a batch to ``raw_dir`` and return the outcomes."""
+    append_landed(landing.landed_documents(feed_payloads, capture_runs), raw_dir)
+    return landing.landing_outcomes(feed_payloads, capture_runs)
+
 
-    Documents go to ``raw_dir/documents`` and manifest rows to
-    ``raw_dir/manifest``.  Keys already present are skipped, so running the
-    same batch again appends nothing, and the manifest catches up with the
-    documents after an interrupted run.
+def append_landed(landed: DataFrame, raw_dir: str) -> None:
+    """Append landed copies to ``raw_dir/documents`` and their manifest rows.
+
+    Keys already present are skipped, so landing the same batch again
+    appends nothing, and the manifest catches up with the documents after an
+    interrupted run.
     """
-    spark = feed_payloads.sparkSession
+    spark = landed.sparkSession
     docs_path, manifest_path = f"{raw_dir}/documents", f"{raw_dir}/manifest"
-    landed = landing.landed_documents(feed_payloads, capture_runs)
     stored = _existing(spark, docs_path, landed.schema)
     new_docs = landed.join(stored.select("run_id", "feed"), ["run_id", "feed"], "left_anti")
     new_docs.write.mode("append").parquet(docs_path)
@@ -72,7 +76,6 @@ def land_batch(feed_payloads: DataFrame, capture_runs: DataFrame, raw_dir: str)
     stored_manifest = _existing(spark, manifest_path, manifest.schema)
     (manifest.join(stored_manifest.select("run_id", "feed"), ["run_id", "feed"], "left_anti")
      .write.mode("append").parquet(manifest_path))
-    return landing.landing_outcomes(feed_payloads, capture_runs)
 
 
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame:
