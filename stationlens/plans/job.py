@@ -119,8 +119,7 @@ def _write_staging(staged: StagedHistory, staging_dir: str) -> StagedHistory:
                          ("status_listings", schemas.STATUS_LISTINGS),
                          ("weather_readings", schemas.WEATHER_READINGS)):
         path = f"{staging_dir}/{name}"
-        (getattr(staged, name).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(path))
+        storage.replace_run_partitions(getattr(staged, name), path)
         frames[name] = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     return staged.replace(**frames)
 

@@ -113,8 +113,7 @@ def load(staged: StagedHistory, warehouse_dir: str, loaded_at=None,
                               wh.path("dim_station_history"))
     step_done("dimension")
 
-    (history.status_facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(wh.path("fact_station_status")))
+    storage.replace_run_partitions(history.status_facts, wh.path("fact_station_status"), "station_id")
     step_done("status")
 
     loaded = accepted.unionByName(rejected)

@@ -59,7 +59,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def replace_run_partitions(df: DataFrame, path: str) -> None:
-    """Write ``df`` partitioned by run_id, replacing only the runs it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def replace_run_partitions(df: DataFrame, path: str, *within: str) -> None:
+    """Write ``df`` partitioned by run_id, replacing only the runs it holds.
+
+    Rows are range-partitioned on run_id (then ``within`` columns) first, so
+    each task writes a contiguous range of runs and a run lands in one or a
+    few files instead of one file per task; the extra columns let a very
+    large run span several tasks.
+    """
+    keys = ["run_id", *within]
+    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(path))
