@@ -1,10 +1,11 @@
 """Station dimension maintenance: current state, version history, changes.
 
-The current-state upsert is written as one aggregation instead of a join:
-registry rows and incoming listings are unioned and reduced per station_id
-with ``max`` over an ordering struct, so there is a single shuffle on
-station_id with map-side partial aggregation, and NULL attributes of the
-winning listing replace stored values as they should.
+The current-state upsert reduces the (large) listings with hash aggregates
+per station_id, then unions registry rows with each station's latest
+listings and settles the winner with ``max`` over an ordering struct, so
+NULL attributes of the winning listing replace stored values as they
+should and no join touches the full listings except a semi join against
+one small row per station.
 """
 
 from __future__ import annotations
@@ -28,28 +29,33 @@ def upsert_stations(registry: DataFrame, candidates: DataFrame) -> DataFrame:
     candidate's captured_at.  first_seen_at is kept from the registry, else
     the least candidate captured_at.  Stations without candidates keep their
     registry row.  Ids compare as exact text.
+
+    The listings are large, so they are reduced with fixed-width hash
+    aggregates first (latest and earliest capture per station) and only the
+    listings at a station's latest capture, usually one, reach the struct
+    comparison that settles ties by run and position.
     """
+    cand = (candidates.where(F.col("station_id").isNotNull())
+            .withColumn("_cap", F.unix_micros("captured_at")))
+    per_station = cand.groupBy("station_id").agg(
+        F.max("_cap").alias("_cap"), F.min("captured_at").alias("first_candidate"))
+    latest = cand.join(per_station.select("station_id", "_cap"), ["station_id", "_cap"], "left_semi")
     reg = registry.select(
         "station_id",
         F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("captured_at"),
                  F.lit(None).cast("string").alias("run_id"), F.lit(None).cast("int").alias("position"),
                  *_attrs(), F.col("last_seen_at")).alias("version"),
         F.col("first_seen_at").alias("registry_first_seen"),
-        F.lit(None).cast("timestamp").alias("candidate_captured_at"),
     )
-    cand = candidates.where(F.col("station_id").isNotNull()).select(
+    newest = latest.select(
         "station_id",
         F.struct(F.lit(1).alias("src"), "captured_at", "run_id", "position",
                  *_attrs(), F.col("captured_at").alias("last_seen_at")).alias("version"),
         F.lit(None).cast("timestamp").alias("registry_first_seen"),
-        F.col("captured_at").alias("candidate_captured_at"),
-    )
-    reduced = reg.unionByName(cand).groupBy("station_id").agg(
-        F.max("version").alias("v"),
-        F.max("registry_first_seen").alias("registry_first_seen"),
-        F.min("candidate_captured_at").alias("first_candidate"),
     )
-    return reduced.select(
+    reduced = reg.unionByName(newest).groupBy("station_id").agg(
+        F.max("version").alias("v"), F.max("registry_first_seen").alias("registry_first_seen"))
+    return reduced.join(per_station.select("station_id", "first_candidate"), "station_id", "left").select(
         "station_id",
         *[F.col(f"v.{c}").alias(c) for c in STATION_ATTRIBUTES],
         F.coalesce("registry_first_seen", "first_candidate").alias("first_seen_at"),
