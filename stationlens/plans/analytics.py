@@ -48,11 +48,15 @@ def check_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """All six checks for every run, also written as a table partitioned by run."""
+    """All six checks for every run, also written as a new version of a results table.
+
+    Six small rows per run do not justify a folder per run, so the table is
+    written whole, as the next version under ``quality_report``.
+    """
     report = quality.quality_report(_metrics(History.read(spark, base_dir)))
     target = output_dir or scratch_dir(spark, "quality")
-    storage.replace_run_partitions(report, f"{target}/quality_report")
-    return spark.read.schema(report.schema).parquet(f"{target}/quality_report").select(*report.columns)
+    path = storage.write_new_version(report, f"{target}/quality_report")
+    return spark.read.schema(report.schema).parquet(path).select(*report.columns)
 
 
 def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,12 +153,12 @@ def row_quarantine(spark: SparkSession, base_dir: str, output_dir: str | None =
     """Rule-breaking status rows counted per run, station and rule.
 
     The offending rows themselves, with the rules each breaks, are written
-    to a quarantine table partitioned by run.
+    as the next version of a quarantine table.
     """
     h = History.read(spark, base_dir)
     target = output_dir or scratch_dir(spark, "quarantine")
-    storage.replace_run_partitions(diagnostics.quarantined_rows(h.staged.status_listings, h.stations),
-                                   f"{target}/status_quarantine")
+    storage.write_new_version(diagnostics.quarantined_rows(h.staged.status_listings, h.stations),
+                              f"{target}/status_quarantine")
     return diagnostics.row_quarantine(h.staged.status_listings, h.stations)
 
 
