@@ -110,40 +110,72 @@ def offline_transitions(history: DataFrame) -> DataFrame:
             .select("station_id", "run_id", "snapshot_at", "previous_status"))
 
 
+ALERT_COLUMNS = ("station_id", "run_id", "snapshot_at", "previous_status")
+
+
 def run_offline_alerts(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Emit offline alerts as rows arrive, correcting them when late rows land.
 
-    Each micro-batch appends its counted rows (under its batch id, so a
-    replayed batch overwrites itself), then recomputes the alerts of only the
-    stations it touched and writes a new version of the alert table with
-    those stations replaced.
+    The alert table is an append-only log merged on read.  Each micro-batch
+    (keyed by its batch id, so a replayed batch overwrites only itself):
+
+    * appends its counted rows;
+    * finds, per station it touches, the earliest (snapshot_at, run_id) of
+      its new rows; only alerts at or after that point can change;
+    * recomputes transitions over that tail plus the one row just before it,
+      and writes them together with the station's restart point.
+
+    A reader keeps an alert unless a later batch restarted that station at or
+    before the alert's position.  With rows arriving in order the tail is
+    just the new rows, so a batch costs its own size plus one lookup of each
+    station's previous row, however long the history is.
     """
     stations, thresholds = _static_inputs(spark, base_dir)
     rows = counted_rows(status_stream(spark, base_dir), stations, thresholds)
-    rows_dir, alerts_dir = f"{out_dir}/counted", f"{out_dir}/alerts"
+    rows_dir, alerts_dir, starts_dir = f"{out_dir}/counted", f"{out_dir}/alerts", f"{out_dir}/restarts"
+    cols = ["station_id", "run_id", "snapshot_at", "health_status"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("station_id", "run_id", "snapshot_at", "health_status").write.mode(
-            "overwrite").parquet(f"{rows_dir}/batch_id={batch_id}")
-        touched = batch.select("station_id").distinct()
-        history = (spark.read.parquet(rows_dir).select("station_id", "run_id", "snapshot_at", "health_status")
-                   .join(touched, "station_id", "left_semi"))
-        fresh = offline_transitions(history)
-        old = storage.read_latest(spark, alerts_dir, fresh.schema)
-        merged = fresh if old is None else old.join(touched, "station_id", "left_anti").unionByName(fresh)
-        storage.write_new_version(merged, alerts_dir)
+        batch.select(*cols).write.mode("overwrite").parquet(f"{rows_dir}/batch_id={batch_id}")
+        start = (spark.read.parquet(f"{rows_dir}/batch_id={batch_id}")
+                 .groupBy("station_id").agg(F.min(F.struct("snapshot_at", "run_id")).alias("start")))
+        counted = spark.read.parquet(rows_dir).select(*cols).join(start, "station_id")
+        key = F.struct("snapshot_at", "run_id")
+        tail = counted.where(key >= F.col("start")).select(*cols, F.lit(True).alias("_tail"))
+        before = (counted.where(key < F.col("start")).groupBy("station_id")
+                  .agg(F.max(F.struct("snapshot_at", "run_id", "health_status")).alias("p"))
+                  .select("station_id", "p.run_id", "p.snapshot_at", "p.health_status",
+                          F.lit(False).alias("_tail")))
+        w = Window.partitionBy("station_id").orderBy("snapshot_at", "run_id")
+        fresh = (tail.unionByName(before)
+                 .withColumn("previous_status", F.lag("health_status").over(w))
+                 .where(F.col("_tail") & (F.col("health_status") == OFFLINE)
+                        & (F.col("previous_status").isNull() | (F.col("previous_status") != OFFLINE)))
+                 .select(*ALERT_COLUMNS))
+        fresh.write.mode("overwrite").parquet(f"{alerts_dir}/batch_id={batch_id}")
+        (start.select("station_id", F.col("start.snapshot_at").alias("start_at"),
+                      F.col("start.run_id").alias("start_run"))
+         .write.mode("overwrite").parquet(f"{starts_dir}/batch_id={batch_id}"))
 
     q = (rows.writeStream.outputMode("append").foreachBatch(write)
          .option("checkpointLocation", f"{out_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    out = storage.read_latest(spark, alerts_dir, offline_transitions(
-        spark.createDataFrame([], "station_id string, run_id string, snapshot_at timestamp, "
-                                  "health_status string")).schema)
-    if out is None:
+    return current_alerts(spark, alerts_dir, starts_dir)
+
+
+def current_alerts(spark: SparkSession, alerts_dir: str, starts_dir: str) -> DataFrame:
+    """Merge the alert log: drop alerts a later batch recomputed."""
+    if not storage.path_exists(spark, alerts_dir):
         return spark.createDataFrame([], "station_id string, run_id string, snapshot_at timestamp, "
                                          "previous_status string")
-    return out
+    alerts = spark.read.parquet(alerts_dir).alias("a")
+    starts = spark.read.parquet(starts_dir).alias("s")
+    superseded = ((F.col("a.station_id") == F.col("s.station_id"))
+                  & (F.col("s.batch_id") > F.col("a.batch_id"))
+                  & (F.struct(F.col("s.start_at"), F.col("s.start_run"))
+                     <= F.struct(F.col("a.snapshot_at"), F.col("a.run_id"))))
+    return alerts.join(starts, superseded, "left_anti").select(*[F.col(f"a.{c}") for c in ALERT_COLUMNS])
 
 
 def streaming_status_health(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

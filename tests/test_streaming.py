@@ -61,3 +61,39 @@ def test_payload_stream_equals_batch_classification(spark, sf_medium, tmp_path):
     assert _rows(payload_landing.streaming_payload_landing(spark, sf_medium, out)) == _rows(got)
     raw = spark.read.parquet(f"{out}/raw")
     assert raw.groupBy("run_id", "feed").count().where("count > 1").count() == 0
+
+
+def test_late_rows_across_micro_batches_correct_alerts(spark, sf_small, tmp_path):
+    import os
+    import shutil
+
+    base = tmp_path / "tables"
+    base.mkdir()
+    for name in ("capture_runs", "station_listings", "weather_readings", "station_registry",
+                 "station_thresholds", "feed_payloads"):
+        shutil.copy(f"{sf_small}/{name}.parquet", base / f"{name}.parquet")
+    status = read_table(spark, sf_small, "status_listings").cache()
+    runs = sorted(r.run_id for r in status.select("run_id").distinct().collect())
+    early, late = runs[: len(runs) // 2], runs[len(runs) // 2:]
+    # The middle third of the early runs arrives last, after the late runs.
+    held = early[len(early) // 3: 2 * len(early) // 3]
+    parts = [
+        [r for r in early if r not in held],
+        late,
+        held,
+    ]
+    target = base / "status_listings.parquet"
+    target.mkdir()
+    for i, part in enumerate(parts):
+        out = tmp_path / f"part{i}"
+        status.where(F.col("run_id").isin(part)).coalesce(1).write.parquet(str(out))
+        (f,) = [p for p in os.listdir(out) if p.endswith(".parquet")]
+        dest = target / f"part-{i}.parquet"
+        shutil.copy(out / f, dest)
+        os.utime(dest, (1_700_000_000 + i * 100, 1_700_000_000 + i * 100))
+    got = status_monitor.streaming_offline_alerts(spark, str(base), str(tmp_path / "alerts"))
+    want = status_monitor.offline_transitions(
+        _batch_counted(spark, sf_small).select("station_id", "run_id", "snapshot_at", "health_status"))
+    assert _rows(got) == _rows(want.select(*got.columns))
+    batches = [p for p in os.listdir(tmp_path / "alerts" / "alerts") if p.startswith("batch_id=")]
+    assert len(batches) == 3
