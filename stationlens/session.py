@@ -7,14 +7,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC session clock, adaptive execution with
-# skew splitting and partition coalescing, and Arrow for the few pandas steps.
+# Recommended settings: UTC session clock, adaptive execution with skew
+# splitting and partition coalescing, Arrow for pandas conversions, and a
+# disk-backed streaming state store.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (de-duplication keys) lives in RocksDB on local disk,
+    # not on the executor heap, so it can grow with the history.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
