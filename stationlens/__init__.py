@@ -2,7 +2,7 @@
 
 The package lands raw station and weather feeds, flattens them into typed
 staging tables, validates and loads runs into a station dimension and
-replay-safe fact tables, checks every run against data-quality contracts and
+replay-safe fact tables, checks every run against six data-quality checks and
 reports which stations need attention now and which stay constrained over
 time.  Every step is a DataFrame-to-DataFrame function that handles any
 number of runs at once, so the same code serves one snapshot or a year of

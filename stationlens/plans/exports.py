@@ -78,7 +78,7 @@ def write_staging_csv(station_listings: DataFrame, staging_dir: str) -> None:
 
 def read_staging_csv(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Read staged listings back with their declared types."""
-    schema = schemas._schema(*[(f.name, f.dataType) for f in schemas.STATION_LISTINGS.fields
+    schema = schemas.struct_schema(*[(f.name, f.dataType) for f in schemas.STATION_LISTINGS.fields
                                if f.name != "rental_methods"], ("run", schemas.S))
     return (spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(staging_dir)
             .select(*STAGING_CSV_COLUMNS))

@@ -10,26 +10,26 @@ S, I, L, D, B = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T
 TS, TS_NTZ, BIN = T.TimestampType(), T.TimestampNTZType(), T.BinaryType()
 
 
-def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+def struct_schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
-SOURCE_ENTRY = _schema(("name", S), ("file", S), ("url", S), ("bytes", L), ("sha256", S))
+SOURCE_ENTRY = struct_schema(("name", S), ("file", S), ("url", S), ("bytes", L), ("sha256", S))
 
 # Delivered raw feed documents, one row per delivery.
-FEED_PAYLOADS = _schema(
+FEED_PAYLOADS = struct_schema(
     ("delivery_id", L), ("run_id", S), ("feed", S), ("file_name", S),
     ("source_url", S), ("received_at", TS), ("mode", S), ("body", BIN),
 )
 
 # Run manifests, one row per landing of a run.
-CAPTURE_RUNS = _schema(
+CAPTURE_RUNS = struct_schema(
     ("run_id", S), ("captured_at", TS), ("mode", S),
     ("sources", T.ArrayType(SOURCE_ENTRY, True)),
 )
 
 # Staged station information, one row per feed element per run.
-STATION_LISTINGS = _schema(
+STATION_LISTINGS = struct_schema(
     ("run_id", S), ("captured_at", TS), ("position", I), ("station_id", S),
     ("station_name", S), ("short_name", S), ("latitude", D), ("longitude", D),
     ("capacity", I), ("region_id", S), ("station_type", S),
@@ -37,7 +37,7 @@ STATION_LISTINGS = _schema(
 )
 
 # Staged station status, flags as delivered text.
-STATUS_LISTINGS = _schema(
+STATUS_LISTINGS = struct_schema(
     ("run_id", S), ("snapshot_at", TS), ("position", I), ("station_id", S),
     ("last_reported_at", TS), ("bikes_available", I), ("ebikes_available", I),
     ("bikes_disabled", I), ("docks_available", I), ("docks_disabled", I),
@@ -45,22 +45,22 @@ STATUS_LISTINGS = _schema(
 )
 
 # Staged weather, normally one row per run.
-WEATHER_READINGS = _schema(
+WEATHER_READINGS = struct_schema(
     ("run_id", S), ("observed_at", TS_NTZ), ("latitude", D), ("longitude", D),
     ("temperature_c", D), ("precipitation_mm", D), ("wind_speed_kmh", D),
 )
 
 # Station dimension (current state per station).
-STATION_DIM = _schema(
+STATION_DIM = struct_schema(
     ("station_id", S), ("station_name", S), ("latitude", D), ("longitude", D),
     ("capacity", I), ("region_id", S), ("station_type", S),
     ("first_seen_at", TS), ("last_seen_at", TS),
 )
 
-STATION_THRESHOLDS = _schema(("config_id", I), ("low_bike_threshold", I), ("low_dock_threshold", I))
+STATION_THRESHOLDS = struct_schema(("config_id", I), ("low_bike_threshold", I), ("low_dock_threshold", I))
 
 # Typed status facts, one row per run and station.
-STATUS_FACTS = _schema(
+STATUS_FACTS = struct_schema(
     ("run_id", S), ("snapshot_at", TS), ("station_id", S), ("last_reported_at", TS),
     ("bikes_available", I), ("ebikes_available", I), ("bikes_disabled", I),
     ("docks_available", I), ("docks_disabled", I),
@@ -69,7 +69,7 @@ STATUS_FACTS = _schema(
 
 WEATHER_FACTS = WEATHER_READINGS
 
-RUN_AUDIT = _schema(
+RUN_AUDIT = struct_schema(
     ("run_id", S), ("loaded_at", TS), ("source_mode", S),
     ("station_rows", I), ("status_rows", I), ("weather_rows", I),
 )

@@ -6,8 +6,8 @@ streaming de-duplication state), invalid rows are skipped and orphans drop
 out in a stream-static join.  Every query checkpoints its offsets and state,
 so a restart neither loses nor double-counts rows.
 
-Late rows are part of the contract (a run may arrive long after later
-runs), so the aggregations keep their groups rather than closing windows on
+Late rows must still count (a run may arrive long after later runs),
+so the aggregations keep their groups rather than closing windows on
 a watermark; state holds one entry per (run, status) or (hour, status)
 group, and the de-duplication state one key per (run, station).  Use the
 RocksDB state store for large histories.
