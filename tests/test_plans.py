@@ -36,3 +36,19 @@ def test_summary_counts_add_up(spark, sf_medium):
     assert bad.count() == 0
     total = marts.health_breakdown(spark, sf_medium).agg(F.sum("stations")).first()[0]
     assert s.agg(F.sum("station_count")).first()[0] == total
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf_medium):
+    from conftest import assert_same_rows
+    from stationlens.plans import analytics, analytics_sql, landing, landing_sql
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(analytics.station_reliability_daily(spark, sf_medium), sf_medium,
+                         analytics_sql.STATION_RELIABILITY_DAILY_SQL)
+        assert_same_rows(analytics.hourly_health_profile(spark, sf_medium), sf_medium,
+                         analytics_sql.HOURLY_HEALTH_PROFILE_SQL)
+        assert_same_rows(landing.flatten_weather(spark, sf_medium), sf_medium, landing_sql.FLATTEN_WEATHER_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
