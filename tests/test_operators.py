@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from stationlens import schemas
 from stationlens.operators import dimension, health, reports, validation
