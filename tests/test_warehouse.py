@@ -99,3 +99,21 @@ def test_snapshot_job_rerun_adds_nothing(spark, sf_small, tmp_path):
     assert spark.read.parquet(f"{job_dir}/raw/documents").count() == raw
     keys = wh.status_facts().groupBy("run_id", "station_id").count().where("count > 1")
     assert keys.count() == 0
+
+
+def test_summary_document_layout(spark, sf_medium, tmp_path):
+    import glob
+    import json
+
+    out = str(tmp_path / "out")
+    summary = exports.export_summary(spark, sf_medium, out).first()
+    (path,) = glob.glob(f"{out}/pipeline_summary/part-*.json")
+    with open(path, encoding="utf-8") as handle:
+        lines = [line for line in handle if line.strip()]
+    assert len(lines) == 1
+    doc = json.loads(lines[0])
+    assert list(doc) == ["run_id", "station_count", "health_breakdown"]
+    assert doc["run_id"] == summary.run_id and doc["station_count"] == summary.station_count
+    counts = list(doc["health_breakdown"].items())
+    assert counts == sorted(counts, key=lambda kv: (-kv[1], kv[0]))
+    assert sum(doc["health_breakdown"].values()) == doc["station_count"]
