@@ -23,6 +23,7 @@ from stationlens.llm.common import materialize, read_table
 SYMBOLS, ORDER = 40, 4
 LANGUAGES = 8
 OTHER = "other"
+STRETCH = 200
 ROWS = 256
 MARKS = b"#*$%&|<>"
 
@@ -92,11 +93,14 @@ class LetterModel:
         return out
 
     def perplexity(self, text: str) -> float | None:
+        """That of the plainer stretches of ``STRETCH`` characters (a quarter lies below), so quotes in another language do not decide."""
         keys = grams(text)
         if not len(keys):
             return None
-        keys, counts = np.unique(keys, return_counts=True)
-        return float(np.exp(-np.dot(np.log(self.probability(keys)), counts) / counts.sum()))
+        known, at = np.unique(keys, return_inverse=True)
+        starts = np.arange(0, max(1, len(keys) - STRETCH // 2), STRETCH)  # the last one takes a short rest
+        sums = np.add.reduceat(np.log(self.probability(known))[at], starts)
+        return float(np.exp(-np.quantile(sums / np.diff(np.append(starts, len(keys))), 0.75)))
 
 
 def plain_counts(text: str) -> tuple[int, int, int, int, int]:
