@@ -18,8 +18,7 @@ def approx_distinct_stations_daily(status_listings: DataFrame, relative_sd: floa
     With a relative standard deviation of 1%, a 5% error is five standard
     deviations away.
     """
-    return (status_listings.where(F.col("station_id").isNotNull())
-            .groupBy(utc_date("snapshot_at").alias("day"))
+    return (status_listings.groupBy(utc_date("snapshot_at").alias("day"))
             .agg(F.approx_count_distinct("station_id", relative_sd).cast("double").alias("stations_estimate")))
 
 

@@ -48,7 +48,7 @@ def sample_counts(documents: DataFrame, station_limit: int = 200) -> DataFrame:
     runs = sampled_runs(documents)
     info = (documents.where(F.col("feed") == "station_information")
             .join(runs, "run_id", "left_semi")
-            .select("run_id", F.from_json(F.col("body").cast("string"), feeds.INFO_ENVELOPE).alias("d")))
+            .select("run_id", F.from_json(F.col("body").cast("string"), feeds.ENVELOPE).alias("d")))
     kept = info.select("run_id", F.least(F.coalesce(F.size("d.data.stations"), F.lit(0)),
                                          F.lit(station_limit)).cast("long").alias("station_count"))
     kept = kept.where(F.col("station_count") >= 0)

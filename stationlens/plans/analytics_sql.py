@@ -329,23 +329,6 @@ SELECT a.run_id, NULL::TIMESTAMPTZ AS loaded_at,
 FROM accepted a
 """)
 
-EXPORT_ATTENTION_SQL = _over_checks("""
-, gate AS (SELECT run_id, bool_and(passed) AS passed FROM report GROUP BY run_id),
-published AS (
-    SELECT g.run_id
-    FROM gate g
-    JOIN accepted a USING (run_id)
-    JOIN (SELECT run_id, max(captured_at) AS cap FROM capture_runs GROUP BY run_id) c USING (run_id)
-    WHERE g.passed
-    ORDER BY c.cap DESC, g.run_id DESC
-    LIMIT 1
-)
-SELECT run_id, queue_rank, station_id, station_name, bikes_available, docks_available,
-       disabled_assets, health_status, bike_fill_ratio
-FROM attention
-WHERE queue_rank <= 25 AND run_id IN (SELECT run_id FROM published)
-""")
-
 APPROX_CONSTRAINED_TOP_STATIONS_SQL = over_loaded_history("""
 SELECT station_id, count(*)::DOUBLE AS constrained_estimate
 FROM station_health WHERE health_status <> 'healthy'

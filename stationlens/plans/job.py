@@ -7,6 +7,8 @@ only at the writes and at the end, where runs that failed are reported.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from ..sources import feeds, landing, storage
 from ..sources.tables import StagedHistory, read_table
 from . import warehouse
 from .exports import ATTENTION_CSV_COLUMNS, CSV_WRITE_OPTIONS
-from .landing import append_landed
+from .landing import append_landed, known_runs
 
 
 def _flag_text(c: str) -> F.Column:
@@ -106,11 +108,10 @@ def match_as_of_load(status: DataFrame, candidates: DataFrame, capture_runs: Dat
 
 
 def _write_staging(staged: StagedHistory, staging_dir: str) -> StagedHistory:
-    """Write the batch's staging tables, partitioned by run, and read them back.
+    """Write the batch's staging tables to the new folder ``staging_dir`` and read them back.
 
     Later steps (validation, load, checks) then read compact Parquet instead
-    of parsing the raw documents again, and a rerun replaces only the
-    partitions of the runs it stages.
+    of parsing the raw documents again.
     """
     spark = staged.capture_runs.sparkSession
     frames = {}
@@ -119,8 +120,8 @@ def _write_staging(staged: StagedHistory, staging_dir: str) -> StagedHistory:
                          ("status_listings", schemas.STATUS_LISTINGS),
                          ("weather_readings", schemas.WEATHER_READINGS)):
         path = f"{staging_dir}/{name}"
-        storage.replace_run_partitions(getattr(staged, name), path)
-        frames[name] = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        getattr(staged, name).write.parquet(path)
+        frames[name] = spark.read.schema(schema).parquet(path)
     return staged.replace(**frames)
 
 
@@ -136,29 +137,33 @@ def run_snapshot_job(spark: SparkSession, base_dir: str, job_dir: str, raise_on_
     """
     wh_dir = warehouse_dir or f"{job_dir}/warehouse"
     history = StagedHistory.read(spark, base_dir)
-    if storage.latest_version_path(spark, f"{wh_dir}/run_audit") is None:
+    if not warehouse.Warehouse(spark, wh_dir).versions:
         warehouse.load(history, wh_dir)
     wh = warehouse.Warehouse(spark, wh_dir)
 
     payloads = read_table(spark, base_dir, "feed_payloads")
-    outcomes = landing.landing_outcomes(payloads, history.capture_runs).checkpoint(eager=True)
-    docs = landing.landed_documents(payloads, history.capture_runs).checkpoint(eager=True)
+    landed = known_runs(history.capture_runs, f"{job_dir}/raw")
+    outcomes = landing.landing_outcomes(payloads, landed).checkpoint(eager=True)
+    docs = landing.landed_documents(payloads, landed).checkpoint(eager=True)
     append_landed(docs, f"{job_dir}/raw")
     staged, bad_runs = stage_batch(docs, wh.stations(), history.station_thresholds)
-    staged = _write_staging(staged, f"{job_dir}/staging")
+    staged = _write_staging(staged, f"{job_dir}/staging/{uuid.uuid4().hex}")
     bad_runs = bad_runs.checkpoint(eager=True)
     violations = validation.load_violations(staged.capture_runs, staged.station_listings,
                                             staged.status_listings, staged.weather_readings)
-    # Versions are immutable, so the dimension before the batch stays readable.
-    dim_before = spark.read.schema(schemas.STATION_DIM).parquet(
-        storage.latest_version_path(spark, wh.path("dim_station")))
+    dim_before = wh.stations()  # its version stays readable after the load
     warehouse.load(staged, wh_dir)
+    wh = warehouse.Warehouse(spark, wh_dir)
 
     accepted_listings = validation.accepted_only(staged.station_listings, violations)
     matched = match_as_of_load(staged.status_listings, accepted_listings, staged.capture_runs, dim_before)
     metrics = quality.metrics_from_matched(staged.capture_runs, matched)
     gate = quality.quality_gate(metrics)
-    quality.quality_report(metrics).write.mode("overwrite").parquet(f"{job_dir}/quality_report")
+    checked = quality.quality_report(metrics)
+    earlier = storage.read_latest(spark, f"{job_dir}/quality_report", checked.schema)
+    if earlier is not None:  # results of other runs stay
+        checked = earlier.join(staged.capture_runs.select("run_id"), "run_id", "left_anti").select(*checked.columns).unionByName(checked)
+    storage.write_new_version(checked, f"{job_dir}/quality_report")
 
     rejected = violations.select("run_id").unionByName(bad_runs).distinct().withColumn("_rej", F.lit(True))
     captured = staged.capture_runs.select("run_id", "captured_at")

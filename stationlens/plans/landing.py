@@ -54,11 +54,27 @@ def snapshot_landing(spark: SparkSession, base_dir: str, raw_dir: str | None = N
 
 
 def land_batch(feed_payloads: DataFrame, capture_runs: DataFrame, raw_dir: str) -> DataFrame:
-    """Append the landed copies of a batch to ``raw_dir`` and return the outcomes."""
+    """Append the landed copies of a batch to ``raw_dir`` and return the outcomes.
+
+    Deliveries are compared with the copies that earlier batches stored there.
+    """
+    capture_runs = known_runs(capture_runs, raw_dir)
     append_landed(landing.landed_documents(feed_payloads, capture_runs), raw_dir)
     return landing.landing_outcomes(feed_payloads, capture_runs)
 
 
+def known_runs(capture_runs: DataFrame, raw_dir: str) -> DataFrame:
+    """``capture_runs`` with the stored manifest in place of the rows of runs landed in ``raw_dir``."""
+    spark, path = capture_runs.sparkSession, f"{raw_dir}/manifest"
+    if not storage.path_exists(spark, path):
+        return capture_runs
+    source = F.struct(F.col("feed").alias("name"), F.col("file_name").alias("file"), F.col("source_url").alias("url"), "bytes", "sha256")
+    stored = (spark.read.parquet(path).groupBy("run_id")
+              .agg(F.min("captured_at").alias("captured_at"), F.min("mode").alias("mode"), F.collect_list(source).alias("sources"))
+              .checkpoint(eager=True))
+    return capture_runs.join(stored, "run_id", "left_anti").select(*stored.columns).unionByName(stored)
+
+
 def append_landed(landed: DataFrame, raw_dir: str) -> None:
     """Append landed copies to ``raw_dir/documents`` and their manifest rows.
 
@@ -79,15 +95,15 @@ def append_landed(landed: DataFrame, raw_dir: str) -> None:
 
 
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
+    """The stored table; an empty one only if nothing was written there yet."""
+    if storage.path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
-def raw_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+def raw_manifest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Checksum manifest of each landed run's feeds."""
-    return landing.raw_manifest(landing.landed_documents(*_inputs(spark, base_dir)))
+    return storage.write_and_read(landing.raw_manifest(landing.landed_documents(*_inputs(spark, base_dir))), "manifest", out_dir)
 
 
 def payload_parse_errors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,36 +2,42 @@
 
 Layout under ``warehouse_dir``:
 
-* ``thresholds/``            versioned one-row table
-* ``dim_station/``           versioned current dimension
-* ``dim_station_history/``   versioned attribute history
-* ``fact_station_status/``   Parquet partitioned by run_id; a loaded run's
-  partition is replaced by dynamic partition overwrite, other runs untouched
-* ``fact_weather/``          versioned, one row per run
-* ``run_audit/``             versioned, one row per loaded run, written last
-
-The audit is the commit point: readers see status and weather facts only for
-runs with an audit row, so a load stopped part-way never exposes a half
-written run, and running the load again converges to the same tables
-because every step recomputes from the staged input and the previous state.
-Rejected runs write nothing, and their audit rows (from an earlier load of
-the same run id) are dropped, which hides their old facts.
+* ``registry``, ``thresholds``, ``dim_station``, ``dim_station_history``,
+  ``run_audit``: written whole, each load to a new version folder
+* ``fact_station_status``, ``fact_weather``, ``station_listings``: added to by
+  each load, partitioned by the day of the run's capture, with a load id
+* ``commits``: one row for each finished load, with the versions that belong
+  together
+
+The commit row is written last. Readers take the newest one, read the versions
+it names, and join facts to the audit on run and load id. So a load that stops
+anywhere changes nothing for them, and rows of replaced or unfinished loads stay
+hidden. Rejected runs lose their audit row, which hides their earlier facts.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
-from ..operators import dimension, health, validation
+from ..operators import dimension, health
 from ..session import scratch_dir
 from ..sources import storage
 from ..sources.tables import StagedHistory
 from .history import History
 
-LOAD_STEPS = ("thresholds", "dimension", "status", "weather", "audit")
+LOAD_STEPS = ("thresholds", "dimension", "status", "weather", "audit", "commit")
+VERSIONED = ("registry", "thresholds", "dim_station", "dim_station_history", "run_audit")
+COMMITS = ", ".join(f"{name} string" for name in VERSIONED)
+_LOAD = [T.StructField("load_id", T.StringType())]
+AUDIT = T.StructType([*schemas.RUN_AUDIT.fields, *_LOAD])
+_DAY = [T.StructField("capture_day", T.DateType())]
 
 
 class LoadStopped(RuntimeError):
@@ -46,30 +52,47 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
+    @cached_property
+    def versions(self) -> dict[str, str]:
+        """Folders of the newest finished load by table; empty before the first."""
+        row = storage.read_latest(self.spark, self.path("commits"), COMMITS)
+        return {} if row is None else row.first().asDict()
+
     def latest(self, table: str, schema) -> DataFrame | None:
-        return storage.read_latest(self.spark, self.path(table), schema)
+        if table not in self.versions:
+            return None
+        return self.spark.read.schema(schema).parquet(self.path(f"{table}/{self.versions[table]}"))
+
+    def loads(self) -> DataFrame:
+        """The audit with the load id that each run's facts carry."""
+        df = self.latest("run_audit", AUDIT)
+        return df if df is not None else self.spark.createDataFrame([], AUDIT)
 
     def audit(self) -> DataFrame:
-        df = self.latest("run_audit", schemas.RUN_AUDIT)
-        return df if df is not None else self.spark.createDataFrame([], schemas.RUN_AUDIT)
+        return self.loads().select(*schemas.RUN_AUDIT.fieldNames())
 
     def stations(self) -> DataFrame | None:
         return self.latest("dim_station", schemas.STATION_DIM)
 
+    def station_history(self) -> DataFrame | None:
+        return self.latest("dim_station_history", schemas.STATION_DIM_HISTORY)
+
+    def _facts(self, table: str, schema: T.StructType) -> DataFrame:
+        """Rows of the load that the audit names for each run."""
+        if not self.versions:
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(T.StructType([*schema.fields, *_LOAD, *_DAY])).parquet(self.path(table))
+        return stored.join(self.loads().select("run_id", "load_id"), ["run_id", "load_id"], "left_semi").select(*schema.fieldNames())
+
     def status_facts(self) -> DataFrame:
-        """Status facts of committed runs only (those with an audit row)."""
-        path = self.path("fact_station_status")
-        if not storage.path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schemas.STATUS_FACTS)
-        df = self.spark.read.schema(schemas.STATUS_FACTS).parquet(path)
-        return df.join(self.audit().select("run_id"), "run_id", "left_semi").select(
-            *schemas.STATUS_FACTS.fieldNames())
+        return self._facts("fact_station_status", schemas.STATUS_FACTS)
 
     def weather_facts(self) -> DataFrame:
-        df = self.latest("fact_weather", schemas.WEATHER_FACTS)
-        if df is None:
-            return self.spark.createDataFrame([], schemas.WEATHER_FACTS)
-        return df.join(self.audit().select("run_id"), "run_id", "left_semi")
+        return self._facts("fact_weather", schemas.WEATHER_FACTS)
+
+    def listings(self) -> DataFrame:
+        """Station listings of the loaded runs, from which the history is made."""
+        return self._facts("station_listings", schemas.STATION_LISTINGS)
 
     def thresholds(self) -> health.Thresholds:
         return health.validate_thresholds(self.latest("thresholds", schemas.STATION_THRESHOLDS))
@@ -89,47 +112,51 @@ def load(staged: StagedHistory, warehouse_dir: str, loaded_at=None,
     the load raises ``LoadStopped``, to exercise restarts.
     """
     spark = staged.capture_runs.sparkSession
-    wh = Warehouse(spark, warehouse_dir)
+    wh, load_id = Warehouse(spark, warehouse_dir), uuid.uuid4().hex
+    versions: dict[str, str] = {}
 
     def step_done(name: str) -> None:
         if stop_after == name:
             raise LoadStopped(f"load stopped after {name}")
 
+    def write(df: DataFrame, table: str) -> None:
+        versions[table] = storage.write_new_version(df, wh.path(table)).rsplit("/", 1)[1]
+
     history = History(staged)
-    storage.write_new_version(staged.station_thresholds, wh.path("thresholds"))
-    history.thresholds  # validates before anything else is written
+    history.thresholds  # validates before anything is written
+    write(staged.station_thresholds, "thresholds")
     step_done("thresholds")
 
-    rejected = validation.rejected_runs(history.violations)
-    accepted = history.accepted_runs
-
-    base_dim = wh.stations()
-    if base_dim is None:
-        base_dim = staged.station_registry
-    candidates = history.candidates
-    storage.write_new_version(dimension.upsert_stations(base_dim, candidates), wh.path("dim_station"))
-    storage.write_new_version(dimension.station_history(staged.station_registry, candidates),
-                              wh.path("dim_station_history"))
+    days = staged.capture_runs.groupBy("run_id").agg(F.to_date(F.max("captured_at")).alias("capture_day"))
+
+    def add(df: DataFrame, table: str) -> None:
+        """Rows of this load, a few files for each day."""
+        (df.join(days, "run_id", "left").withColumn("load_id", F.lit(load_id)).repartitionByRange("capture_day", "run_id")
+         .write.mode("append").partitionBy("capture_day").parquet(wh.path(table)))
+
+    registry = wh.latest("registry", schemas.STATION_DIM)
+    registry = staged.station_registry if registry is None else registry
+    write(registry, "registry")
+    stations = wh.stations()
+    write(dimension.upsert_stations(staged.station_registry if stations is None else stations, history.candidates), "dim_station")
+    # Earlier loads' listings of other runs stay, so reloading a run keeps every version.
+    earlier = wh.listings().join(history.runs, "run_id", "left_anti")
+    write(dimension.station_history(registry, earlier.unionByName(history.candidates.select(*earlier.columns))), "dim_station_history")
+    add(history.candidates, "station_listings")
     step_done("dimension")
 
-    storage.replace_run_partitions(history.status_facts, wh.path("fact_station_status"), "station_id")
+    add(history.status_facts, "fact_station_status")
     step_done("status")
-
-    loaded = accepted.unionByName(rejected)
-    old_weather = wh.latest("fact_weather", schemas.WEATHER_FACTS)
-    weather = history.weather_facts
-    if old_weather is not None:
-        weather = old_weather.join(loaded, "run_id", "left_anti").unionByName(weather)
-    storage.write_new_version(weather, wh.path("fact_weather"))
+    add(history.weather_facts, "fact_weather")
     step_done("weather")
 
-    audit = history.audit(loaded_at)
-    old_audit = wh.latest("run_audit", schemas.RUN_AUDIT)
-    if old_audit is not None:
-        audit = old_audit.join(loaded, "run_id", "left_anti").unionByName(audit)
-    storage.write_new_version(audit, wh.path("run_audit"))
+    # A run of this load replaces its earlier row, and a rejected one only loses it.
+    kept = wh.loads().join(history.runs, "run_id", "left_anti")
+    write(kept.unionByName(history.audit(loaded_at).withColumn("load_id", F.lit(load_id))), "run_audit")
     step_done("audit")
-    return wh.audit()
+    storage.write_new_version(spark.createDataFrame([tuple(versions[t] for t in VERSIONED)], COMMITS), wh.path("commits"))
+    step_done("commit")
+    return Warehouse(spark, warehouse_dir).audit()
 
 
 def warehouse_load(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -57,6 +57,11 @@ STATION_DIM = struct_schema(
     ("first_seen_at", TS), ("last_seen_at", TS),
 )
 
+STATION_DIM_HISTORY = struct_schema(
+    ("station_id", S), ("valid_from", TS), ("valid_to", TS), ("station_name", S), ("latitude", D),
+    ("longitude", D), ("capacity", I), ("region_id", S), ("station_type", S),
+)
+
 STATION_THRESHOLDS = struct_schema(("config_id", I), ("low_bike_threshold", I), ("low_dock_threshold", I))
 
 # Typed status facts, one row per run and station.

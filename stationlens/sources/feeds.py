@@ -32,13 +32,8 @@ STATUS_ELEMENT = _struct(
     ("is_installed", S), ("is_renting", S), ("is_returning", S))
 
 
-def _envelope(element: T.StructType) -> T.StructType:
-    return _struct(("last_updated", D),
-                   ("data", _struct(("stations", T.ArrayType(element, True)))))
-
-
-INFO_ENVELOPE = _envelope(INFO_ELEMENT)
-STATUS_ENVELOPE = _envelope(STATUS_ELEMENT)
+# Elements stay JSON text at first, so one that is no object spoils only its own row.
+ENVELOPE = _struct(("last_updated", D), ("data", _struct(("stations", T.ArrayType(S, True)))))
 WEATHER_DOCUMENT = _struct(("latitude", D), ("longitude", D), ("current", _struct(
     ("time", S), ("temperature_2m", D), ("precipitation", D), ("wind_speed_10m", D))))
 
@@ -51,10 +46,11 @@ def _parse(body: str, schema: T.StructType) -> F.Column:
     return F.from_json(F.col(body).cast("string"), schema, _JSON_OPTIONS)
 
 
-def _exploded(documents: DataFrame, schema: T.StructType, *carry: str) -> DataFrame:
-    parsed = documents.select(*carry, _parse("body", schema).alias("doc"))
-    return parsed.select(*carry, F.col("doc.last_updated").alias("_last_updated"),
-                         F.posexplode(F.col("doc.data.stations")).alias("position", "e"))
+def _exploded(documents: DataFrame, element: T.StructType, *carry: str) -> DataFrame:
+    parsed = documents.select(*carry, _parse("body", ENVELOPE).alias("doc"))
+    rows = parsed.select(*carry, F.col("doc.last_updated").alias("_last_updated"),
+                         F.posexplode(F.col("doc.data.stations")).alias("position", "text"))
+    return rows.select(*carry, "_last_updated", "position", _parse("text", element).alias("e"))
 
 
 def flatten_stations(info_documents: DataFrame) -> DataFrame:
@@ -62,22 +58,22 @@ def flatten_stations(info_documents: DataFrame) -> DataFrame:
 
     ``info_documents`` has run_id, captured_at and body columns.
     """
-    rows = _exploded(info_documents, INFO_ENVELOPE, "run_id", "captured_at")
+    rows = _exploded(info_documents, INFO_ELEMENT, "run_id", "captured_at")
     return rows.select(
         "run_id", F.col("position").cast("int").alias("position"), "captured_at",
         F.col("e.station_id").alias("station_id"), F.col("e.name").alias("station_name"),
         F.col("e.lat").alias("latitude"), F.col("e.lon").alias("longitude"),
-        F.col("e.capacity").cast("int").alias("capacity"),
+        F.col("e.capacity").try_cast("int").alias("capacity"),
         F.col("e.region_id").alias("region_id"), F.col("e.station_type").alias("station_type"),
     )
 
 
 def flatten_status(status_documents: DataFrame) -> DataFrame:
     """One typed row per element of each status document's station array."""
-    rows = _exploded(status_documents, STATUS_ENVELOPE, "run_id")
+    rows = _exploded(status_documents, STATUS_ELEMENT, "run_id")
 
     def count(name: str) -> F.Column:
-        return F.col(f"e.{name}").cast("int")
+        return F.col(f"e.{name}").try_cast("int")
 
     return rows.select(
         "run_id", F.col("position").cast("int").alias("position"),
@@ -100,7 +96,8 @@ def flatten_weather(weather_documents: DataFrame) -> DataFrame:
     doc = weather_documents.select("run_id", _parse("body", WEATHER_DOCUMENT).alias("w"))
     return doc.where(F.col("w").isNotNull()).select(
         "run_id",
-        F.to_timestamp_ntz(F.col("w.current.time"), F.lit("yyyy-MM-dd'T'HH:mm")).alias("observed_at"),
+        F.when(F.col("w.current.time").rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$"),
+               F.col("w.current.time").try_cast("timestamp_ntz")).alias("observed_at"),
         F.col("w.latitude").alias("latitude"), F.col("w.longitude").alias("longitude"),
         F.col("w.current.temperature_2m").alias("temperature_c"),
         F.col("w.current.precipitation").alias("precipitation_mm"),

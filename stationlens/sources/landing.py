@@ -134,16 +134,15 @@ def raw_manifest(landed: DataFrame) -> DataFrame:
 def parse_errors(landed: DataFrame) -> DataFrame:
     """Landed documents that are not one UTF-8 JSON object, with the reason.
 
-    Objects are recognized by listing their top-level keys, which streams
-    through the document however large it is; only bodies that are not
-    objects are parsed fully to tell invalid JSON from another root type.
+    The parser stops after the first value, so a text is parsed once inside
+    brackets and once inside braces: whatever follows the value breaks at least
+    one of them.
     """
-    text = F.col("body").cast("string")
-    blank = F.length(F.btrim(text, F.lit(" \t\n\r"))) == 0
-    reason = (F.when((F.length("body") == 0) | blank, F.lit("empty"))
-              .when(~F.is_valid_utf8("body"), F.lit("not_json"))
-              .when(F.json_object_keys(text).isNotNull(), F.lit(None).cast("string"))
-              .when(F.try_parse_json(text).isNull(), F.lit("not_json"))
-              .otherwise(F.lit("not_object")))
+    text = F.btrim(F.col("body").cast("string"), F.lit(" \t\n\r"))
+    whole = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull())
+    reason = (F.when(F.length(text) == 0, F.lit("empty"))
+              .when(~F.is_valid_utf8("body") | ~whole, F.lit("not_json"))
+              .when(~text.startswith("{"), F.lit("not_object")))
     return (landed.select("delivery_id", "run_id", "feed", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import scratch_dir
+
 _PREFIX = "v="
 
 
@@ -40,7 +42,7 @@ def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir}/{_PREFIX}{done[-1]:08d}" if done else None
 
 
-def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame | None:
+def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType | str) -> DataFrame | None:
     path = latest_version_path(spark, table_dir)
     return spark.read.schema(schema).parquet(path) if path else None
 
@@ -54,6 +56,13 @@ def write_new_version(df: DataFrame, table_dir: str) -> str:
     return path
 
 
+def write_and_read(df: DataFrame, table: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as a new table of ``out_dir`` or of a new scratch folder, and return the stored rows."""
+    path = f"{out_dir or scratch_dir(df.sparkSession, 'tables')}/{table}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return fs.exists(p)

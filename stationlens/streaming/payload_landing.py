@@ -15,19 +15,19 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_dir
 from ..sources import landing
+from ..sources.storage import path_exists
 from ..sources.tables import read_table
 from .status_monitor import table_stream
 
 CLASSIFIED_SCHEMA = ("delivery_id bigint, run_id string, feed string, bytes bigint, "
                      "sha256 string, outcome string")
-RAW_SCHEMA = "run_id string, feed string, delivery_id bigint, sha256 string, body binary"
+RAW_SCHEMA = "run_id string, feed string, delivery_id bigint, sha256 string, body binary, batch_id bigint"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
 def classify_batch(batch: DataFrame, landed: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -51,13 +51,14 @@ def run_payload_landing(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
     raw_dir, results_dir = f"{out_dir}/raw", f"{out_dir}/classified"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        landed = _read_or_empty(spark, raw_dir, RAW_SCHEMA)
+        # Only what earlier batches landed: a replayed batch must not meet its own documents.
+        landed = _read_or_empty(spark, raw_dir, RAW_SCHEMA).where(F.col("batch_id") < batch_id)
         classified = classify_batch(batch, landed, manifest).checkpoint(eager=True)
         classified.drop("body").write.mode("overwrite").parquet(f"{results_dir}/batch_id={batch_id}")
         new = (classified.where(F.col("outcome") == "new")
                .join(landed.select("run_id", "feed"), ["run_id", "feed"], "left_anti")
                .select("run_id", "feed", "delivery_id", "sha256", "body"))
-        new.write.mode("append").parquet(raw_dir)
+        new.write.mode("overwrite").parquet(f"{raw_dir}/batch_id={batch_id}")
 
     stream = table_stream(spark, base_dir, "feed_payloads")
     q = (stream.writeStream.foreachBatch(write)

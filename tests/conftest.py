@@ -72,7 +72,21 @@ def normalize(value):
     return value
 
 
-def duckdb_rows(base_dir: str, sql: str):
+_MARTS: dict[str, str] = {}
+
+
+def mart_folder(spark, base_dir: str) -> str:
+    """The station-health mart of ``base_dir`` as Parquet, for SQL that reports on it."""
+    from stationlens.plans import marts
+
+    if base_dir not in _MARTS:
+        path = tempfile.mkdtemp(prefix="stationlens-mart-")
+        marts.station_health(spark, base_dir).coalesce(1).write.mode("append").parquet(path)
+        _MARTS[base_dir] = path
+    return _MARTS[base_dir]
+
+
+def duckdb_rows(base_dir: str, sql: str, spark=None):
     import duckdb
 
     con = duckdb.connect()
@@ -81,6 +95,8 @@ def duckdb_rows(base_dir: str, sql: str):
         path = Path(base_dir) / f"{name}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    if "station_health" in sql:
+        con.execute(f"CREATE VIEW station_health AS SELECT * FROM read_parquet('{mart_folder(spark, base_dir)}/*.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -88,7 +104,7 @@ def duckdb_rows(base_dir: str, sql: str):
 
 def assert_same_rows(df, base_dir: str, sql: str, columns=None):
     """The Spark result and the SQL statement give the same multiset of rows."""
-    cols, expected = duckdb_rows(base_dir, sql)
+    cols, expected = duckdb_rows(base_dir, sql, df.sparkSession)
     columns = columns or df.columns
     assert list(columns) == list(df.columns) or set(columns) <= set(df.columns)
     got = [tuple(normalize(r[c]) for c in columns) for r in df.collect()]

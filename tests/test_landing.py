@@ -85,3 +85,37 @@ def test_missing_run_id_defaults_to_capture_second(spark):
     df = spark.createDataFrame([(1, None, "weather", "w.json", "u", __import__("datetime").datetime(
         2026, 9, 8, 13, 47, 17, 500000), "live", b"{}")], schemas.FEED_PAYLOADS)
     assert raw.with_run_ids(df).first().run_id == "20260908T134717Z"
+
+
+def test_odd_elements_and_values_spoil_only_themselves(spark):
+    # Made-up documents with an element that is no object, a count too large and a malformed time.
+    status = '{"last_updated": 1, "data": {"stations": [5, {"station_id": "a", "num_bikes_available": 99999999999}]}}'
+    rows = feeds.flatten_status(_doc(spark, "r", status)).orderBy("position").collect()
+    assert [(r.position, r.station_id, r.bikes_available) for r in rows] == [(0, None, None), (1, "a", None)]
+    weather = feeds.flatten_weather(_doc(spark, "r", '{"latitude": 1.5, "current": {"time": "soon"}}')).first()
+    assert weather.latitude == 1.5 and weather.observed_at is None
+
+
+def test_only_one_whole_json_object_parses(spark):
+    from stationlens.sources import landing as raw
+
+    bodies = ['{"a":1}', ' {"a":[1]}\n', '{"a":1} xyz', '{"a":1}{"b":2}', "{'a':1}", '{"a":1}] [', '{"a":1}} {', "[1]", "", " "]
+    docs = spark.createDataFrame([(i, "r", "weather", b.encode()) for i, b in enumerate(bodies)],
+                                 "delivery_id long, run_id string, feed string, body binary")
+    got = {r.delivery_id: r.reason for r in raw.parse_errors(docs).collect()}
+    assert got == {**{i: "not_json" for i in range(2, 7)}, 7: "not_object", 8: "empty", 9: "empty"}
+
+
+def test_later_batch_is_compared_with_the_stored_copy(spark, tmp_path):
+    from stationlens import schemas
+
+    def batch(text):  # made-up deliveries of one run
+        at = __import__("datetime").datetime(2026, 1, 1)
+        return spark.createDataFrame([(i, "r", f, f, "u", at, "live", text.encode()) for i, f in enumerate(raw.REQUIRED_FEEDS)], schemas.FEED_PAYLOADS)
+
+    from stationlens.sources import landing as raw
+
+    runs, target = spark.createDataFrame([], schemas.CAPTURE_RUNS), str(tmp_path / "raw")
+    outcomes = [landing.land_batch(batch(t), runs, target).first().outcome for t in ("{}", "{}", "[]")]
+    assert outcomes == ["landed", "landed", "conflict"]
+    assert {bytes(r.body) for r in spark.read.parquet(f"{target}/documents").collect()} == {b"{}"}

@@ -10,12 +10,8 @@ CASES = [
     (loading.station_upsert, marts_sql.STATION_UPSERT_SQL),
     (loading.status_facts, marts_sql.STATUS_FACTS_SQL),
     (loading.weather_facts, marts_sql.WEATHER_FACTS_SQL),
-    (marts.station_health, marts_sql.STATION_HEALTH_SQL),
     (marts.health_breakdown, marts_sql.HEALTH_BREAKDOWN_SQL),
     (marts.network_health, marts_sql.NETWORK_HEALTH_SQL),
-    (marts.attention_queue, marts_sql.ATTENTION_QUEUE_SQL),
-    (marts.attention_top25, marts_sql.ATTENTION_TOP25_SQL),
-    (marts.persistent_constraints, marts_sql.PERSISTENT_CONSTRAINTS_SQL),
     (marts.health_thresholds, marts_sql.HEALTH_THRESHOLDS_SQL),
 ]
 

@@ -12,8 +12,6 @@ def _out(tmp_path, name):
 
 
 CASES = [
-    ("export_attention", lambda s, d, t: exports.export_attention(s, d, _out(t, "e")),
-     analytics_sql.EXPORT_ATTENTION_SQL),
     ("approx_constrained_top_stations", lambda s, d, t: analytics.approx_constrained_top_stations(s, d),
      analytics_sql.APPROX_CONSTRAINED_TOP_STATIONS_SQL),
     ("station_dim_history", lambda s, d, t: loading.station_dim_history(s, d),

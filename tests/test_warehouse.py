@@ -1,5 +1,6 @@
 """Warehouse load, restart, replay, exports and the snapshot job."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import normalize
@@ -25,6 +26,7 @@ def test_load_matches_queries_and_survives_restart(spark, sf_medium, tmp_path):
     assert wh.status_facts().count() == 0
     warehouse.load(staged, target)
     warehouse.load(staged, target)
+    wh = warehouse.Warehouse(spark, target)
     assert _rows(wh.stations()) == _rows(loading.station_upsert(spark, sf_medium))
     assert _rows(wh.status_facts()) == _rows(loading.status_facts(spark, sf_medium))
     assert _rows(wh.weather_facts()) == _rows(loading.weather_facts(spark, sf_medium))
@@ -37,7 +39,7 @@ def test_replaying_one_run_changes_nothing_else(spark, sf_medium, tmp_path):
     staged = StagedHistory.read(spark, sf_medium)
     warehouse.load(staged, target)
     wh = warehouse.Warehouse(spark, target)
-    before = _rows(wh.status_facts())
+    before, versions = _rows(wh.status_facts()), _rows(wh.station_history())
     run = wh.audit().orderBy("run_id").first().run_id
     one = staged.replace(
         capture_runs=staged.capture_runs.where(F.col("run_id") == run),
@@ -46,10 +48,29 @@ def test_replaying_one_run_changes_nothing_else(spark, sf_medium, tmp_path):
         weather_readings=staged.weather_readings.where(F.col("run_id") == run),
     )
     warehouse.load(one, target)
+    wh = warehouse.Warehouse(spark, target)
     assert _rows(wh.status_facts()) == before
+    assert _rows(wh.station_history()) == versions
     assert wh.audit().where(F.col("run_id") == run).count() == 1
 
 
+@pytest.mark.parametrize("step", ["dimension", "audit"])
+def test_stopped_reload_shows_the_old_run(spark, sf_small, tmp_path, step):
+    target = str(tmp_path / "wh")
+    staged = StagedHistory.read(spark, sf_small)
+    warehouse.load(staged, target)
+    wh = warehouse.Warehouse(spark, target)
+    before = [_rows(wh.status_facts()), _rows(wh.weather_facts()), _rows(wh.stations()), _rows(wh.audit())]
+    changed = staged.replace(status_listings=staged.status_listings.withColumn("bikes_available", F.lit(99)))
+    with pytest.raises(warehouse.LoadStopped):
+        warehouse.load(changed, target, stop_after=step)
+    wh = warehouse.Warehouse(spark, target)
+    assert [_rows(wh.status_facts()), _rows(wh.weather_facts()), _rows(wh.stations()), _rows(wh.audit())] == before
+    warehouse.load(changed, target)
+    bikes = warehouse.Warehouse(spark, target).status_facts().select("bikes_available").distinct().collect()
+    assert [r[0] for r in bikes] == [99]
+
+
 def test_negative_bikes_fail_inventory_check(spark, sf_medium):
     # Fault injection: one status row of the run with the smallest id gets -1 bikes.
     staged = StagedHistory.read(spark, sf_medium)
@@ -94,6 +115,7 @@ def test_snapshot_job_rerun_adds_nothing(spark, sf_small, tmp_path):
     facts = wh.status_facts().count()
     raw = spark.read.parquet(f"{job_dir}/raw/documents").count()
     second = _rows(job.run_snapshot_job(spark, sf_small, job_dir))
+    wh = warehouse.Warehouse(spark, f"{job_dir}/warehouse")
     assert first == second
     assert wh.status_facts().count() == facts
     assert spark.read.parquet(f"{job_dir}/raw/documents").count() == raw
