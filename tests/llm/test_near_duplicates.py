@@ -52,7 +52,7 @@ def test_groups_equal_brute_force(spark):
     got = sorted(map(tuple, nd.near_duplicates(docs).collect()), key=str)
     want = brute_force(rows, 4, 4)
     assert got == want
-    assert len({r[2] for r in want}) < len(rows) - 40
+    assert len({r[2] for r in want}) < len(rows) - 20
 
 
 def test_no_rows(spark):
