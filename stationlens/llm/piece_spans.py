@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from stationlens.llm.common import read_table
 
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 200_000
 # Rows encoded together, so that the lists of a batch stay small.
 ROWS = 256
 _SPACE = "▁"
