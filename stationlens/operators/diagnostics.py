@@ -24,6 +24,34 @@ def orphan_station_ids(status_listings: DataFrame, stations: DataFrame) -> DataF
     )
 
 
+def _folded_id(c: str) -> F.Column:
+    """An id without white space at its ends and with A-Z read as a-z."""
+    return F.translate(F.btrim(F.col(c), F.lit(" \t\n\r")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def orphan_id_matches(status_listings: DataFrame, stations: DataFrame) -> DataFrame:
+    """The known station behind each orphan id that is only spelled differently.
+
+    ``station_id`` is named only when exactly one station matches.
+    ``clashing_runs`` counts the runs that report both ids, where a repair
+    would list the station twice.
+    """
+    orphans = orphan_station_ids(status_listings, stations).select(
+        F.col("station_id").alias("orphan_id"), _folded_id("station_id").alias("folded"))
+    known = stations.groupBy(_folded_id("station_id").alias("folded")).agg(
+        F.count(F.lit(1)).alias("candidates"), F.min("station_id").alias("match"))
+    matches = orphans.join(known, "folded", "left").select(
+        "orphan_id", F.when(F.col("candidates") == 1, F.col("match")).alias("station_id"),
+        F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"))
+    keys = status_listings.select("run_id", "station_id").distinct()
+    clashes = (keys.withColumnRenamed("station_id", "orphan_id")
+               .join(matches.where(F.col("station_id").isNotNull()).select("orphan_id", "station_id"), "orphan_id")
+               .join(keys, ["run_id", "station_id"], "left_semi")
+               .groupBy("orphan_id").agg(F.count(F.lit(1)).alias("clashing_runs")))
+    return matches.join(clashes, "orphan_id", "left").select(
+        "orphan_id", "station_id", "candidates", F.coalesce("clashing_runs", F.lit(0)).cast("long").alias("clashing_runs"))
+
+
 def out_of_bounds_stations(stations: DataFrame, status_listings: DataFrame,
                            bounds=SERVICE_AREA) -> DataFrame:
     """Dimension stations outside the service area and their status row counts.

@@ -140,6 +140,19 @@ def station_turnover_daily(health: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("pairs"), F.sum("change").cast("long").alias("turnover")))
 
 
+def region_fill_quartiles_daily(health_with_region: DataFrame) -> DataFrame:
+    """Exact quartiles of the bike fill ratio per region and day, always values that occur.
+
+    The aggregate keeps a count for each distinct value, so repeated values
+    are combined before the shuffle.
+    """
+    quartile = "percentile_disc({}) WITHIN GROUP (ORDER BY bike_fill_ratio)"
+    return (health_with_region.where(F.col("bike_fill_ratio").isNotNull())
+            .groupBy("region_id", utc_date("snapshot_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.expr(quartile.format(0.25)).alias("q1_fill"),
+                 F.expr(quartile.format(0.5)).alias("median_fill"), F.expr(quartile.format(0.75)).alias("q3_fill")))
+
+
 def latest_station_state(health: DataFrame) -> DataFrame:
     """Each station's most recent classified snapshot, by (snapshot_at, run_id)."""
     latest = health.groupBy("station_id").agg(F.max(F.struct(

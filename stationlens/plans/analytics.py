@@ -116,6 +116,11 @@ def daily_network_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeseries.daily_network_summary(History.read(spark, base_dir).health)
 
 
+def region_fill_quartiles_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact daily quartiles of bike fill per region, a yardstick for the approximate ones."""
+    return timeseries.region_fill_quartiles_daily(History.read(spark, base_dir).health_with_region)
+
+
 def weather_health_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeseries.weather_health_effect(History.read(spark, base_dir).health)
 
@@ -131,6 +136,12 @@ def orphan_station_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return diagnostics.orphan_station_ids(h.staged.status_listings, h.stations)
 
 
+def orphan_id_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Known stations behind orphan ids that differ only in case or outer white space."""
+    h = History.read(spark, base_dir)
+    return diagnostics.orphan_id_matches(h.staged.status_listings, h.stations)
+
+
 def out_of_bounds_stations(spark: SparkSession, base_dir: str) -> DataFrame:
     h = History.read(spark, base_dir)
     return diagnostics.out_of_bounds_stations(h.stations, h.staged.status_listings)

@@ -230,7 +230,43 @@ WHERE station_id IS NOT NULL AND station_id NOT IN (SELECT station_id FROM stati
 GROUP BY station_id
 """)
 
-OUT_OF_BOUNDS_STATIONS_SQL = over_loaded_history("""
+ORPHAN_ID_MATCHES_SQL = over_loaded_history("""
+, spelled AS (
+    SELECT DISTINCT station_id,
+           translate(trim(station_id, E' \\t\\n\\r'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
+    FROM (SELECT station_id FROM status_listings UNION SELECT station_id FROM station_upsert)
+    WHERE station_id IS NOT NULL
+),
+found AS (
+    SELECT o.station_id AS orphan_id, count(k.station_id) AS candidates,
+           CASE WHEN count(k.station_id) = 1 THEN min(k.station_id) END AS station_id
+    FROM spelled o
+    LEFT JOIN (SELECT * FROM spelled WHERE station_id IN (SELECT station_id FROM station_upsert)) k USING (folded)
+    WHERE o.station_id NOT IN (SELECT station_id FROM station_upsert)
+    GROUP BY o.station_id
+)
+SELECT f.orphan_id, f.station_id, f.candidates,
+       (SELECT count(DISTINCT a.run_id) FROM status_listings a JOIN status_listings b USING (run_id)
+        WHERE a.station_id = f.orphan_id AND b.station_id = f.station_id) AS clashing_runs
+FROM found f
+""")
+
+REGION_FILL_QUARTILES_DAILY_SQL = over_loaded_history(f"""
+, numbered AS (
+    SELECT d.region_id, {_DAY.replace('snapshot_at', 'h.snapshot_at')} AS day, h.bike_fill_ratio AS fill,
+           row_number() OVER (PARTITION BY d.region_id, {_DAY.replace('snapshot_at', 'h.snapshot_at')}
+                              ORDER BY h.bike_fill_ratio) AS place,
+           count(*) OVER (PARTITION BY d.region_id, {_DAY.replace('snapshot_at', 'h.snapshot_at')}) AS rows
+    FROM station_health h JOIN station_upsert d USING (station_id)
+    WHERE h.bike_fill_ratio IS NOT NULL
+)
+SELECT region_id, day, rows, max(fill) FILTER (WHERE place = ceil(0.25 * rows)) AS q1_fill,
+       max(fill) FILTER (WHERE place = ceil(0.5 * rows)) AS median_fill,
+       max(fill) FILTER (WHERE place = ceil(0.75 * rows)) AS q3_fill
+FROM numbered GROUP BY region_id, day, rows
+""")
+
+OUT_OF_BOUNDS_STATIONS_SQL =over_loaded_history("""
 SELECT d.station_id, d.latitude, d.longitude,
        (SELECT count(*) FROM status_listings s WHERE s.station_id = d.station_id) AS status_rows
 FROM station_upsert d

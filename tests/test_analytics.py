@@ -29,7 +29,9 @@ CASES = [
     (analytics.weather_health_effect, analytics_sql.WEATHER_HEALTH_EFFECT_SQL),
     (analytics.ebike_share_region_daily, analytics_sql.EBIKE_SHARE_REGION_DAILY_SQL),
     (analytics.orphan_station_ids, analytics_sql.ORPHAN_STATION_IDS_SQL),
-    (analytics.out_of_bounds_stations, analytics_sql.OUT_OF_BOUNDS_STATIONS_SQL),
+    (analytics.orphan_id_matches, analytics_sql.ORPHAN_ID_MATCHES_SQL),
+    (analytics.region_fill_quartiles_daily, analytics_sql.REGION_FILL_QUARTILES_DAILY_SQL),
+    (analytics.out_of_bounds_stations,analytics_sql.OUT_OF_BOUNDS_STATIONS_SQL),
     (analytics.capacity_inconsistency, analytics_sql.CAPACITY_INCONSISTENCY_SQL),
     (analytics.stale_reports, analytics_sql.STALE_REPORTS_SQL),
     (analytics.run_freshness, analytics_sql.RUN_FRESHNESS_SQL),
