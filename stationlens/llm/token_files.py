@@ -242,9 +242,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = (blocks.select("part", "block", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("inside"))
               .join(whole, F.col("part") == F.col("of_part"))
-              .select(F.col("part").alias("of_part"), F.col("block").alias("of_block"), (F.col("to_part") - F.col("n") + F.col("inside")).alias("first")))
-    schema = T.StructType([T.StructField("doc_id", blocks.schema["doc_ids"].dataType.elementType), T.StructField("part", T.IntegerType()),
-                           T.StructField("block", T.IntegerType()), T.StructField("at", T.LongType()), T.StructField("ids", T.BinaryType())])
+              .select("part", "block", (F.col("to_part") - F.col("n") + F.col("inside")).alias("first")))
+    schema = T.StructType([T.StructField("doc_id", blocks.schema["doc_ids"].dataType.elementType), T.StructField("start", T.LongType()),
+                           T.StructField("ids", T.BinaryType())])
 
     id_type = to_arrow_type(schema["doc_id"].dataType)
 
@@ -256,13 +256,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 raise ValueError(f"block {row['block']} of part {row['part']} is damaged")
             ends = np.cumsum(row["lengths"])
             parts = [ids[e - n:e].astype("<u4").tobytes() for e, n in zip(ends, row["lengths"])]
-            n = len(parts)
-            yield pa.record_batch([pa.array(row["doc_ids"], id_type), pa.array([row["part"]] * n, pa.int32()),
-                                   pa.array([row["block"]] * n, pa.int32()), pa.array(ends - row["lengths"]), pa.array(parts, pa.binary())],
-                                  ["doc_id", "part", "block", "at", "ids"])
+            yield pa.record_batch([pa.array(row["doc_ids"], id_type), pa.array(row["first"] + ends - row["lengths"]), pa.array(parts, pa.binary())],
+                                  ["doc_id", "start", "ids"])
 
-    return (blocks.mapInArrow(run, schema).join(starts, (F.col("part") == F.col("of_part")) & (F.col("block") == F.col("of_block")))
-            .select("doc_id", (F.col("first") + F.col("at")).alias("start"), "ids"))
+    # Joined while still coded, which is a fraction of the decoded size.
+    return blocks.join(starts, ["part", "block"]).mapInArrow(run, schema)
 
 
 def token_digests(tokens: DataFrame) -> DataFrame:
