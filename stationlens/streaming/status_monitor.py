@@ -35,10 +35,12 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     are picked up by later micro-batches.
     """
     path = table_path(base_dir, name)
+    # A stream takes a single file only by a pattern; this one matches no other name.
+    only = f"{path[:-1]}[{path[-1]}]"
     return (spark.readStream.schema(schemas.INPUT_TABLES[name])
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("basePath", base_dir)
-            .parquet(path + "*"))
+            .parquet(only))
 
 
 def status_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
