@@ -92,15 +92,24 @@ class LetterModel:
             out[missed] = np.where(context[at] == before, rest[at], 1.0) * self.probability(keys[missed] % SYMBOLS ** (order - 1), order - 1)
         return out
 
-    def perplexity(self, text: str) -> float | None:
-        """That of the plainer stretches of ``STRETCH`` characters (a quarter lies below), so quotes in another language do not decide."""
-        keys = grams(text)
-        if not len(keys):
-            return None
-        known, at = np.unique(keys, return_inverse=True)
-        starts = np.arange(0, max(1, len(keys) - STRETCH // 2), STRETCH)  # the last one takes a short rest
-        sums = np.add.reduceat(np.log(self.probability(known))[at], starts)
-        return float(np.exp(-np.quantile(sums / np.diff(np.append(starts, len(keys))), 0.75)))
+
+def perplexities(texts: list[str], models: dict[str, LetterModel]) -> list[float | None]:
+    """Of each text over all its characters; an empty one has none.
+
+    Each stretch of ``STRETCH`` characters is taken under the model that fits it
+    best, so quotes in another language count as prose and noise counts in full.
+    """
+    keys = [grams(t) for t in texts]
+    sizes = np.array([len(k) for k in keys])
+    if not sizes.sum():
+        return [None] * len(texts)
+    known, at = np.unique(np.concatenate(keys), return_inverse=True)
+    starts = np.concatenate([first + np.arange(0, n, STRETCH) for first, n in zip(np.cumsum(sizes) - sizes, sizes)])
+    best = np.full(len(starts), -np.inf)
+    for model in models.values():
+        np.maximum(best, np.add.reduceat(np.log(model.probability(known))[at], starts), out=best)
+    sums = np.bincount(np.repeat(np.arange(len(sizes)), -(-sizes // STRETCH)), best, len(sizes))
+    return [float(np.exp(-total / n)) if n else None for total, n in zip(sums, sizes)]
 
 
 def plain_counts(text: str) -> tuple[int, int, int, int, int]:
@@ -172,10 +181,10 @@ def judge_texts(docs: DataFrame, spread: float = 3.0, min_words: int = 50, max_r
     def run(batches):
         models = sent.value
         for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
-            texts, langs = batch.column(1).to_pylist(), batch.column(2).to_pylist()
+            texts = batch.column(1).to_pylist()
             counts = np.array([plain_counts(t) for t in texts]).reshape(-1, len(names))
             yield pa.record_batch([batch.column(0), batch.column(2), *(pa.array(c, pa.int64()) for c in counts.T),
-                                   pa.array([models[k].perplexity(t) for t, k in zip(texts, langs)], pa.float64())], schema.names)
+                                   pa.array(perplexities(texts, models), pa.float64())], schema.names)
 
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     rows = materialize(_named(docs, languages).mapInArrow(run, schema).withColumn("base_failed", failed).withColumn("level", F.log("perplexity")))

@@ -159,6 +159,18 @@ def test_noise_is_rejected_and_prose_kept(spark):
     assert perplexity.judge_texts(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_noise_in_most_of_a_text_is_rejected_and_a_foreign_quote_kept(spark):
+    rng = random.Random(5)  # languages, names and noise are made up for the test
+    names = lambda n: " ".join("".join(rng.choices("abdeiklmnoprstu", k=6)) for _ in range(n))
+    native = lambda seed: f"{prose(seed, 150)} {names(seed % 15)}"
+    foreign = lambda seed: native(seed).translate(str.maketrans("aeioubklmn", "uoyaecgwzh"))
+    noise = "".join(rng.choices("qxzjwkv  ", k=1200))
+    texts = [*map(native, range(100)), f"{native(307)} {noise}", f"{native(307)} {foreign(308)}"]
+    rows = [(i, t, "en") for i, t in enumerate(texts)] + [(1000 + i, foreign(i), "xx") for i in range(100)]
+    got = {r.doc_id: r.kept for r in perplexity.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not got[100] and got[101]
+
+
 def test_letter_model_is_a_distribution():
     keys, counts = np.unique(perplexity.grams(prose(1, 5000)), return_counts=True)
     model = perplexity.LetterModel(keys, counts)
