@@ -8,13 +8,17 @@ A verified place has at least ``CONTAINED`` of a template's shingles. For each
 template a few anchor words are chosen such that fewer shingles than that lack
 one, so every verified place has an anchor, and only windows with one are
 hashed. This loses nothing that verification would accept.
+
+Notices of at most five words are one shingle and are looked up as they are.
+Some licenses share most of their wording, so where several templates lie at one
+place, only those that fit it best count.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlens.llm.common import broadcast_within, materialize, read_table
@@ -25,7 +29,19 @@ SHINGLE, CONTAINED = 5, 0.8
 # probability of (1 - (4/7)**2)**20 = 0.0004.
 WINDOW, STEP, BANDS, ROWS = 8, 4, 20, 2
 
+_GNU_NOTICE = "This work is licensed under the GNU {} Public License, version {}."
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+    "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+    "version."
+)
+_GNU = {
+    "GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3"),
+}
+
 TEMPLATES = {
+    "All rights reserved": ("All rights reserved.",),
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -40,12 +56,7 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
         "the License. You may obtain a copy of the License at",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
-        "version.",
-    ),
+    **{name: (_GNU_NOTICE.format(*kind), _GNU_HEADER.format(*kind)) for name, kind in _GNU.items()},
     "CC-BY-NC-4.0": (
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
@@ -62,11 +73,15 @@ TEMPLATES = {
 }
 
 
+def _plain_words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
 def anchors(templates: dict[str, tuple[str, ...]]) -> list[str]:
     """For each template the longest words that more than a fifth of its shingles have between them."""
     chosen = set()
     for text in (t for texts in templates.values() for t in texts):
-        found = re.findall(r"[a-z0-9]+", text.lower())
+        found = _plain_words(text)
         left = [set(found[i:i + SHINGLE]) for i in range(max(1, len(found) - SHINGLE + 1))]
         most = CONTAINED * len(left)
         while len(left) >= most:
@@ -102,17 +117,42 @@ def _windows(rows: DataFrame, tokens: str, step: int, *keys: str) -> DataFrame:
     return rows.select(*keys, F.explode(runs).alias("run")).select(*keys, "run.*")
 
 
+def _short_notices(marked: DataFrame, templates: dict[str, tuple[str, ...]]) -> DataFrame:
+    """The first place of each template of at most ``SHINGLE`` words."""
+    runs = [(name, " ".join(found)) for name, texts in templates.items() for found in map(_plain_words, texts) if 0 < len(found) <= SHINGLE]
+    if not runs:
+        return marked.select("doc_id", F.lit("").alias("license"), F.lit(1.0).alias("containment"), F.lit(0).alias("first_word")).limit(0)
+    spaced = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
+    places = F.array(*[F.struct(F.lit(name).alias("license"), F.instr("spaced", f" {run} ").alias("at")) for name, run in runs])
+    before = F.substring("spaced", F.lit(1), F.col("at") - 1)
+    return (marked.select("doc_id", spaced.alias("spaced"))
+            .select("doc_id", "spaced", F.explode(F.filter(places, lambda p: p["at"] > 0)).alias("place")).select("doc_id", "spaced", "place.*")
+            .select("doc_id", "license", F.lit(1.0).alias("containment"),
+                    (F.char_length(before) - F.char_length(F.replace(before, F.lit(" "), F.lit("")))).alias("first_word")))
+
+
+def _best_at_each_place(places: DataFrame, longest: int) -> DataFrame:
+    """``places`` (row, at, length, containment) without those that a better one shares more than half of the longer with."""
+    middle = (2 * F.col("at") + F.col("length")).cast("long")  # doubled, to stay whole
+    near = Window.partitionBy("row").orderBy("middle").rangeBetween(-longest, longest)
+    shared = lambda o: F.least(F.col("at") + F.col("length"), o["at"] + o["length"]) - F.greatest(F.col("at"), o["at"])
+    better = F.exists("others", lambda o: (o["containment"] > F.col("containment")) & (2 * shared(o) > F.greatest("length", o["length"])))
+    return (places.withColumn("middle", middle).withColumn("others", F.collect_set(F.struct("at", "length", "containment")).over(near))
+            .where(~better))
+
+
 def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """Columns (doc_id, license, containment, first_word), a row for each document and license it names.
 
     ``containment`` is the largest share of a template's shingles at one place,
     and ``first_word`` the word at which the first such place starts, from 0.
+    Licenses that fit a place equally well are all named.
     NULL or empty texts have none. Repeated rows give one row; rows without an
     id give one with a NULL id. Other columns are not read.
     """
     spark, anchor = docs.sparkSession, anchors(templates)
-    texts = spark.createDataFrame([(n, name, t) for n, (name, t) in enumerate((k, t) for k, ts in templates.items() for t in ts)],
-                                  "template int, license string, text string")
+    long = [(n, name, t) for n, (name, t) in enumerate((k, t) for k, ts in templates.items() for t in ts) if len(_plain_words(t)) > SHINGLE]
+    texts = spark.createDataFrame(long, "template int, license string, text string")
     known = texts.select("template", "license", words(F.col("text")).alias("known"))
     marked = (docs.where(F.lower("text").rlike("|".join(anchor))).select(F.col("doc_id"), words(F.col("text")).alias("words")))
     marked = materialize(marked.withColumn("row", F.monotonically_increasing_id()))
@@ -124,13 +164,20 @@ def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPL
     slack = F.floor(F.size("known") / 4).cast("int") + WINDOW
     start = F.greatest(F.col("shift") - slack, F.lit(0))
     near = F.slice("words", start + 1, F.size("known") + 2 * slack)
-    return (likely.join(marked, "row").join(F.broadcast(known), "template")
-            .select("doc_id", "license", start.alias("start"), _shingles(near, SHINGLE).alias("there"),
-                    F.array_distinct(_shingles(F.col("known"), SHINGLE)).alias("wanted"))
-            .withColumn("both", F.array_intersect("there", "wanted"))
-            .where(F.size("both") >= CONTAINED * F.size("wanted"))
-            .select("doc_id", "license", (F.size("both") / F.size("wanted")).alias("containment"),
-                    (F.col("start") + F.array_position("there", F.get("both", F.lit(0))) - 1).alias("first_word"))
+    # Where the template starts, as most of its shingles there have it.
+    offsets = F.array_sort(F.transform("both", lambda s: F.array_position("there", s) - F.array_position("wanted", s)))
+    at = (F.col("start") + F.get(offsets, F.floor(F.size("both") / 2).cast("int"))).cast("int")
+    places = (likely.join(marked, "row").join(F.broadcast(known), "template")
+              .select("row", "doc_id", "license", F.size("known").alias("length"), start.alias("start"), _shingles(near, SHINGLE).alias("there"),
+                      F.array_distinct(_shingles(F.col("known"), SHINGLE)).alias("wanted"))
+              .withColumn("both", F.array_intersect("there", "wanted"))
+              .where(F.size("both") >= CONTAINED * F.size("wanted"))
+              .select("row", "doc_id", "license", "length", at.alias("at"), (F.size("both") / F.size("wanted")).alias("containment"),
+                      (F.col("start") + F.array_position("there", F.get("both", F.lit(0))) - 1).alias("first_word"))
+              .groupBy("row", "doc_id", "license", "length", "at").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word")))
+    best = _best_at_each_place(places, max((len(_plain_words(t)) for _, _, t in long), default=0))
+    return (best.select("doc_id", "license", "containment", F.greatest("first_word", "at").alias("first_word"))
+            .union(_short_notices(marked, templates))
             .groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word")))
 
 

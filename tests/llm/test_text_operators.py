@@ -141,6 +141,16 @@ def test_licenses_in_text(spark):
     assert license_scan.find_licenses(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_short_notices_and_licenses_of_like_wording(spark):
+    headers = {name: texts[1] for name, texts in license_scan.TEMPLATES.items() if "GPL" in name}
+    texts = [f"{prose(1)}\nAll rights reserved.", *(f"{prose(2)} {t} {prose(3)}" for t in headers.values()), " ".join(headers.values()),
+             "all rights are reserved", f"{prose(4)} {license_scan.TEMPLATES['GPL-2.0'][0]}"]
+    got = {(r.doc_id, r.license): r.first_word for r in license_scan.find_licenses(documents(spark, texts)).collect()}
+    want = {(0, "All rights reserved"): 80, **{(i, name): 80 for i, name in enumerate(headers, 1)}, (8, "GPL-2.0"): 80}
+    assert {k: v for k, v in got.items() if k[0] != 6} == want
+    assert {name for i, name in got if i == 6} == set(headers)
+
+
 # --- quality rules
 
 def test_plain_counts():
