@@ -2,7 +2,9 @@
 
 A text becomes a template: numbers, names and units are replaced by typed
 placeholders. Windows of template words from the benchmark are looked up in the
-documents with a hash join. A hit fixes how a document and an item line up; the
+documents with a hash join, and beside them windows that keep the names, for copies
+in other letter case, and windows that take every capitalised word for a name, as
+sentences may start with one. A hit fixes how a document and an item line up; the
 pair counts only if a long enough run of the item's template is there, and if
 each value of the item is replaced by one and the same value throughout.
 """
@@ -22,7 +24,8 @@ NUMBER, UNIT, NAME = "0", "0u", "ꞏ"  # placeholders; the last is a letter that
 UNITS = ("km", "m", "cm", "mm", "mi", "miles", "kg", "g", "mg", "lb", "lbs", "oz", "l", "ml", "h", "hours", "hour",
          "min", "minutes", "minute", "s", "seconds", "days", "day", "weeks", "years", "dollars", "euros", "cents", "percent")
 # A capitalised word, not in capitals, that follows a word and not the start of a sentence.
-_NAMES = r"\p{Lu}(?<=[\p{L}\p{N},;:]\x20\p{Lu})\p{Ll}\p{L}*"
+_NAMES = r"\p{Lu}(?<=[\p{L}\p{N},;:]\s{1,4}\p{Lu})\p{Ll}\p{L}*"
+_CAPITALISED = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}\p{L}*"
 _GAPS = r"[^\p{L}\p{N}]+"
 
 
@@ -31,19 +34,32 @@ def words(text: Column) -> Column:
     return F.split(F.concat(F.lit(" "), F.lower(F.regexp_replace(text, "(?<=[0-9])[.,](?=[0-9])", ""))), _GAPS)
 
 
-def template(text: Column) -> Column:
+def template(text: Column, names: str = _NAMES) -> Column:
     """The same words with placeholders, position by position."""
-    named = F.regexp_replace(text, _NAMES, NAME)
+    named = F.regexp_replace(text, names, NAME)
     plain = F.lower(F.regexp_replace(named, "[0-9]+(?:[.,][0-9]+)*", NUMBER))
     return F.split(F.concat(F.lit(" "), F.regexp_replace(plain, rf"(?<=\b0 )(?:{'|'.join(UNITS)})\b", UNIT)), _GAPS)
 
 
+def _forms(text: Column) -> list[Column]:
+    """The words of a text, its template, and the template if every capitalised word is a name."""
+    return [words(text).alias("words"), template(text).alias("template"), template(text, _CAPITALISED).alias("capitals")]
+
+
+def _once(*columns: Column | str) -> Column:
+    """The columns of a select, computed once a row; else Spark may compute them anew at each word that a later lambda looks at."""
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def _windows(rows: DataFrame, key: str, step: int) -> DataFrame:
-    """Columns (key, at, hash) of every ``step``-th window of the ``template`` column."""
+    """Columns (key, at, hash) of every ``step``-th window, a row for each different form of it."""
+    named = F.zip_with("template", "words", lambda t, w: F.when(t == NAME, w).otherwise(t))
     starts = F.sequence(F.lit(1), F.size("template") - WINDOW, F.lit(step))
-    hashed = F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("template", i + 1, WINDOW)).alias("hash")))
-    return (rows.select(key, F.explode(F.when(F.size("template") > WINDOW, hashed)).alias("window"))
-            .select(key, "window.*"))
+    forms = lambda i: F.array_distinct(F.array(*[F.xxhash64(F.slice(f, i + 1, WINDOW)) for f in ("template", "capitals", "named")]))
+    hashed = F.transform(starts, lambda i: F.struct(i.alias("at"), forms(i).alias("hashes")))
+    return (rows.select(key, _once("template", "words", "capitals")).select(key, _once("template", "capitals", named.alias("named")))
+            .select(key, F.explode(F.when(F.size("template") > WINDOW, hashed)).alias("window"))
+            .select(key, "window.at", F.explode("window.hashes").alias("hash")))
 
 
 def _is_slot(word: Column) -> Column:
@@ -61,38 +77,44 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, run_words: int = 13) -> Da
     NULL id. Other columns are not read.
     """
     items = materialize(benchmark.where("text IS NOT NULL").select(
-        "item_id", words(F.col("text")).alias("item_words"), template(F.col("text")).alias("template"))
+        "item_id", *_forms(F.col("text")))
         .where(F.size("template") > SHORTEST).distinct())
     literal = F.size(F.filter("template", lambda w: ~_is_slot(w)))
     known = _windows(items.where(literal > WINDOW), "item_id", 1)
     known = broadcast_within(materialize(known.select("item_id", F.col("at").alias("item_at"), "hash")))
-    texts = docs.select("doc_id", template(F.col("text")).alias("template"))
+    texts = docs.select("doc_id", *_forms(F.col("text")))
     hits = materialize(_windows(texts, "doc_id", WINDOW).join(known, "hash")
                        .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
 
     ids = broadcast_within(materialize(hits.select(F.col("doc_id").alias("hit_id")).distinct()))
     held = materialize(docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_semi")
-                       .select(F.col("doc_id").alias("held_id"), words(F.col("text")).alias("words"), template(F.col("text")).alias("held")))
+                       .select(F.col("doc_id").alias("held_id"), F.struct(*_forms(F.col("text"))).alias("held")))
     pairs = (hits.join(held, F.col("doc_id").eqNullSafe(F.col("held_id")))
              .join(broadcast_within(items.withColumnRenamed("item_id", "known_id"), 100_000), F.col("item_id").eqNullSafe(F.col("known_id"))))
 
     place = F.sequence(F.lit(1), F.size("template") - 1)
+    there = lambda form, i: F.when(i + F.col("shift") >= 1, F.get(F.col("held")[form], i + F.col("shift")))
+    agrees = lambda form, i: F.coalesce(there(form, i) == F.get(form, i), F.lit(False))
     lined = F.transform(place, lambda i: F.struct(
-        F.get("template", i).alias("slot"), F.get("item_words", i).alias("value"),
-        F.when(i + F.col("shift") >= 1, F.get("words", i + F.col("shift"))).alias("other"),
-        F.coalesce(F.when(i + F.col("shift") >= 1, F.get("held", i + F.col("shift"))) == F.get("template", i), F.lit(False)).alias("same")))
-    marks = F.array_join(F.transform("lined", lambda w: F.when(w["same"], "x").otherwise(" ")), "")
-    values = F.filter("lined", lambda w: w["same"] & _is_slot(w["slot"]))
+        F.get("template", i).alias("slot"), F.get("words", i).alias("value"), there("words", i).alias("other"),
+        (agrees("template", i) | agrees("words", i)).alias("same"),
+        (agrees("capitals", i) & (F.get("capitals", i) == NAME)).alias("names")))
+    changes = lambda which: F.array_distinct(F.transform(F.filter("lined", which), lambda w: F.struct(w["value"].alias("a"), w["other"].alias("b"))))
+    # Two capitalised words are names if the one stands for the other throughout.
+    steady = lambda w: w["names"] & ~F.exists("renamed", lambda v: (v["a"] == w["value"]) & (v["b"] != w["other"]))
+    marks = F.array_join(F.transform("lined", lambda w: F.when(w["same"] | steady(w), "x").otherwise(" ")), "")
     run = F.array_max(F.transform(F.split("marks", " "), F.char_length))
+    held_run = F.slice("lined", F.instr(F.col("marks"), F.repeat(F.lit("x"), F.col("run"))), F.col("run"))
     return (pairs.select("doc_id", "item_id", (F.size("template") - 1).alias("length"), lined.alias("lined"))
-            .select("doc_id", "item_id", "length", marks.alias("marks"),
-                    F.array_distinct(F.transform(values, lambda w: F.struct(w["value"].alias("a"), w["other"].alias("b")))).alias("values"))
-            .withColumn("run", run)
+            .select("doc_id", "item_id", "length", _once("lined"))
+            .select("doc_id", "item_id", "length", _once("lined", changes(lambda w: w["same"] & _is_slot(w["slot"])).alias("values"),
+                                                         changes(lambda w: w["names"]).alias("renamed")))
+            .withColumn("marks", marks).withColumn("run", run)
             .where(F.col("run") >= F.least(F.lit(run_words), F.greatest(F.ceil(F.col("length") * 0.8), F.lit(SHORTEST))))
             .where(F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["a"]))))
             .groupBy("doc_id", "item_id").agg(
                 F.max("run").cast("long").alias("run_words"),
-                F.bool_or(F.forall("values", lambda v: v["a"] == v["b"])).alias("same_values")))
+                F.bool_or(F.forall("values", lambda v: v["a"] == v["b"]) & F.forall(held_run, lambda w: w["value"] == w["other"])).alias("same_values")))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -37,13 +37,24 @@ def test_leaks_plain_and_with_new_values(spark):
     benchmark = spark.createDataFrame([(7, ITEM), (8, None), (9, "too short"), (None, "")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.same_values for r in decontamination.find_leaks(documents(spark, texts), benchmark).collect()}
     assert (0, 7) in got and got[0, 7] and got[1, 7] is False
-    assert {d for d, _ in got} <= {0, 1, 3} and not {2, 4, 5, 6, 7} & {d for d, _ in got}
+    assert {d for d, _ in got} == {0, 1, 3} and not {2, 4, 5, 6, 7} & {d for d, _ in got}
     docs = documents(spark, texts)
     assert decontamination.drop_leaks(docs, benchmark).columns == docs.columns
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_names_at_sentence_starts_and_in_other_letter_case(spark):
+    tom = "Tom has 5 apples. Tom buys 7 more. Tom eats 3. How many apples does Tom have now?"
+    train = "The train that Maria takes to Paris leaves at 9 and the one that Petra takes to Rome leaves at 11 today"
+    texts = [f"{prose(i)} {t} {prose(i + 9)}" for i, t in enumerate((
+        tom.replace("Tom", "Anna"), tom.lower(), tom.upper(), train.lower(), train.upper(), train.replace(" Maria", "\nMaria").replace(" Rome", "\n  Rome"),
+        train.lower().replace("9", "8")))]
+    benchmark = spark.createDataFrame([(1, tom), (2, train)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.same_values for r in decontamination.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert got == {(0, 1): False, (1, 1): True, (2, 1): True, (3, 2): True, (4, 2): True, (5, 2): True, (6, 2): False}
+
+
 # --- chat formatting
 
 def test_windows_read_back_whole_within_the_budget(spark):
