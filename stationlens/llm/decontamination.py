@@ -66,21 +66,45 @@ def _is_slot(word: Column) -> Column:
     return word.isin(NUMBER, UNIT, NAME)
 
 
+def _whole_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Columns (doc_id, item_id, run_words, same_values) of the ``items`` (item_id, item) whose words all follow each other in a document."""
+    first = F.least(F.size("item"), F.lit(SHORTEST - 1))  # so many lengths of window at most
+    lengths = [row[0] for row in items.select(first).distinct().collect()]
+    known = broadcast_within(materialize(items.select("item_id", F.xxhash64(F.slice("item", F.lit(1), first)).alias("hash"))))
+    plain = F.array_remove(words(F.col("text")), "")
+    hashes = F.transform(F.sequence(F.lit(1), F.size("plain")), lambda i: F.struct(
+        i.alias("at"), F.array(*[F.xxhash64(F.slice("plain", i, n)) for n in lengths]).alias("hashes")))
+    hits = materialize(docs.select("doc_id", _once(plain.alias("plain"))).where(F.size("plain") > 0)
+                       .select("doc_id", F.explode(hashes).alias("window")).select("doc_id", "window.at", F.explode("window.hashes").alias("hash"))
+                       .join(known, "hash").groupBy("doc_id", "item_id").agg(F.collect_set("at").alias("places")))
+    held = docs.select(F.col("doc_id").alias("held_id"), plain.alias("plain"))
+    same = F.exists("places", lambda at: F.slice("plain", at, F.size("item")) == F.col("item"))
+    return (hits.join(held, F.col("doc_id").eqNullSafe(F.col("held_id")))
+            .join(broadcast_within(items.withColumnRenamed("item_id", "known_id"), 100_000), F.col("item_id").eqNullSafe(F.col("known_id")))
+            .select("doc_id", "item_id", F.size("item").cast("long").alias("run_words"), F.lit(True).alias("same_values"), _once("plain", "item", "places"))
+            .where(same).select("doc_id", "item_id", "run_words", "same_values").distinct())
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, run_words: int = 13) -> DataFrame:
     """Columns (doc_id, item_id, run_words, same_values), a row for each document and item it holds.
 
     A document holds an item if ``run_words`` words of the item's template, or
     four fifths of a shorter item but 9 at least, follow each other there. ``same_values``
-    tells a plain copy from a re-parameterised one. Items of fewer than 9 words
-    are too common to tell and are not searched. NULL or empty texts hold
+    tells a plain copy from a re-parameterised one. Items of fewer than 9 words,
+    or with few besides numbers and names, have templates too common to tell;
+    a document holds them if all their words follow each other there, numbers
+    included. NULL or empty texts hold
     nothing. Repeated rows give one row; rows without an id give one with a
     NULL id. Other columns are not read.
     """
     items = materialize(benchmark.where("text IS NOT NULL").select(
-        "item_id", *_forms(F.col("text")))
-        .where(F.size("template") > SHORTEST).distinct())
+        "item_id", *_forms(F.col("text"))).distinct())
+    item = F.array_remove("words", "")
     literal = F.size(F.filter("template", lambda w: ~_is_slot(w)))
-    known = _windows(items.where(literal > WINDOW), "item_id", 1)
+    common = (F.size(item) < SHORTEST) | (literal <= WINDOW)
+    whole = materialize(items.where(common).select("item_id", item.alias("item")).where(F.size("item") > 0).distinct())
+    items = items.where(~common)
+    known = _windows(items, "item_id", 1)
     known = broadcast_within(materialize(known.select("item_id", F.col("at").alias("item_at"), "hash")))
     texts = docs.select("doc_id", *_forms(F.col("text")))
     hits = materialize(_windows(texts, "doc_id", WINDOW).join(known, "hash")
@@ -105,7 +129,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, run_words: int = 13) -> Da
     marks = F.array_join(F.transform("lined", lambda w: F.when(w["same"] | steady(w), "x").otherwise(" ")), "")
     run = F.array_max(F.transform(F.split("marks", " "), F.char_length))
     held_run = F.slice("lined", F.instr(F.col("marks"), F.repeat(F.lit("x"), F.col("run"))), F.col("run"))
-    return (pairs.select("doc_id", "item_id", (F.size("template") - 1).alias("length"), lined.alias("lined"))
+    found = (pairs.select("doc_id", "item_id", (F.size("template") - 1).alias("length"), lined.alias("lined"))
             .select("doc_id", "item_id", "length", _once("lined"))
             .select("doc_id", "item_id", "length", _once("lined", changes(lambda w: w["same"] & _is_slot(w["slot"])).alias("values"),
                                                          changes(lambda w: w["names"]).alias("renamed")))
@@ -115,6 +139,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, run_words: int = 13) -> Da
             .groupBy("doc_id", "item_id").agg(
                 F.max("run").cast("long").alias("run_words"),
                 F.bool_or(F.forall("values", lambda v: v["a"] == v["b"]) & F.forall(held_run, lambda w: w["value"] == w["other"])).alias("same_values")))
+    return found if whole.isEmpty() else found.union(_whole_copies(docs, whole))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

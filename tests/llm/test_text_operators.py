@@ -55,6 +55,14 @@ def test_leaks_with_names_at_sentence_starts_and_in_other_letter_case(spark):
     assert got == {(0, 1): False, (1, 1): True, (2, 1): True, (3, 2): True, (4, 2): True, (5, 2): True, (6, 2): False}
 
 
+def test_leaks_of_short_items_and_of_mere_numbers(spark):
+    sums, short = "What is 17 + 25 - 8 + 31 - 4 + 12 - 9?", "Who wrote the Iliad?"
+    texts = [f"{prose(1)} {sums} {prose(2)}", f"{prose(3)} {short.upper()}", sums.replace("9", "7"), "who wrote the Odyssey", f"{short} " * 3000, None, ""]
+    benchmark = spark.createDataFrame([(1, sums), (2, short), (3, "?"), (4, None)], "item_id long, text string")
+    got = sorted(tuple(r) for r in decontamination.find_leaks(documents(spark, texts), benchmark).collect())
+    assert got == [(0, 1, 9, True), (1, 2, 4, True), (4, 2, 4, True)]
+
+
 # --- chat formatting
 
 def test_windows_read_back_whole_within_the_budget(spark):
