@@ -1,7 +1,7 @@
 """Spelling variants: words of a corpus that are one letter apart, and the common form of each.
 
-The vocabulary is a trie held as a table of edges. Search states (word, rest,
-node, edited) start at every node of their own word, make one edit there, and are
+The vocabulary is a trie held as a table of edges. Search states (word, rest, node)
+start at every node of their own word, make their one edit there, and are then
 joined with the edges level by level; a state that reaches the end of another word
 has found a neighbour.
 
@@ -15,6 +15,7 @@ and replacements are followed.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,11 +58,12 @@ def _half() -> Column:
 
 
 def trie_edges(spelled: DataFrame) -> DataFrame:
-    """Columns (parent, letter, child, words, only, tail): the lower half of the trie of ``spelled``.
+    """Columns (parent, letter, child, words, only, tail): the lower half of the trie of ``spelled``, where words share nodes.
 
     ``words`` counts the words below an edge. For a single one, ``only`` is its id
     and ``tail`` the hash of what follows the letter. The end of a word is an edge
-    with an empty letter.
+    with an empty letter. Nodes of a single word lead to no other and are left out;
+    a node has at most one edge for each letter of the alphabet.
     """
     at = spelled.select("id", "back", "letters", F.explode(F.sequence(_half(), F.length("letters"))).alias("i"))
     steps = at.select(
@@ -69,46 +71,47 @@ def trie_edges(spelled: DataFrame) -> DataFrame:
         F.substring("letters", F.col("i") + 1, F.lit(1)).alias("letter"),
         _node(F.col("back"), F.substring("letters", F.lit(1), F.col("i") + 1)).alias("child"),
         F.xxhash64(F.substring("letters", F.col("i") + 2, F.length("letters"))).alias("tail"))
-    return steps.groupBy("parent", "letter", "child").agg(F.count("*").alias("words"), F.min("id").alias("only"), F.min("tail").alias("tail"))
+    edges = (steps.repartition("parent").groupBy("parent", "letter", "child")
+             .agg(F.count("*").alias("words"), F.min("id").alias("only"), F.min("tail").alias("tail")))
+    nodes = edges.groupBy("parent").agg(F.sum("words").alias("total"), F.collect_list(F.struct("letter", "child", "words", "only", "tail")).alias("edges"))
+    return nodes.where("total > 1").select("parent", F.inline("edges"))
 
 
-def _advance(states: DataFrame, edges: DataFrame) -> DataFrame:
-    """The states one level further down, and the neighbours found there (column ``near``)."""
-    letter, rest = F.substring("rest", 1, 1), F.substring("rest", F.lit(2), F.length("rest"))
-    same = F.col("edited") & (F.col("letter") == letter)
-    # Of two words that differ in one letter, the one with the smaller letter finds the other.
-    replaced = ~F.col("edited") & (F.col("letter") > letter) & (letter != "")
+def _follow(met: DataFrame, rest: Column) -> DataFrame:
+    """States behind the edges that they ``met``; where one word is left there, it is a neighbour (``near``) or none."""
     alone = F.col("words") == 1
-    met = states.join(edges, (states["node"] == edges["parent"]) & (same | replaced))
     return met.where(~alone | (F.col("tail") == F.xxhash64(rest))).select(
-        "id", rest.alias("rest"), F.col("child").alias("node"), F.lit(True).alias("edited"), F.when(alone, F.col("only")).alias("near"))
+        "id", rest.alias("rest"), F.col("child").alias("node"), F.when(alone, F.col("only")).alias("near"))
 
 
-def _deletions(states: DataFrame) -> DataFrame:
-    """The states without their next letter; of equal letters in a row only the last is deleted."""
-    return states.where(F.substring("rest", 1, 1) != F.substring("rest", 2, 1)).select(
-        "id", F.substring("rest", F.lit(2), F.length("rest")).alias("rest"), "node", F.lit(True).alias("edited"))
+def _rest(skipped: int) -> Column:
+    return F.substring("rest", F.lit(skipped + 1), F.length("rest"))
 
 
 def neighbours(words: DataFrame) -> DataFrame:
     """Columns (id, near), both ways: ids of ``words`` (id, word) that differ by one inserted, deleted or replaced letter.
 
-    ``words`` holds each word once, under its own id.
+    ``words`` holds each word once, under its own id. A few of the pairs may differ
+    by more, where hashes agree by chance.
     """
     spelled = words.select("id", F.explode(F.array(F.struct(F.lit(False).alias("back"), F.col("word").alias("letters")),
                                                    F.struct(F.lit(True).alias("back"), F.reverse("word").alias("letters")))).alias("s")).select("id", "s.*")
     edges = materialize(trie_edges(spelled))
     starts = spelled.select("id", "back", "letters", F.explode(F.sequence(_half(), F.length("letters") - 1)).alias("i")).select(
         "id", F.substring("letters", F.col("i") + 1, F.length("letters")).alias("rest"),
-        _node(F.col("back"), F.substring("letters", F.lit(1), F.col("i"))).alias("node"), F.lit(False).alias("edited"))
-    states, found = starts.unionByName(_deletions(starts)), []
-    while not found or not states.isEmpty():
-        level = materialize(_advance(states, edges))
-        found.append(level.where("near IS NOT NULL").select("id", "near"))
-        states = level.where("near IS NULL").drop("near")
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
+        _node(F.col("back"), F.substring("letters", F.lit(1), F.col("i"))).alias("node"))
+    letter, following = F.substring("rest", 1, 1), F.substring("rest", 2, 1)
+    # Of two words that differ in one letter, the one with the smaller letter finds the other.
+    replaced = F.col("letter") > letter
+    # Of equal letters in a row, only the last is deleted.
+    deleted = (F.col("letter") == following) & (letter != following)
+    first = materialize(starts.join(edges, (starts["node"] == edges["parent"]) & (replaced | deleted)))
+    level = materialize(_follow(first.where(replaced), _rest(1)).union(_follow(first.where(deleted), _rest(2))))
+    found = [level]
+    while not (states := level.where("near IS NULL").drop("near")).isEmpty():
+        level = materialize(_follow(states.join(edges, (states["node"] == edges["parent"]) & (F.col("letter") == letter)), _rest(1)))
+        found.append(level)
+    pairs = reduce(DataFrame.union, [f.where("near IS NOT NULL").select("id", "near") for f in found])
     return pairs.union(pairs.select("near", "id")).distinct()
 
 
