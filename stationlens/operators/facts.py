@@ -45,6 +45,12 @@ def latest_capture(capture_runs: DataFrame) -> DataFrame:
     )
 
 
+def capture_times(capture_runs: DataFrame, station_listings: DataFrame) -> DataFrame:
+    """Per run, its latest capture time in the run list or its own listings."""
+    both = capture_runs.select("run_id", "captured_at").union(station_listings.select("run_id", "captured_at"))
+    return both.groupBy("run_id").agg(F.max("captured_at").alias("captured_at"))
+
+
 def run_audit(capture_runs: DataFrame, station_listings: DataFrame, status_listings: DataFrame,
               weather_readings: DataFrame, violations: DataFrame,
               loaded_at: F.Column | None = None) -> DataFrame:

@@ -42,6 +42,23 @@ def _rule(table: str, rule: str, violations: F.Column) -> F.Column:
                     violations.cast("long").alias("violations"))
 
 
+def _status_faults() -> list[F.Column]:
+    """Rows of a group of status listings that break each row rule."""
+    unreadable = F.lit(False)
+    for c in FLAG_COLUMNS:
+        unreadable = unreadable | flag_unreadable(c)
+    return [F.count_if(_any_null(STATUS_REQUIRED)).alias("su_nulls"), F.count_if(unreadable).alias("su_uncastable"),
+            (F.count("station_id") - F.count_distinct("station_id")).alias("su_duplicates")]
+
+
+def status_violations(status_listings: DataFrame, *keys: str) -> DataFrame:
+    """One row per ``keys`` and status rule that the rows of a key break, such as one load of a run."""
+    rules = F.array(_rule("status_listings", "null_required", F.col("su_nulls")),
+                    _rule("status_listings", "uncastable", F.col("su_uncastable")),
+                    _rule("status_listings", "duplicate_key", F.col("su_duplicates")))
+    return status_listings.groupBy(*keys).agg(*_status_faults()).select(*keys, F.inline(rules)).where("violations > 0")
+
+
 def load_violations(capture_runs: DataFrame, station_listings: DataFrame,
                     status_listings: DataFrame, weather_readings: DataFrame) -> DataFrame:
     """One row per (run_id, table_name, rule) that a run breaks.
@@ -57,15 +74,7 @@ def load_violations(capture_runs: DataFrame, station_listings: DataFrame,
         F.count(F.lit(1)).alias("st_rows"),
         F.count_if(_any_null(STATION_REQUIRED)).alias("st_nulls"),
     )
-    unreadable = F.lit(False)
-    for c in FLAG_COLUMNS:
-        unreadable = unreadable | flag_unreadable(c)
-    status_stats = status_listings.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("su_rows"),
-        F.count_if(_any_null(STATUS_REQUIRED)).alias("su_nulls"),
-        F.count_if(unreadable).alias("su_uncastable"),
-        (F.count("station_id") - F.count_distinct("station_id")).alias("su_duplicates"),
-    )
+    status_stats = status_listings.groupBy("run_id").agg(F.count(F.lit(1)).alias("su_rows"), *_status_faults())
     weather_stats = weather_readings.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("we_rows"),
         F.count_if(_any_null(WEATHER_REQUIRED)).alias("we_nulls"),

@@ -125,7 +125,7 @@ def _write_staging(staged: StagedHistory, staging_dir: str) -> StagedHistory:
     return staged.replace(**frames)
 
 
-def run_snapshot_job(spark: SparkSession, base_dir: str, job_dir: str, raise_on_failure: bool = False,
+def run_snapshot_job(spark: SparkSession, base_dir: str, job_dir: str, raise_on_failure: bool = True,
                      warehouse_dir: str | None = None) -> DataFrame:
     """Land a delivery batch and load it onto the warehouse.
 
@@ -133,7 +133,9 @@ def run_snapshot_job(spark: SparkSession, base_dir: str, job_dir: str, raise_on_
     used as it stands; only when it holds no committed load yet is the staged
     history loaded first.  Returns one row per delivered run with its outcome
     ('refused', 'rejected', 'failed_checks' or 'published') and whether its
-    outputs were exported (only the latest published run).
+    outputs were exported (only the latest published run).  At the end, one
+    error names every run that failed its checks, unless ``raise_on_failure``
+    is off.
     """
     wh_dir = warehouse_dir or f"{job_dir}/warehouse"
     history = StagedHistory.read(spark, base_dir)
@@ -184,8 +186,8 @@ def run_snapshot_job(spark: SparkSession, base_dir: str, job_dir: str, raise_on_
     final = final.checkpoint(eager=True)
 
     published = final.where("exported").select("run_id")
-    if not published.isEmpty():
-        health = wh.health().join(published, "run_id", "left_semi")
+    if row := published.first():
+        health = wh.health([row.run_id])
         summary = reports.run_summary(health, published)
         summary.coalesce(1).write.mode("overwrite").json(f"{job_dir}/exports/pipeline_summary")
         top = health_ops.attention_top(health, 25)
@@ -198,5 +200,5 @@ def run_snapshot_job(spark: SparkSession, base_dir: str, job_dir: str, raise_on_
 
 
 def snapshot_run_job(spark: SparkSession, base_dir: str, job_dir: str | None = None) -> DataFrame:
-    """The scheduled entry point over a folder of input tables."""
-    return run_snapshot_job(spark, base_dir, job_dir or scratch_dir(spark, "job"))
+    """The outcome of every delivered run of a folder of input tables; failed checks are reported as outcomes."""
+    return run_snapshot_job(spark, base_dir, job_dir or scratch_dir(spark, "job"), raise_on_failure=False)

@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 
 from ..operators import health as health_ops
 from ..operators import reports
+from ..operators.facts import capture_times
 from ..sources.tables import read_table
 from .history import History
 from .warehouse import Warehouse
 
 
-def loaded_mart(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Station health and the loaded runs of a warehouse or of staged tables."""
+def loaded_mart(spark: SparkSession, folder: str, run_ids: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Station health and the loaded runs of a warehouse or of staged tables.
+
+    With ``run_ids``, only the stored days of those runs are read from a warehouse.
+    """
     warehouse = Warehouse(spark, folder)
     if warehouse.versions:
-        return warehouse.health(), warehouse.audit().select("run_id")
+        return warehouse.health(run_ids), warehouse.audit().select("run_id")
     history = History.read(spark, folder)
     return history.health, history.accepted_runs
 
@@ -51,9 +55,7 @@ def attention_since(queue: DataFrame, captures: DataFrame, instant: dt.datetime
 def attention_polls(spark: SparkSession, base_dir: str) -> DataFrame:
     """What a consumer gets who polls the attention queues at every UTC midnight."""
     h = History.read(spark, base_dir)
-    captures = (h.staged.capture_runs.select("run_id", "captured_at")
-                .union(h.staged.station_listings.select("run_id", "captured_at"))
-                .groupBy("run_id").agg(F.max("captured_at").alias("captured_at")))
+    captures = capture_times(h.staged.capture_runs, h.staged.station_listings)
     at, day = F.unix_micros("captured_at"), F.lit(86_400_000_000)
     midnight = F.timestamp_micros(at + F.pmod(-at, day))
     queue = attention_since(health_ops.attention_queue(h.health), captures)
@@ -67,12 +69,12 @@ def attention_top25(spark: SparkSession, base_dir: str, limit: int = 25) -> Data
 
 def health_breakdown(spark: SparkSession, base_dir: str, run_ids: list[str] | None = None) -> DataFrame:
     """Stations per health status and run."""
-    return reports.health_breakdown(loaded_mart(spark, base_dir)[0], run_ids)
+    return reports.health_breakdown(loaded_mart(spark, base_dir, run_ids)[0], run_ids)
 
 
 def network_health(spark: SparkSession, base_dir: str, run_ids: list[str] | None = None) -> DataFrame:
     """Health breakdown with percentages and rank per run."""
-    return reports.network_health(loaded_mart(spark, base_dir)[0], run_ids)
+    return reports.network_health(loaded_mart(spark, base_dir, run_ids)[0], run_ids)
 
 
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:

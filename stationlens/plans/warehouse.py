@@ -2,22 +2,25 @@
 
 Layout under ``warehouse_dir``:
 
-* ``registry``, ``thresholds``, ``dim_station``, ``dim_station_history``,
-  ``run_audit``: written whole, each load to a new version folder
+* ``registry``, ``thresholds``, ``dim_station``, ``dim_station_history``: written
+  whole, each load to a new version folder; their size is that of the network
 * ``fact_station_status``, ``fact_weather``, ``station_listings``: added to by
   each load, partitioned by the day of the run's capture, with a load id
+* ``run_audit``: added to by each load, one row for each run that it accepted
 * ``commits``: one row for each finished load, with the versions that belong
-  together
+  together and the ids of all finished loads in their order
 
-The commit row is written last. Readers take the newest one, read the versions
-it names, and join facts to the audit on run and load id. So a load that stops
-anywhere changes nothing for them, and rows of replaced or unfinished loads stay
-hidden. Rejected runs lose their audit row, which hides their earlier facts.
+The commit row is written last. Readers take the newest one, read the versions it
+names, take each run's audit row of its last finished load, and join facts to it
+on run and load id. So a load that stops anywhere changes nothing for them, rows
+of replaced or unfinished loads stay hidden, and a rejected run, which gets no
+audit row, keeps its last valid load.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -26,18 +29,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..functions.expressions import utc_date
 from ..operators import dimension, health
+from ..operators.facts import capture_times
 from ..session import scratch_dir
 from ..sources import storage
 from ..sources.tables import StagedHistory
 from .history import History
 
 LOAD_STEPS = ("thresholds", "dimension", "status", "weather", "audit", "commit")
-VERSIONED = ("registry", "thresholds", "dim_station", "dim_station_history", "run_audit")
-COMMITS = ", ".join(f"{name} string" for name in VERSIONED)
+VERSIONED = ("registry", "thresholds", "dim_station", "dim_station_history")
+COMMITS = ", ".join(f"{name} string" for name in VERSIONED) + ", load_ids array<string>"
 _LOAD = [T.StructField("load_id", T.StringType())]
-AUDIT = T.StructType([*schemas.RUN_AUDIT.fields, *_LOAD])
 _DAY = [T.StructField("capture_day", T.DateType())]
+AUDIT = T.StructType([*schemas.RUN_AUDIT.fields, *_LOAD, *_DAY])
 
 
 class LoadStopped(RuntimeError):
@@ -46,15 +51,20 @@ class LoadStopped(RuntimeError):
 
 @dataclass(frozen=True)
 class Warehouse:
+    """What readers see; with ``pending``, what they will see once that commit row is written."""
+
     spark: SparkSession
     root: str
+    pending: dict | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
     @cached_property
-    def versions(self) -> dict[str, str]:
-        """Folders of the newest finished load by table; empty before the first."""
+    def versions(self) -> dict:
+        """The newest commit row; empty before the first finished load."""
+        if self.pending:
+            return self.pending
         row = storage.read_latest(self.spark, self.path("commits"), COMMITS)
         return {} if row is None else row.first().asDict()
 
@@ -64,9 +74,13 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self.path(f"{table}/{self.versions[table]}"))
 
     def loads(self) -> DataFrame:
-        """The audit with the load id that each run's facts carry."""
-        df = self.latest("run_audit", AUDIT)
-        return df if df is not None else self.spark.createDataFrame([], AUDIT)
+        """The audit row of each run's last finished load, with its load id and capture day."""
+        if not self.versions:
+            return self.spark.createDataFrame([], AUDIT)
+        order = self.spark.createDataFrame(list(enumerate(self.versions["load_ids"])), "load_no int, load_id string")
+        rows = self.spark.read.schema(AUDIT).parquet(self.path("run_audit")).join(order, "load_id")
+        newest = F.max_by(F.struct(*AUDIT.fieldNames()), "load_no").alias("row")
+        return rows.groupBy(F.col("run_id").alias("run")).agg(newest).select("row.*")
 
     def audit(self) -> DataFrame:
         return self.loads().select(*schemas.RUN_AUDIT.fieldNames())
@@ -77,57 +91,96 @@ class Warehouse:
     def station_history(self) -> DataFrame | None:
         return self.latest("dim_station_history", schemas.STATION_DIM_HISTORY)
 
-    def _facts(self, table: str, schema: T.StructType) -> DataFrame:
-        """Rows of the load that the audit names for each run."""
+    def _facts(self, table: str, schema: T.StructType, run_ids: list[str] | None = None) -> DataFrame:
+        """Rows of each run's last finished load; for ``run_ids``, only the days of those runs are read."""
         if not self.versions:
             return self.spark.createDataFrame([], schema)
         stored = self.spark.read.schema(T.StructType([*schema.fields, *_LOAD, *_DAY])).parquet(self.path(table))
-        return stored.join(self.loads().select("run_id", "load_id"), ["run_id", "load_id"], "left_semi").select(*schema.fieldNames())
+        loads = self.loads().select("run_id", "load_id", "capture_day")
+        if run_ids is not None:
+            chosen = loads.where(F.col("run_id").isin(run_ids)).collect()
+            days = {r.capture_day for r in chosen}
+            on_days = F.col("capture_day").isin([d for d in days if d]) | (F.col("capture_day").isNull() if None in days else F.lit(False))
+            stored = stored.where(on_days & F.col("run_id").isin(run_ids))
+            loads = self.spark.createDataFrame(chosen, loads.schema)
+        return stored.join(loads, ["run_id", "load_id"], "left_semi").select(*schema.fieldNames())
 
-    def status_facts(self) -> DataFrame:
-        return self._facts("fact_station_status", schemas.STATUS_FACTS)
+    def status_facts(self, run_ids: list[str] | None = None) -> DataFrame:
+        return self._facts("fact_station_status", schemas.STATUS_FACTS, run_ids)
 
-    def weather_facts(self) -> DataFrame:
-        return self._facts("fact_weather", schemas.WEATHER_FACTS)
+    def weather_facts(self, run_ids: list[str] | None = None) -> DataFrame:
+        return self._facts("fact_weather", schemas.WEATHER_FACTS, run_ids)
 
     def listings(self) -> DataFrame:
-        """Station listings of the loaded runs, from which the history is made."""
+        """Station listings of the loaded runs, from which station versions are made again after a reload."""
         return self._facts("station_listings", schemas.STATION_LISTINGS)
 
     def thresholds(self) -> health.Thresholds:
         return health.validate_thresholds(self.latest("thresholds", schemas.STATION_THRESHOLDS))
 
-    def health(self) -> DataFrame:
-        return health.station_health(self.status_facts(), self.stations(), self.weather_facts(),
+    def health(self, run_ids: list[str] | None = None) -> DataFrame:
+        return health.station_health(self.status_facts(run_ids), self.stations(), self.weather_facts(run_ids),
                                      self.thresholds())
 
 
-def load(staged: StagedHistory, warehouse_dir: str, loaded_at=None,
-         stop_after: str | None = None) -> DataFrame:
+def merge_stations(wh: Warehouse, registry: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The station dimension and its versions after adding the listings of newly accepted runs.
+
+    Stations listed later than they were last seen only continue from their
+    current version. Where a run is loaded again or arrives late, the stations of
+    its old and new listings are made anew from all stored listings of theirs.
+    """
+    if not wh.versions:
+        return dimension.upsert_stations(registry, candidates), dimension.station_history(registry, candidates)
+    runs = candidates.select("run_id").distinct()
+    stations, versions = wh.stations(), wh.station_history()
+    seen = stations.select("station_id", "last_seen_at")
+    late = candidates.join(seen, "station_id").where("captured_at <= last_seen_at").select("station_id")
+    replaced = wh.loads().join(runs, "run_id", "left_semi").select("run_id").checkpoint(eager=True)
+    if not replaced.isEmpty():
+        late = late.union(wh.listings().join(replaced, "run_id", "left_semi").select("station_id"))
+    late = late.where("station_id IS NOT NULL").distinct().checkpoint(eager=True)
+    known = stations
+    current = versions.where("valid_to IS NULL").withColumnsRenamed({"valid_from": "first_seen_at"})
+    past = versions.where("valid_to IS NOT NULL")
+    if not late.isEmpty():
+        first = registry.join(late, "station_id", "left_semi")
+        known, current, past = (df.join(late, "station_id", "left_anti") for df in (known, current, past))
+        known, current = known.unionByName(first), current.drop("valid_to").unionByName(first.drop("last_seen_at"))
+        earlier = wh.listings().join(runs, "run_id", "left_anti").join(late, "station_id", "left_semi")
+        candidates = candidates.unionByName(earlier.select(*candidates.columns))
+    return dimension.upsert_stations(known, candidates), past.unionByName(dimension.station_history(current, candidates))
+
+
+def load(staged: StagedHistory, warehouse_dir: str, loaded_at=None, stop_after: str | None = None,
+         check: Callable[[Warehouse, History, str], None] | None = None) -> DataFrame:
     """Load a staged history (any number of runs) onto the warehouse.
 
     Runs apply in order of their latest capture then run id; within one
     batch that order decides the dimension (greatest candidate wins) and
-    replays replace earlier loads.  ``stop_after`` names a step after which
-    the load raises ``LoadStopped``, to exercise restarts.
+    accepted replays replace earlier loads. Rejected runs change nothing.
+    ``check`` is called with the warehouse as the load will leave it, the loaded
+    history and the load id, before the load is committed; if it raises, nothing
+    changes for readers.  ``stop_after`` names a step after which the load raises
+    ``LoadStopped``, to exercise restarts.
     """
     spark = staged.capture_runs.sparkSession
     wh, load_id = Warehouse(spark, warehouse_dir), uuid.uuid4().hex
-    versions: dict[str, str] = {}
+    commit: dict = {}
 
     def step_done(name: str) -> None:
         if stop_after == name:
             raise LoadStopped(f"load stopped after {name}")
 
     def write(df: DataFrame, table: str) -> None:
-        versions[table] = storage.write_new_version(df, wh.path(table)).rsplit("/", 1)[1]
+        commit[table] = storage.write_new_version(df, wh.path(table)).rsplit("/", 1)[1]
 
     history = History(staged)
     history.thresholds  # validates before anything is written
     write(staged.station_thresholds, "thresholds")
     step_done("thresholds")
 
-    days = staged.capture_runs.groupBy("run_id").agg(F.to_date(F.max("captured_at")).alias("capture_day"))
+    days = capture_times(staged.capture_runs, staged.station_listings).select("run_id", utc_date("captured_at").alias("capture_day"))
 
     def add(df: DataFrame, table: str) -> None:
         """Rows of this load, a few files for each day."""
@@ -135,13 +188,14 @@ def load(staged: StagedHistory, warehouse_dir: str, loaded_at=None,
          .write.mode("append").partitionBy("capture_day").parquet(wh.path(table)))
 
     registry = wh.latest("registry", schemas.STATION_DIM)
-    registry = staged.station_registry if registry is None else registry
-    write(registry, "registry")
-    stations = wh.stations()
-    write(dimension.upsert_stations(staged.station_registry if stations is None else stations, history.candidates), "dim_station")
-    # Earlier loads' listings of other runs stay, so reloading a run keeps every version.
-    earlier = wh.listings().join(history.runs, "run_id", "left_anti")
-    write(dimension.station_history(registry, earlier.unionByName(history.candidates.select(*earlier.columns))), "dim_station_history")
+    if registry is None:
+        registry = staged.station_registry
+        write(registry, "registry")
+    else:
+        commit["registry"] = wh.versions["registry"]
+    stations, versions = merge_stations(wh, registry, history.candidates)
+    write(stations, "dim_station")
+    write(versions, "dim_station_history")
     add(history.candidates, "station_listings")
     step_done("dimension")
 
@@ -150,11 +204,13 @@ def load(staged: StagedHistory, warehouse_dir: str, loaded_at=None,
     add(history.weather_facts, "fact_weather")
     step_done("weather")
 
-    # A run of this load replaces its earlier row, and a rejected one only loses it.
-    kept = wh.loads().join(history.runs, "run_id", "left_anti")
-    write(kept.unionByName(history.audit(loaded_at).withColumn("load_id", F.lit(load_id))), "run_audit")
+    audit = history.audit(loaded_at).withColumn("load_id", F.lit(load_id)).join(days, "run_id", "left")
+    audit.select(*AUDIT.fieldNames()).coalesce(1).write.mode("append").parquet(wh.path("run_audit"))
     step_done("audit")
-    storage.write_new_version(spark.createDataFrame([tuple(versions[t] for t in VERSIONED)], COMMITS), wh.path("commits"))
+    commit["load_ids"] = [*wh.versions.get("load_ids", []), load_id]
+    if check:
+        check(Warehouse(spark, warehouse_dir, commit), history, load_id)
+    storage.write_new_version(spark.createDataFrame([tuple(commit[t] for t in (*VERSIONED, "load_ids"))], COMMITS), wh.path("commits"))
     step_done("commit")
     return Warehouse(spark, warehouse_dir).audit()
 

@@ -44,6 +44,9 @@ STATUS_LISTINGS = struct_schema(
     ("is_installed", S), ("is_renting", S), ("is_returning", S),
 )
 
+# Status listings of loads that a later load of the run replaced.
+EARLIER_STATUS_LOADS = struct_schema(("run_id", S), ("loaded_at", TS), *[(f.name, f.dataType) for f in STATUS_LISTINGS.fields[1:]])
+
 # Staged weather, normally one row per run.
 WEATHER_READINGS = struct_schema(
     ("run_id", S), ("observed_at", TS_NTZ), ("latitude", D), ("longitude", D),
@@ -85,6 +88,7 @@ INPUT_TABLES = {
     "capture_runs": CAPTURE_RUNS,
     "station_listings": STATION_LISTINGS,
     "status_listings": STATUS_LISTINGS,
+    "earlier_status_loads": EARLIER_STATUS_LOADS,
     "weather_readings": WEATHER_READINGS,
     "station_registry": STATION_DIM,
     "station_thresholds": STATION_THRESHOLDS,

@@ -13,7 +13,7 @@ from stationlens.session import build_session
 
 INPUT_TABLES = (
     "feed_payloads", "capture_runs", "station_listings", "status_listings",
-    "weather_readings", "station_registry", "station_thresholds",
+    "earlier_status_loads", "weather_readings", "station_registry", "station_thresholds",
 )
 
 

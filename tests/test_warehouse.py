@@ -1,5 +1,7 @@
 """Warehouse load, restart, replay, exports and the snapshot job."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +56,48 @@ def test_replaying_one_run_changes_nothing_else(spark, sf_medium, tmp_path):
     assert wh.audit().where(F.col("run_id") == run).count() == 1
 
 
+def _state(wh):
+    return [_rows(t) for t in (wh.stations(), wh.station_history(), wh.status_facts(), wh.weather_facts(), wh.audit())]
+
+
+def _only(staged, runs, **changed):
+    """The staged tables of some runs, with some of them replaced."""
+    names = ("capture_runs", "station_listings", "status_listings", "weather_readings")
+    return staged.replace(**{n: changed.get(n, getattr(staged, n)).where(runs) for n in names})
+
+
+def test_invalid_reload_keeps_the_last_valid_load(spark, sf_small, tmp_path):
+    target = str(tmp_path / "wh")
+    staged = StagedHistory.read(spark, sf_small)
+    warehouse.load(staged, target)
+    before = _state(warehouse.Warehouse(spark, target))
+    runs = [r[0] for r in warehouse.Warehouse(spark, target).audit().select("run_id").orderBy("run_id").take(2)]
+    # Made up for the test: one run comes again with an unreadable flag, the other with other counts.
+    again = staged.status_listings.withColumn("is_renting", F.when(F.col("run_id") == runs[0], "maybe").otherwise(F.col("is_renting")))
+    again = again.withColumn("bikes_available", F.when(F.col("run_id") == runs[1], 77).otherwise(F.col("bikes_available")))
+    renamed = staged.station_listings.withColumn("station_name", F.when(F.col("run_id") == runs[0], "renamed").otherwise(F.col("station_name")))
+    warehouse.load(_only(staged, F.col("run_id") == runs[0], status_listings=again, station_listings=renamed), target)
+    assert _state(warehouse.Warehouse(spark, target)) == before
+    warehouse.load(_only(staged, F.col("run_id").isin(runs), status_listings=again, station_listings=renamed), target)
+    wh = warehouse.Warehouse(spark, target)
+    assert _state(wh)[:2] == before[:2] and _state(wh)[3] == before[3]
+    assert [r[0] for r in wh.status_facts(runs[1:]).select("bikes_available").distinct().collect()] == [77]
+    others = F.col("run_id") != runs[1]
+    assert _rows(wh.status_facts().where(others)) == [r for r in before[2] if r[0] != runs[1]]
+
+
+def test_reports_on_one_run_read_only_its_day(spark, sf_small, tmp_path):
+    target = str(tmp_path / "wh")
+    warehouse.load(StagedHistory.read(spark, sf_small), target)
+    wh = warehouse.Warehouse(spark, target)
+    row = wh.loads().orderBy("run_id").first()
+    one = wh.status_facts([row.run_id])
+    assert _rows(one) == _rows(wh.status_facts().where(F.col("run_id") == row.run_id)) != []
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*capture_day#\d+ (=|IN|INSET)", plan), plan
+    assert wh.status_facts(["no such run"]).count() == 0
+
+
 @pytest.mark.parametrize("step", ["dimension", "audit"])
 def test_stopped_reload_shows_the_old_run(spark, sf_small, tmp_path, step):
     target = str(tmp_path / "wh")
@@ -98,7 +142,7 @@ def test_attention_export_reads_back(spark, sf_medium, tmp_path):
 
 
 def test_snapshot_job_outcomes(spark, sf_medium, tmp_path):
-    result = job.run_snapshot_job(spark, sf_medium, str(tmp_path / "job"))
+    result = job.snapshot_run_job(spark, sf_medium, str(tmp_path / "job"))
     rows = result.collect()
     assert {r.outcome for r in rows} <= {"refused", "rejected", "failed_checks", "published"}
     assert sum(r.exported for r in rows) <= 1
@@ -110,11 +154,11 @@ def test_snapshot_job_outcomes(spark, sf_medium, tmp_path):
 
 def test_snapshot_job_rerun_adds_nothing(spark, sf_small, tmp_path):
     job_dir = str(tmp_path / "job")
-    first = _rows(job.run_snapshot_job(spark, sf_small, job_dir))
+    first = _rows(job.snapshot_run_job(spark, sf_small, job_dir))
     wh = warehouse.Warehouse(spark, f"{job_dir}/warehouse")
     facts = wh.status_facts().count()
     raw = spark.read.parquet(f"{job_dir}/raw/documents").count()
-    second = _rows(job.run_snapshot_job(spark, sf_small, job_dir))
+    second = _rows(job.snapshot_run_job(spark, sf_small, job_dir))
     wh = warehouse.Warehouse(spark, f"{job_dir}/warehouse")
     assert first == second
     assert wh.status_facts().count() == facts
