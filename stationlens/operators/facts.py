@@ -10,10 +10,10 @@ from ..schemas import FLAG_COLUMNS, STATUS_COUNT_COLUMNS
 from .validation import accepted_only
 
 
-def typed_status(status_listings: DataFrame) -> DataFrame:
-    """Status rows with delivered flag text converted to booleans."""
+def typed_status(status_listings: DataFrame, *keep: str) -> DataFrame:
+    """Status rows with delivered flag text converted to booleans, and the columns to ``keep``."""
     return status_listings.select(
-        "run_id", "snapshot_at", "station_id", "last_reported_at", *STATUS_COUNT_COLUMNS,
+        *keep, "run_id", "snapshot_at", "station_id", "last_reported_at", *STATUS_COUNT_COLUMNS,
         *[flag_to_bool(c).alias(c) for c in FLAG_COLUMNS],
     )
 

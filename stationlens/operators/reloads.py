@@ -28,15 +28,9 @@ def numbered_loads(earlier: DataFrame, current: DataFrame, violations: DataFrame
     return replaced.union(last).select(*key, F.row_number().over(order).alias("load_no"), F.col("bad").isNull().alias("valid"))
 
 
-def _facts_of(rows: DataFrame, loads: DataFrame, *columns: str) -> DataFrame:
-    """Typed rows of chosen loads with ``columns`` of ``loads``; rows without ``loaded_at`` are of the last load."""
-    if "loaded_at" not in rows.columns:
-        keyed = loads.where("loaded_at IS NULL").select("run_id", *columns)
-        return typed_status(rows).join(keyed, "run_id")
-    keyed = loads.where("loaded_at IS NOT NULL").select("run_id", F.col("loaded_at").alias("at"), *columns)
-    typed = typed_status(rows.withColumn("run_id", F.struct("run_id", "loaded_at")))
-    typed = typed.select(F.col("run_id.loaded_at").alias("typed_at"), F.col("run_id.run_id").alias("run_id"), *typed.columns[1:])
-    return typed.join(keyed.withColumnRenamed("at", "typed_at"), ["run_id", "typed_at"]).drop("typed_at")
+def all_loads(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Status rows of replaced and last loads in one table; those of the last have no ``loaded_at``."""
+    return earlier.unionByName(current.withColumn("loaded_at", F.lit(None).cast("timestamp")))
 
 
 def replay_differences(earlier: DataFrame, current: DataFrame, violations: DataFrame) -> DataFrame:
@@ -52,15 +46,15 @@ def replay_differences(earlier: DataFrame, current: DataFrame, violations: DataF
     in_run = Window.partitionBy("run_id").orderBy("load_no")
     pairs = (numbered_loads(earlier, current, violations).where("valid")
              .select("*", F.lag("load_no").over(in_run).alias("previous"), F.lead("load_no").over(in_run).alias("next")).checkpoint(eager=True))
-    compared = F.struct(*COMPARED)
+    rows = typed_status(all_loads(earlier, current), "loaded_at")
 
-    def side(pair: str, name: str) -> DataFrame:
-        """The rows of all loads that have a partner, under the number of the earlier load of the pair."""
-        loads = pairs.where(f"{'next' if pair == 'load_no' else 'previous'} IS NOT NULL").withColumn("pair", F.col(pair))
-        rows = _facts_of(earlier, loads, "pair").unionByName(_facts_of(current, loads, "pair"))
-        return rows.select("run_id", "pair", "station_id", compared.alias(name))
+    def side(name: str, partner: str, pair: str) -> DataFrame:
+        """Facts of the loads that have a ``partner``, under the number of the earlier load of the pair."""
+        loads = pairs.where(F.col(partner).isNotNull()).select(F.col("run_id").alias("run"), F.col("loaded_at").alias("at"), F.col(pair).alias("pair"))
+        of_load = (rows["run_id"] == loads["run"]) & rows["loaded_at"].eqNullSafe(loads["at"])
+        return rows.join(loads, of_load).select("run_id", "pair", "station_id", F.struct(*COMPARED).alias(name))
 
-    both = side("load_no", "old").join(side("previous", "new"), ["run_id", "pair", "station_id"], "full")
+    both = side("old", "next", "load_no").join(side("new", "previous", "previous"), ["run_id", "pair", "station_id"], "full")
     differing = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in COMPARED]))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     found = both.select("run_id", "pair", "station_id", change.alias("change"), differing.alias("changed_columns")).where(F.size("changed_columns") > 0)

@@ -19,7 +19,6 @@ from ..functions.expressions import utc_date
 from ..operators import quality, validation
 from ..operators.facts import capture_times
 from ..session import scratch_dir
-from ..sources import storage
 from ..sources.tables import StagedHistory
 from .history import History
 from .warehouse import Warehouse, load
@@ -27,8 +26,8 @@ from .warehouse import Warehouse, load
 RUN_TABLES = {"capture_runs": schemas.CAPTURE_RUNS, "station_listings": schemas.STATION_LISTINGS,
               "status_listings": schemas.STATUS_LISTINGS, "weather_readings": schemas.WEATHER_READINGS}
 DAY_COLUMNS = ("day", "loaded_runs", "rejected_runs", "failed_runs", "stations", "versions", "status_rows")
-DAYS = "day date, loaded_runs long, rejected_runs long, failed_runs long, stations long, versions long, status_rows long, load_id string"
-CHECKS = "run_id string, check_order int, check_name string, passed boolean, observed double, expectation string, load_id string"
+DAYS = "day date, loaded_runs long, rejected_runs long, failed_runs long, stations long, versions long, status_rows long"
+CHECKS = "run_id string, check_order int, check_name string, passed boolean, observed double, expectation string"
 
 
 def stage_by_day(staged: StagedHistory, runs: DataFrame, folder: str) -> None:
@@ -77,15 +76,6 @@ def day_totals(wh: Warehouse) -> DataFrame:
     return events.groupBy("day").agg(*[F.sum(c).alias(c) for c in counts]).select("day", *[F.sum(c).over(so_far).alias(c) for c in counts])
 
 
-def _committed(wh: Warehouse, table: str, schema: str) -> DataFrame:
-    """Rows that finished loads have added to a table of results."""
-    path = wh.path(table)
-    if not wh.versions or not storage.path_exists(wh.spark, path):
-        return wh.spark.createDataFrame([], schema)
-    loads = wh.spark.createDataFrame([(i,) for i in wh.versions["load_ids"]], "load_id string")
-    return wh.spark.read.schema(schema).parquet(path).join(loads, "load_id", "left_semi")
-
-
 def backfill(staged: StagedHistory, warehouse_dir: str, days_per_load: int = 1, raise_on_failure: bool = True,
              max_loads: int | None = None) -> DataFrame:
     """Load every day of a history that is not loaded yet, in order; one row for each day loaded so far.
@@ -97,7 +87,7 @@ def backfill(staged: StagedHistory, warehouse_dir: str, days_per_load: int = 1,
     that failed its checks, unless ``raise_on_failure`` is off.
     """
     spark = staged.capture_runs.sparkSession
-    done = _committed(Warehouse(spark, warehouse_dir), "backfill_days", DAYS).select("day")
+    done = Warehouse(spark, warehouse_dir).results("backfill_days", DAYS).select("day")
     runs = (capture_times(staged.capture_runs, staged.station_listings).select("run_id", utc_date("captured_at").alias("day"))
             .where("day IS NOT NULL").join(done, "day", "left_anti").select("run_id", "day").checkpoint(eager=True))
     days = [r.day for r in runs.select("day").distinct().orderBy("day").collect()]
@@ -107,7 +97,7 @@ def backfill(staged: StagedHistory, warehouse_dir: str, days_per_load: int = 1,
 
     def record(wh: Warehouse, history: History, load_id: str) -> None:
         metrics = check_runs(wh, history, runs).checkpoint(eager=True)
-        quality.quality_report(metrics).withColumn("load_id", F.lit(load_id)).coalesce(1).write.mode("append").parquet(wh.path("quality_results"))
+        wh.add_results(quality.quality_report(metrics), "quality_results", load_id)
         failed = quality.quality_gate(metrics).where("NOT passed").select("run_id", F.lit(True).alias("failed"))
         rejected = validation.rejected_runs(history.violations).withColumn("rejected", F.lit(True))
         outcomes = history.runs.join(runs, "run_id").join(failed, "run_id", "left").join(rejected, "run_id", "left").groupBy("day").agg(
@@ -116,18 +106,18 @@ def backfill(staged: StagedHistory, warehouse_dir: str, days_per_load: int = 1,
         latest = F.max_by(F.struct("stations", "versions", "status_rows"), "until").alias("held")
         rows = outcomes.join(totals, totals["until"] <= outcomes["day"], "left").groupBy(*outcomes.columns).agg(latest)
         held = [F.coalesce(f"held.{c}", F.lit(0)).alias(c) for c in ("stations", "versions", "status_rows")]
-        rows.select(*outcomes.columns, *held, F.lit(load_id).alias("load_id")).coalesce(1).write.mode("append").parquet(wh.path("backfill_days"))
+        wh.add_results(rows.select(*outcomes.columns, *held), "backfill_days", load_id)
 
     for i in range(0, len(days), days_per_load)[:max_loads]:
         some = days[i:i + days_per_load]
         load(read_days(staged, folder, some[0], some[-1]), warehouse_dir, check=record)
     wh = Warehouse(spark, warehouse_dir)
     if raise_on_failure:
-        failed = _committed(wh, "quality_results", CHECKS).where("NOT passed")
+        failed = wh.results("quality_results", CHECKS).where("NOT passed")
         quality.raise_for_failures(failed.groupBy("run_id").agg(
             F.lit(False).alias("passed"), F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("check_order", "check_name"))),
                                                                     lambda c: c["check_name"]), "; ").alias("failed_checks")))
-    return _committed(wh, "backfill_days", DAYS).select(*DAY_COLUMNS)
+    return wh.results("backfill_days", DAYS).select(*DAY_COLUMNS)
 
 
 def history_backfill(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None, days_per_load: int = 92) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import health as health_ops
-from ..operators import reports
+from ..operators import rebalancing, reports
 from ..operators.facts import capture_times
 from ..sources.tables import read_table
 from .history import History
@@ -87,6 +87,12 @@ def persistent_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.persistent_constraints(loaded_mart(spark, base_dir)[0])
 
 
+def rebalancing_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bikes to move between stations in every run, nearest pairs first."""
+    thresholds = health_ops.validate_thresholds(read_table(spark, base_dir, "station_thresholds"))
+    return rebalancing.rebalancing_plan(loaded_mart(spark, base_dir)[0], thresholds)
+
+
 def health_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     """The validated thresholds row; raises when the table is invalid."""
     df = read_table(spark, base_dir, "station_thresholds")

@@ -105,6 +105,18 @@ class Warehouse:
             loads = self.spark.createDataFrame(chosen, loads.schema)
         return stored.join(loads, ["run_id", "load_id"], "left_semi").select(*schema.fieldNames())
 
+    def results(self, table: str, schema: str) -> DataFrame:
+        """Rows that the checks of finished loads have added to a table of results, with their load id."""
+        if not self.versions or not storage.path_exists(self.spark, self.path(table)):
+            return self.spark.createDataFrame([], f"{schema}, load_id string")
+        loads = self.spark.createDataFrame([(i,) for i in self.versions["load_ids"]], "load_id string")
+        stored = self.spark.read.schema(f"{schema}, load_id string").parquet(self.path(table))
+        return stored.join(loads, "load_id", "left_semi")
+
+    def add_results(self, df: DataFrame, table: str, load_id: str) -> None:
+        """Add the results of a load; readers see them once it is committed."""
+        df.withColumn("load_id", F.lit(load_id)).coalesce(1).write.mode("append").parquet(self.path(table))
+
     def status_facts(self, run_ids: list[str] | None = None) -> DataFrame:
         return self._facts("fact_station_status", schemas.STATUS_FACTS, run_ids)
 
@@ -152,18 +164,21 @@ def merge_stations(wh: Warehouse, registry: DataFrame, candidates: DataFrame) ->
     return dimension.upsert_stations(known, candidates), past.unionByName(dimension.station_history(current, candidates))
 
 
-def load(staged: StagedHistory, warehouse_dir: str, loaded_at=None, stop_after: str | None = None,
+def load(staged: StagedHistory | History, warehouse_dir: str, loaded_at=None, stop_after: str | None = None,
          check: Callable[[Warehouse, History, str], None] | None = None) -> DataFrame:
     """Load a staged history (any number of runs) onto the warehouse.
 
     Runs apply in order of their latest capture then run id; within one
     batch that order decides the dimension (greatest candidate wins) and
-    accepted replays replace earlier loads. Rejected runs change nothing.
+    accepted replays replace earlier loads. Rejected runs change nothing. A
+    ``History`` is loaded by the violations that it names.
     ``check`` is called with the warehouse as the load will leave it, the loaded
     history and the load id, before the load is committed; if it raises, nothing
     changes for readers.  ``stop_after`` names a step after which the load raises
     ``LoadStopped``, to exercise restarts.
     """
+    history = staged if isinstance(staged, History) else History(staged)
+    staged = history.staged
     spark = staged.capture_runs.sparkSession
     wh, load_id = Warehouse(spark, warehouse_dir), uuid.uuid4().hex
     commit: dict = {}
@@ -175,7 +190,6 @@ def load(staged: StagedHistory, warehouse_dir: str, loaded_at=None, stop_after:
     def write(df: DataFrame, table: str) -> None:
         commit[table] = storage.write_new_version(df, wh.path(table)).rsplit("/", 1)[1]
 
-    history = History(staged)
     history.thresholds  # validates before anything is written
     write(staged.station_thresholds, "thresholds")
     step_done("thresholds")
