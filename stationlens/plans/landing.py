@@ -63,6 +63,33 @@ def land_batch(feed_payloads: DataFrame, capture_runs: DataFrame, raw_dir: str)
     return landing.landing_outcomes(feed_payloads, capture_runs)
 
 
+def land_hours(feed_payloads: DataFrame, capture_runs: DataFrame, raw_dir: str) -> DataFrame:
+    """Land deliveries in batches by the hour they were received, and report each run of each hour.
+
+    Copies and manifest rows of newly landed runs are appended to ``raw_dir``.
+    Nothing there is changed later: other bytes for a landed run are reported as a
+    conflict, and landing the same hours again adds nothing and reports the same.
+    """
+    spark = feed_payloads.sparkSession
+    batch = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)
+    checked = landing.with_checksums(feed_payloads).withColumn("batch_hour", batch)
+    checked = checked.select("batch_hour", "run_id", "feed", "received_at", "delivery_id", "sha256").checkpoint(eager=True)
+    if storage.path_exists(spark, f"{raw_dir}/documents"):
+        stored = spark.read.parquet(f"{raw_dir}/documents").select("run_id", "feed", "sha256", F.date_trunc("hour", "captured_at").alias("batch_hour"))
+    else:
+        stored = spark.createDataFrame([], "run_id string, feed string, sha256 string, batch_hour timestamp")
+    outcomes = landing.hourly_outcomes(checked, capture_runs, stored).checkpoint(eager=True)
+    landed = outcomes.where(F.col("outcome") == landing.LANDED).select("batch_hour", "run_id")
+    chosen = checked.join(landed, ["batch_hour", "run_id"], "left_semi").select("delivery_id")
+    append_landed(landing.landed_documents(feed_payloads.join(chosen, "delivery_id", "left_semi").select(*feed_payloads.columns), capture_runs), raw_dir)
+    return outcomes
+
+
+def hourly_landing(spark: SparkSession, base_dir: str, raw_dir: str | None = None) -> DataFrame:
+    """Outcome of every run in every hourly batch of deliveries."""
+    return land_hours(*_inputs(spark, base_dir), raw_dir or scratch_dir(spark, "hourly-raw"))
+
+
 def known_runs(capture_runs: DataFrame, raw_dir: str) -> DataFrame:
     """``capture_runs`` with the stored manifest in place of the rows of runs landed in ``raw_dir``."""
     spark, path = capture_runs.sparkSession, f"{raw_dir}/manifest"

@@ -21,7 +21,7 @@ from ..functions.expressions import run_id_from_time
 # The three feeds every run needs.
 REQUIRED_FEEDS = ("station_information", "station_status", "weather")
 
-LANDED, MISSING_FEED, CONFLICT = "landed", "missing_feed", "conflict"
+LANDED, MISSING_FEED, CONFLICT, IDENTICAL = "landed", "missing_feed", "conflict", "identical"
 
 
 def with_run_ids(feed_payloads: DataFrame) -> DataFrame:
@@ -123,6 +123,36 @@ def landed_documents(feed_payloads: DataFrame, capture_runs: DataFrame) -> DataF
         "file_name", "source_url", "bytes", "sha256", "body")
 
 
+def hourly_outcomes(checked: DataFrame, capture_runs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per hour and run delivered in it: (batch_hour, run_id, outcome, deliveries), as if each hour landed in turn.
+
+    ``checked`` are deliveries with their ``batch_hour`` and checksum, ``stored``
+    the copies (run_id, feed, sha256, batch_hour) that are landed already. A run
+    lands in the first hour that brings all required feeds and no conflict with its
+    manifest; a refused hour leaves nothing behind. So the landing hour of every
+    run is one aggregate, and all later hours compare with the copies of that hour.
+    """
+    hour = ["batch_hour", "run_id"]
+    first = checked.groupBy(*hour, "feed").agg(F.min(F.struct("received_at", "delivery_id", "sha256")).alias("first"))
+    first = first.join(manifest_hashes(capture_runs), ["run_id", "feed"], "left").select(
+        *hour, "feed", F.col("first.sha256").alias("first_sha256"), F.coalesce("manifest_sha256", "first.sha256").alias("listed_sha256"))
+    compared = checked.join(first, [*hour, "feed"])
+    fresh = compared.groupBy(*hour).agg(
+        F.count("*").alias("deliveries"), F.count_distinct(F.when(F.col("feed").isin(*REQUIRED_FEEDS), F.col("feed"))).alias("required"),
+        F.count_if(F.col("sha256") != F.col("listed_sha256")).alias("conflicts"))
+    complete = fresh.where((F.col("required") == len(REQUIRED_FEEDS)) & (F.col("conflicts") == 0))
+    known = stored.groupBy("run_id").agg(F.min("batch_hour").alias("stored_hour"))
+    landings = complete.groupBy("run_id").agg(F.min("batch_hour").alias("new_hour")).join(known, "run_id", "full").select(
+        "run_id", F.coalesce("stored_hour", "new_hour").alias("landing_hour"), F.col("stored_hour").isNull().alias("new"))
+    landed_now = first.join(landings.where("new"), "run_id").where("batch_hour = landing_hour")
+    copies = stored.select("run_id", "feed", "sha256").union(landed_now.select("run_id", "feed", "first_sha256")).withColumnRenamed("sha256", "copy_sha256")
+    later = compared.join(landings, "run_id").where("batch_hour > landing_hour").join(copies, ["run_id", "feed"], "left")
+    differing = later.groupBy(*hour).agg(F.count_if(F.col("sha256") != F.coalesce("copy_sha256", "listed_sha256")).alias("differing"))
+    outcome = (F.when(F.col("differing") > 0, CONFLICT).when(F.col("differing") == 0, IDENTICAL)
+               .when(F.col("required") < len(REQUIRED_FEEDS), MISSING_FEED).when(F.col("conflicts") > 0, CONFLICT).otherwise(LANDED))
+    return fresh.join(differing, hour, "left").select(*hour, outcome.alias("outcome"), "deliveries")
+
+
 MANIFEST_COLUMNS = ("run_id", "feed", "captured_at", "mode", "file_name", "source_url", "bytes", "sha256")
 
 
