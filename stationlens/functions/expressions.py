@@ -25,6 +25,8 @@ TRUE_FLAGS = ("true", "1")
 FALSE_FLAGS = ("false", "0")
 
 MICROS_PER_SECOND = 1_000_000
+# 0001-01-01 and 9999-12-31T23:59:59 in UTC.
+MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS = -62_135_596_800, 253_402_300_799
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
@@ -136,8 +138,12 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
 
 
 def epoch_seconds_to_timestamp(c: Column | str) -> Column:
-    """Epoch seconds, whole or fractional, to a UTC instant to the microsecond."""
-    return F.timestamp_micros(F.round(_col(c).cast("double") * MICROS_PER_SECOND).cast("long"))
+    """Epoch seconds, whole or fractional, to a UTC instant to the microsecond.
+
+    Values beyond the years 1 to 9999, such as a time given in milliseconds, are NULL.
+    """
+    seconds = _col(c).cast("double")
+    return F.when(seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_micros(F.round(seconds * MICROS_PER_SECOND).try_cast("long")))
 
 
 def run_id_from_time(ts: Column | str) -> Column:

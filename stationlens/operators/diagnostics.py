@@ -144,17 +144,13 @@ def quarantined_rows(status_listings: DataFrame, stations: DataFrame) -> DataFra
             .where(F.size("rules") > 0))
 
 
-def row_quarantine(status_listings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Status rows breaking a row rule, counted per run, station and rule.
+def row_quarantine(quarantined: DataFrame) -> DataFrame:
+    """Quarantined rows counted per run, station and rule.
 
     NULL station ids form their own group; a row may break several rules.
     """
-    flagged = _rule_flags(status_listings, stations)
-    per_key = flagged.groupBy("run_id", "station_id").agg(
-        *[F.count_if(F.col(r)).cast("long").alias(r) for r in RULES])
-    rules = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("rows")) for r in RULES])
-    return (per_key.select("run_id", "station_id", F.inline(rules))
-            .where(F.col("rows") > 0))
+    return (quarantined.select("run_id", "station_id", F.explode("rules").alias("rule"))
+            .groupBy("run_id", "station_id", "rule").agg(F.count("*").alias("rows")))
 
 
 def silent_stations(stations: DataFrame, candidates: DataFrame, quiet_for_seconds: float = 7 * 86400.0

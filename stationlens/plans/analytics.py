@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import approximate, diagnostics, quality, timeseries
 from ..session import scratch_dir
 from ..sources import storage
+from ..sources.tables import StagedHistory
 from .history import History
 
 
@@ -15,16 +17,23 @@ def _metrics(h: History) -> DataFrame:
     return quality.check_metrics(s.capture_runs, s.status_listings, h.stations)
 
 
+def _own_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metrics of the checks that need no station, so neither loads nor the dimension are worked out."""
+    staged = StagedHistory.read(spark, base_dir)
+    rows = staged.status_listings.select("*", F.lit(True).alias("_known"), *[F.lit(None).cast("double").alias(c) for c in ("_lat", "_lon")])
+    return quality.metrics_from_matched(staged.capture_runs, rows)
+
+
 # Quality checks -----------------------------------------------------------
 
 def check_rows_present(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each run has status rows."""
-    return quality.single_check(_metrics(History.read(spark, base_dir)), "status_rows_present")
+    return quality.single_check(_own_metrics(spark, base_dir), "status_rows_present")
 
 
 def check_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """No station appears twice in a run's status."""
-    return quality.single_check(_metrics(History.read(spark, base_dir)), "no_duplicate_station_status")
+    return quality.single_check(_own_metrics(spark, base_dir), "no_duplicate_station_status")
 
 
 def check_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,7 +43,7 @@ def check_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """No negative bike or dock counts."""
-    return quality.single_check(_metrics(History.read(spark, base_dir)), "nonnegative_inventory")
+    return quality.single_check(_own_metrics(spark, base_dir), "nonnegative_inventory")
 
 
 def check_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,9 +177,9 @@ def row_quarantine(spark: SparkSession, base_dir: str, output_dir: str | None =
     """
     h = History.read(spark, base_dir)
     target = output_dir or scratch_dir(spark, "quarantine")
-    storage.write_new_version(diagnostics.quarantined_rows(h.staged.status_listings, h.stations),
-                              f"{target}/status_quarantine")
-    return diagnostics.row_quarantine(h.staged.status_listings, h.stations)
+    found = diagnostics.quarantined_rows(h.staged.status_listings, h.stations)
+    path = storage.write_new_version(found, f"{target}/status_quarantine")
+    return diagnostics.row_quarantine(spark.read.schema(found.schema).parquet(path))
 
 
 def silent_stations(spark: SparkSession, base_dir: str, quiet_days: float = 7.0) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import require_checkpoint_dir, scratch_dir
 from ..sources import feeds, landing, storage
@@ -153,26 +154,26 @@ def flatten_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.flatten_weather(_feed(_parsed_documents(spark, base_dir), "weather"))
 
 
+def stage_documents(docs: DataFrame, runs: DataFrame, staging_dir: str) -> None:
+    """Flatten parseable documents of ``runs`` into the staging tables."""
+    storage.stage_runs({
+        "stations": feeds.flatten_stations(_feed(docs, "station_information")),
+        "status": feeds.flatten_status(_feed(docs, "station_status")),
+        "weather": feeds.flatten_weather(_feed(docs, "weather"))}, runs, staging_dir)
+
+
 def feed_staging(spark: SparkSession, base_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Stage every landed run's feeds and report the rows staged per run.
 
-    The three staging tables are written partitioned by run (to
-    ``staging_dir``, or a new folder under the checkpoint folder), replacing
-    only the partitions of the runs staged; the counts are read back from
-    what was written, so the documents are parsed once.
+    The three staging tables are added to ``staging_dir``, or a new folder under
+    the checkpoint folder, where they replace earlier rows of the same runs; the
+    counts are read back from what was written, so the documents are parsed once.
     """
-    docs = _landed(spark, base_dir)
+    docs, target = _landed(spark, base_dir), staging_dir or scratch_dir(spark, "staging")
     errors = landing.parse_errors(docs)
-    good = docs.join(errors.select("delivery_id"), "delivery_id", "left_anti")
-    stations = feeds.flatten_stations(_feed(good, "station_information"))
-    status = feeds.flatten_status(_feed(good, "station_status"))
-    weather = feeds.flatten_weather(_feed(good, "weather"))
-    target = staging_dir or scratch_dir(spark, "staging")
-    written = {}
-    for name, df in (("stations", stations), ("status", status), ("weather", weather)):
-        storage.replace_run_partitions(df, f"{target}/{name}")
-        written[name] = _existing(spark, f"{target}/{name}", df.schema).select(*df.columns)
-    stations, status, weather = written["stations"], written["status"], written["weather"]
+    stage_documents(docs.join(errors.select("delivery_id"), "delivery_id", "left_anti"), docs.select("run_id").distinct(), target)
+    stations, status, weather = (storage.staged_rows(spark, target, name, T.StructType([T.StructField("run_id", T.StringType())]))
+                                 for name in ("stations", "status", "weather"))
     landed_runs = docs.select("run_id").distinct()
     counts = [
         stations.groupBy("run_id").agg(F.count(F.lit(1)).alias("station_rows")),

@@ -10,7 +10,10 @@ ignore and the next write supersedes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import scratch_dir
@@ -68,15 +71,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def replace_run_partitions(df: DataFrame, path: str, *within: str) -> None:
-    """Write ``df`` partitioned by run_id, replacing only the runs it holds.
+def stage_runs(tables: dict[str, DataFrame], runs: DataFrame, staging_dir: str) -> None:
+    """Add the rows of newly staged ``runs`` (run_id) to tables under ``staging_dir``.
 
-    Rows are range-partitioned on run_id (then ``within`` columns) first, so
-    each task writes a contiguous range of runs and a run lands in one or a
-    few files instead of one file per task; the extra columns let a very
-    large run span several tasks.
+    The list of staged runs, written last, names the staging whose rows count for
+    each run. So a run that is staged again shows its old rows until the new ones
+    are complete, and none at all where the new staging has none.
     """
-    keys = ["run_id", *within]
-    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
+    staging = F.lit(uuid.uuid4().hex).alias("staging_id")
+    for name, df in tables.items():
+        df.select("*", staging).repartitionByRange("run_id").write.mode("append").partitionBy("staging_id").parquet(f"{staging_dir}/{name}")
+    now, listed = runs.select("run_id", staging), read_latest(runs.sparkSession, f"{staging_dir}/staged_runs", "run_id string, staging_id string")
+    if listed is not None:
+        now = now.union(listed.join(now, "run_id", "left_anti"))
+    write_new_version(now, f"{staging_dir}/staged_runs")
+
+
+def staged_rows(spark: SparkSession, staging_dir: str, table: str, schema: T.StructType) -> DataFrame:
+    """The rows of each run's last staging."""
+    listed = read_latest(spark, f"{staging_dir}/staged_runs", "run_id string, staging_id string")
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("staging_id", T.StringType())])).parquet(f"{staging_dir}/{table}")
+    return stored.join(listed, ["run_id", "staging_id"], "left_semi").select(*schema.fieldNames())

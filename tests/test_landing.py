@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from stationlens.plans import landing, landing_sql
-from stationlens.sources import feeds
+from stationlens.sources import feeds, storage
 
 CASES = [
     (landing.raw_missing_feeds, landing_sql.RAW_MISSING_FEEDS_SQL),
@@ -119,3 +119,22 @@ def test_later_batch_is_compared_with_the_stored_copy(spark, tmp_path):
     outcomes = [landing.land_batch(batch(t), runs, target).first().outcome for t in ("{}", "{}", "[]")]
     assert outcomes == ["landed", "landed", "conflict"]
     assert {bytes(r.body) for r in spark.read.parquet(f"{target}/documents").collect()} == {b"{}"}
+
+
+def test_runs_staged_again_replace_their_rows(spark, tmp_path):
+    # Made-up status documents; the second delivery of run b lists no station, and one time is in microseconds.
+    element = {"station_id": "1", "num_bikes_available": 2, "num_docks_available": 3, "is_installed": 1, "is_renting": 1, "is_returning": 1}
+    full = json.dumps({"last_updated": 1.5, "data": {"stations": [element, {**element, "station_id": "2", "last_reported": 1767225600000000}]}})
+    target = str(tmp_path / "staging")
+
+    def stage(**bodies):
+        docs = spark.createDataFrame([(r, "station_status", b.encode()) for r, b in bodies.items()], "run_id string, feed string, body binary")
+        docs = docs.withColumn("captured_at", F.lit("2026-01-01").cast("timestamp"))
+        landing.stage_documents(docs, docs.select("run_id"), target)
+        rows = storage.staged_rows(spark, target, "status", feeds.flatten_status(docs).schema).collect()
+        assert all(r.last_reported_at is None for r in rows)
+        return sorted((r.run_id, r.station_id) for r in rows)
+
+    assert stage(a=full, b=full) == [("a", "1"), ("a", "2"), ("b", "1"), ("b", "2")]
+    assert stage(b=json.dumps({"last_updated": 1.5, "data": {"stations": []}})) == [("a", "1"), ("a", "2")]
+    assert stage(b=full) == [("a", "1"), ("a", "2"), ("b", "1"), ("b", "2")]
