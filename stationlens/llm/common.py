@@ -39,21 +39,20 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(broadcast_within(drop), docs["doc_id"] == F.col("__drop_id"), "left_anti")
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Keep one row of each doc_id; only the rows of repeated ids are moved.
+def one_row_per_text(docs: DataFrame) -> DataFrame:
+    """Keep one row of each doc_id and text, the first by its other columns; only repeated ones are moved.
 
-    Of rows that share an id, the one with the smallest text hash stays. Rows
-    without an id all stay.
+    Rows without an id all stay.
     """
-    repeated = materialize(docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("__id"))
-                           .count().where("count > 1").select("__id"))
+    text = F.xxhash64("text")
+    repeated = materialize(docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("__id"), text.alias("__hash"))
+                           .count().where("count > 1").select("__id", "__hash"))
     if repeated.isEmpty():
         return docs
-    marked = docs.join(broadcast_within(repeated), docs["doc_id"] == F.col("__id"), "left")
-    single = marked.where("__id IS NULL").drop("__id")
+    marked = docs.join(broadcast_within(repeated), (docs["doc_id"] == F.col("__id")) & (F.xxhash64(docs["text"]) == F.col("__hash")), "left")
+    single = marked.where("__id IS NULL").drop("__id", "__hash")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    kept = (marked.where("__id IS NOT NULL").groupBy("__id")
-            .agg(F.min_by(row, F.xxhash64("text")).alias("__row")).select("__row.*"))
+    kept = marked.where("__id IS NOT NULL").groupBy("__id", "__hash").agg(F.min_by(row, F.to_json(row)).alias("__row")).select("__row.*")
     return single.unionByName(kept)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationlens.llm.common import materialize, one_row_per_id, read_table, without_ids
+from stationlens.llm.common import broadcast_within, materialize, one_row_per_text, read_table
 from stationlens.llm.components import connected_components
 
 SEED = 42
@@ -79,9 +79,10 @@ def _counts(bits):
     return (bits | half) & low | (bits & half & low) << np.uint64(1)
 
 
-def _grids(max_bits: int) -> list[int]:
-    """A mask for each grid: the segments of two of the ``max_bits + 2`` axes."""
-    axes = [sum(3 << 2 * int(s) for s in part) for part in np.array_split(np.arange(32), max_bits + 2)]
+def _grids(max_bits: int, fixed: int = 0) -> list[int]:
+    """A mask for each grid: two of the ``max_bits + 2`` axes to which the segments outside ``fixed`` are dealt."""
+    free = [s for s in range(32) if not fixed >> 2 * s & 1]
+    axes = [sum(3 << 2 * int(s) for s in part) for part in np.array_split(free, max_bits + 2)]
     masks = [a | b for a, b in combinations(axes, 2)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
@@ -185,18 +186,42 @@ def _crowded_links(cells: DataFrame, groups: DataFrame, max_bits: int) -> DataFr
     return _links(blocks.repartition(*key, "block").sortWithinPartitions(*key, "block"), max_bits)
 
 
-def fingerprint_groups(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Columns (node, component) of the distinct fingerprints that have a near one."""
-    cells = _cells(distinct, max_bits)
+def _split(cells: DataFrame, max_bits: int) -> DataFrame:
+    """Finer cells: fingerprints of a cell with equal bits on two axes, now made of the segments that the cell leaves free.
+
+    Two fingerprints within ``max_bits`` agree on at least two of these axes as
+    well, so each near pair of a cell meets in a finer one.
+    """
+    by_grid = zip(*(_grids(max_bits, fixed) for fixed in _grids(max_bits)))
+    places = [F.struct(F.lit(i).alias("grid"), F.xxhash64("grid", "cell", F.col("fingerprint").bitwiseAND(
+        F.element_at(F.array(*map(F.lit, masks)), F.col("grid") + 1))).alias("cell")) for i, masks in enumerate(by_grid)]
+    return cells.select("fingerprint", F.explode(F.array(*places)).alias("at")).select("at.grid", "at.cell", "fingerprint")
+
+
+def _blocks(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``cells`` with each cut into blocks of at most ``BLOCK``, and the fingerprints of cells that need more than one."""
     order = Window.partitionBy("grid", "cell").orderBy("fingerprint")
     blocks = cells.withColumn("block", F.floor((F.row_number().over(order) - 1) / BLOCK).cast("int"))
+    crowded = materialize(cells.groupBy("grid", "cell").count().where(F.col("count") > BLOCK).select("grid", "cell"))
+    return blocks, cells.limit(0) if crowded.isEmpty() else cells.join(crowded, ["grid", "cell"], "left_semi")
+
+
+def fingerprint_groups(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Columns (node, component) of the distinct fingerprints that have a near one.
+
+    Cells of more than one block are split into finer cells. Where one of those
+    still is crowded, most of it is a single group, and the rest is compared with
+    every block of it.
+    """
+    blocks, crowded = _blocks(_cells(distinct, max_bits))
     links = materialize(_links(blocks, max_bits))
+    if not crowded.isEmpty():
+        blocks, crowded = _blocks(materialize(_split(crowded, max_bits)))
+        links = materialize(links.union(_links(blocks, max_bits)))
     groups = materialize(connected_components(links))
-    crowded = materialize(cells.groupBy("grid", "cell").count().where(F.col("count") > BLOCK).select("grid", "cell"))
     if crowded.isEmpty():
         return groups
-    more = _crowded_links(cells.join(crowded, ["grid", "cell"], "left_semi"), groups, max_bits)
-    return materialize(connected_components(links.union(more)))
+    return materialize(connected_components(links.union(_crowded_links(crowded, groups, max_bits))))
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -223,11 +248,14 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataF
 def drop_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one row left of each group: the one with the smallest doc_id.
 
-    Of rows that share a doc_id, one is kept first. Rows without a doc_id stay.
+    Texts that share a doc_id are told apart, so they only leave as near
+    duplicates; of repeated rows one stays. Rows without a doc_id stay.
     """
-    docs = one_row_per_id(docs)
-    found = near_duplicates(docs, words, max_bits)
-    return without_ids(docs, found.where("doc_id != component_id").select("doc_id"))
+    docs = one_row_per_text(docs)
+    named = docs.where("doc_id IS NOT NULL").select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
+    found = near_duplicates(named, words, max_bits).where("doc_id != component_id")
+    drop = materialize(found.select(F.col("doc_id.doc_id").alias("__id"), F.col("doc_id.text_hash").alias("__hash")).distinct())
+    return docs.join(broadcast_within(drop), (docs["doc_id"] == F.col("__id")) & (F.xxhash64(docs["text"]) == F.col("__hash")), "left_anti")
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

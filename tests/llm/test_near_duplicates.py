@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from stationlens.llm import near_duplicates as nd
@@ -77,6 +78,27 @@ def test_crowded_cells_lose_no_link(spark, monkeypatch):
     assert {v: found.get(v, v) for v in prints} == label
 
 
+def test_unlinked_fingerprints_of_one_cell_are_split(spark, monkeypatch):
+    """Thousands of fingerprints that share a cell but no link never meet in one task."""
+    rng = np.random.default_rng(4)
+    fixed = nd._grids(4)[0] & (2**64 - 1)
+    prints = [int(v) & ~fixed & (2**64 - 1) for v in rng.integers(0, 2**64, 3000, np.uint64)]
+    prints += [p ^ 1 << 63 for p in prints[:5]]
+    monkeypatch.setattr(nd, "BLOCK", 64)
+    monkeypatch.setattr(nd, "_crowded_links", lambda *_: pytest.fail("a finer cell is still crowded"))
+    signed = [p - (1 << 64) if p >> 63 else p for p in sorted(set(prints))]
+    got = nd.fingerprint_groups(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), 4).collect()
+    values = np.array(sorted(set(prints)), np.uint64)
+    near = {int(a) for i, a in enumerate(values) for b in values[np.bitwise_count(values ^ a) <= 4] if a != b}
+    assert {r["node"] % 2**64 for r in got} == near and len(near) >= 10
+
+
+def test_different_texts_under_one_id_stay(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, text, "x", 0), (1, "something else", "y", 0), (1, "something else", "y", 0), (2, text, "z", 0), (2, "third text", "z", 0)], SCHEMA)
+    assert sorted((r["doc_id"], r["text"]) for r in nd.drop_near_duplicates(docs).collect()) == [(1, "something else"), (1, text), (2, "third text")]
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = spark.createDataFrame([(3, text, "x", 0), (1, text, "y", 0), (1, text, "y", 0), (2, "something else", "z", 0),
