@@ -152,6 +152,15 @@ def test_snapshot_job_outcomes(spark, sf_medium, tmp_path):
         assert spark.read.json(str(tmp_path / "job/exports/pipeline_summary")).count() == 1
 
 
+def test_snapshot_job_names_runs_that_fail_their_checks(spark, sf_small, tmp_path):
+    rows = job.snapshot_run_job(spark, sf_small, str(tmp_path / "quiet")).collect()
+    failed = sorted(r.run_id for r in rows if r.outcome == "failed_checks")
+    assert failed
+    with pytest.raises(quality.DataQualityError) as error:
+        job.run_snapshot_job(spark, sf_small, str(tmp_path / "job"))
+    assert all(run in str(error.value) for run in failed) and f"{len(failed)} run(s)" in str(error.value)
+
+
 def test_snapshot_job_rerun_adds_nothing(spark, sf_small, tmp_path):
     job_dir = str(tmp_path / "job")
     first = _rows(job.snapshot_run_job(spark, sf_small, job_dir))
