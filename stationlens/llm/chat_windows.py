@@ -1,6 +1,7 @@
 """Chat formatting: conversations as training windows of a bounded number of tokens.
 
-Prefix sums of the turns' tokens cut a conversation into spans of whole turns.
+Prefix sums of the turns' tokens cut a conversation into spans of whole turns,
+each as long as the budget allows.
 Each window starts with the conversation's system turn and the last turns of
 the span before, as far as ``history`` allows, and only the assistant texts
 that no earlier window trained on are under the loss mask.
@@ -16,8 +17,10 @@ from stationlens.llm.common import joined, materialize
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # What a control string of this or another common template looks like after its first character.
 _REST = r"(?=\||s>|/s>|INST\]|/INST\]|<SYS>>|</SYS>>)"
-# Turns whose tokens are summed together before the prefix sums of a conversation.
+# Turns whose tokens are summed, and dealt to windows, together.
 BLOCK = 128
+# Scripts written without spaces, in which most letters are a token.
+_DENSE = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Hangul", "Thai", "Lao", "Khmer", "Myanmar"))
 
 
 def escape(text: Column) -> Column:
@@ -31,8 +34,8 @@ def unescape(text: Column) -> Column:
 
 
 def turn_tokens(text: Column) -> Column:
-    """Words and single marks; an estimate that needs no vocabulary."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"))
+    """An estimate that needs no vocabulary: one for each mark, each letter of a script without spaces, and each 8 letters of other words."""
+    return F.regexp_count(text, F.lit(rf"[{_DENSE}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_DENSE}]]{{1,8}}|[^\p{{L}}\p{{M}}\p{{N}}\s]"))
 
 
 def _same(a: DataFrame, b: DataFrame, *keys: str) -> Column:
@@ -59,6 +62,18 @@ def _placed(turns: DataFrame) -> DataFrame:
                     (F.col("sum") + F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("begin")))
 
 
+def _window_starts(sizes: Column, room: Column) -> Column:
+    """Positions at which a new window starts, for an ordered array of (position, size)."""
+    none = F.struct(F.lit(0).cast("long").alias("used"), F.array().cast("array<long>").alias("starts"))
+
+    def add(state: Column, turn: Column) -> Column:
+        full = (F.size(state["starts"]) == 0) | (state["used"] + turn["size"] > room)
+        return F.struct(F.when(full, turn["size"]).otherwise(state["used"] + turn["size"]).alias("used"),
+                        F.when(full, F.array_append(state["starts"], turn["position"])).otherwise(state["starts"]).alias("starts"))
+
+    return F.aggregate(sizes, none, add, lambda state: state["starts"])
+
+
 def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
     """Columns (conv_id, window, text, loss, repeated), a row for each training window.
 
@@ -74,11 +89,15 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
     head = placed.where((F.col("position") == 0) & (F.col("role") == "system")).select(
         F.col("conv_id").alias("head_conv"), F.col("text").alias("head_text"), F.col("size").alias("head_size"))
     room = F.greatest(F.lit(budget - history) - F.coalesce("head_size", F.lit(0)), F.lit(1))
-    first = F.floor(F.col("begin") / room)
-    # A turn that reaches into the next stretch of the sums is a span of its own between the two.
-    span = 2 * first + F.when(F.floor((F.col("begin") + F.col("size") - 1) / room) > first, 1).otherwise(0)
-    cut = (placed.join(head, F.col("conv_id").eqNullSafe(F.col("head_conv")), "left").withColumn("span", span)
-           .select("conv_id", "role", "text", "size", "position", "begin", "span"))
+    # Each block of turns is dealt on its own, so a huge conversation is no single group; only a block's last window may be short.
+    part = F.floor(F.col("position") / BLOCK)
+    sizes = F.array_sort(F.collect_list(F.struct(F.col("position").cast("long").alias("position"), F.col("size").cast("long").alias("size"))))
+    starts = (placed.groupBy("conv_id", part.alias("part")).agg(sizes.alias("sizes"))
+              .join(head, F.col("conv_id").eqNullSafe(F.col("head_conv")), "left")
+              .select(F.col("conv_id").alias("conv"), "part", _window_starts(F.col("sizes"), room).alias("starts")))
+    cut = (placed.join(starts, F.col("conv_id").eqNullSafe(F.col("conv")) & (part == F.col("part")))
+           .select("conv_id", "role", "text", "size", "position", "begin",
+                   F.array_max(F.filter("starts", lambda s: s <= F.col("position"))).alias("span")))
     spans = materialize(cut.groupBy("conv_id", "span").agg(F.max(F.col("begin") + F.col("size")).alias("end"))
                         .withColumn("window", F.row_number().over(Window.partitionBy("conv_id").orderBy("span")))
                         .withColumn("last", F.lead("window").over(Window.partitionBy("conv_id").orderBy("span")).isNull()))
