@@ -67,23 +67,24 @@ def _scan(blobs: DataFrame) -> DataFrame:
 def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
     """Columns (doc_id, blob, spans), one row for each row of ``versions``.
 
-    ``versions`` has doc_id, which may repeat for the versions of one document,
-    and text. ``ledger`` is a folder on shared storage that is created when
+    ``versions`` has doc_id, a number or text that may repeat for the versions
+    of one document, and text. Only texts that the ledger lacks are scanned. ``ledger`` is a folder on shared storage that is created when
     missing and only ever added to; one run at a time may write it. A NULL text
     counts as an empty one; texts without secrets have no spans. NULL ids and
     repeated rows keep their own rows. No rows give no rows.
     """
     spark, rules = versions.sparkSession, rule_version()
     blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-    paths = materialize(versions.select("doc_id", blob.alias("blob")))
-    wanted = paths.groupBy("blob").agg(F.min("doc_id").alias("first_id"))
+    short = F.xxhash64(F.coalesce("text", F.lit("")))
+    paths = materialize(versions.select("doc_id", blob.alias("blob"), short.alias("short")))
+    wanted = paths.groupBy("blob").agg(F.min("doc_id").alias("__first"), F.min("short").alias("__short"))
     if path_exists(spark, ledger):
         seen = spark.read.parquet(ledger).where(F.col("rules") == rules).select("blob")
         wanted = wanted.join(seen, "blob", "left_anti")
-    # A blob is scanned where its first row lies; a blob without any id is scanned wherever it is.
-    first = broadcast_within(materialize(wanted.select(F.coalesce("first_id", F.lit(-1)).alias("__first")).distinct()))
+    # A blob is scanned where its first row lies, found by id and a short hash; one without any id wherever it is.
+    first = broadcast_within(materialize(wanted.select("__first", "__short")))
     unseen = (versions.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-              .join(first, F.coalesce("doc_id", F.lit(-1)) == F.col("__first"), "left_semi")
+              .join(first, (F.xxhash64("text") == F.col("__short")) & F.col("doc_id").eqNullSafe(F.col("__first")), "left_semi")
               .select(F.unhex(F.sha2("text", 256)).alias("blob"), "text"))
     found = _scan(unseen).groupBy("blob").agg(F.first("spans").alias("spans"))
     if path_exists(spark, ledger):
