@@ -57,18 +57,24 @@ def page_links(pages: DataFrame) -> DataFrame:
     """Columns (url, other): links between addresses of the same page.
 
     They come from common redirects, and from the page's own canonical link and
-    immediate refresh. Of these, absolute addresses and those that start with a
-    slash are followed.
+    immediate refresh. A target may leave out the scheme, the host or the folder
+    of the page; ``..`` in it is kept as written. What common redirects make of
+    a target is linked to it as well.
     """
     named = F.array(
         F.regexp_extract(F.regexp_extract("html", r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0),
                          r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1),
         F.regexp_extract("html", r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*\burl\s*=\s*["']?([^"'\s>]+)""", 1))
-    site = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    whole = F.transform(named, lambda t: F.when(t.startswith("/") & ~t.startswith("//"), F.concat(site, t)).when(t.contains("://"), t))
-    return (pages.where(F.col("url").contains("://"))
-            .select("url", F.explode(F.array_append(whole, canonical_address(F.col("url")))).alias("other"))
-            .where("other IS NOT NULL").distinct())
+    part = lambda pattern: F.regexp_extract("url", pattern, 1)
+    folder = F.concat(part(r"(?s)^(.*?://[^/?#]*)"), F.regexp_replace(path_of(F.col("url")), "[^/]*$", ""))
+    whole = F.transform(named, lambda t: F.when(t.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), t)
+                        .when(t.startswith("//"), F.concat(part(r"(?s)^(.*?:)//"), t))
+                        .when(t.startswith("/"), F.concat(part(r"(?s)^(.*?://[^/?#]*)"), t))
+                        .when((t != "") & ~t.rlike("^(?:[A-Za-z][A-Za-z0-9+.-]*:|[?#])"), F.concat(F.regexp_replace(folder, "(?<=[^/])$", "/"), t)))
+    found = (pages.where(F.col("url").contains("://")).select("url", F.explode(F.array_append(whole, F.col("url"))).alias("other"))
+             .where("other IS NOT NULL").distinct())
+    redirected = found.select(F.col("other").alias("url"), canonical_address(F.col("other")).alias("other"))
+    return found.union(redirected).where("url != other").distinct()
 
 
 def rule_for(urls: DataFrame, rules: DataFrame) -> DataFrame:
