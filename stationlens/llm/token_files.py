@@ -12,6 +12,7 @@ On storage a token file is a folder with two Parquet tables, ``table`` and
 
 from __future__ import annotations
 
+import json
 import os
 import unicodedata
 import zlib
@@ -37,18 +38,32 @@ LANES, SEGMENT, BLOCK_IDS = 1024, 256, 1 << 19
 _LOWEST = np.uint64(1 << 32)
 
 
+def _by_word(tokenizer: str) -> bool:
+    """Whether a tokenizer lower-cases, drops white space and merges each run of letters on its own."""
+    spec = json.loads(tokenizer)
+    steps = [s["type"] for s in (spec.get("normalizer") or {}).get("normalizers", [])]
+    split, *rest = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])
+    pattern = (split.get("pattern") or {}).get("Regex", "")
+    return (steps == ["NFC", "Replace", "Lowercase"] and split.get("type") == "Split" and split["behavior"] == "Removed" and split["invert"]
+            and pattern.endswith(r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+") and [(r["type"], r["add_prefix_space"]) for r in rest] == [("ByteLevel", False)]
+            and spec["model"]["type"] == "BPE" and not spec["model"].get("dropout") and not any(" " in t["content"] for t in spec["added_tokens"]))
+
+
 class WordEncoder(dict):
-    """Encodes texts with a tokenizer that drops white space; as a dictionary, the ids of the words met so far.
+    """Encodes texts; as a dictionary, the ids of the words met so far.
 
-    No token of such a tokenizer spans white space, so a text's ids are those
-    of its words. Words of letters alone go straight to the merges.
+    If no token spans white space (see ``_by_word``), a text's ids are those of
+    its words, and words of letters alone go straight to the merges. With any
+    other tokenizer, whole texts go to the library.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.library = Tokenizer.from_str(tokenizer)
+        self.library, self.by_word = Tokenizer.from_str(tokenizer), _by_word(tokenizer)
+        self.library.no_truncation()
+        self.library.no_padding()
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in the merges
         other = iter(range(256, 512))
         self.marks = {b: chr(b if b in plain else next(other)) for b in range(256)}
@@ -72,6 +87,8 @@ class WordEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers."""
+        if not self.by_word:
+            return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
@@ -188,21 +205,27 @@ def _code_blocks(ids: DataFrame, freq: np.ndarray) -> DataFrame:
     return ids.select("doc_id", "ids").mapInArrow(run, T.StructType([T.StructField("doc_ids", T.ArrayType(kind.dataType)), *_BLOCKS.fields]))
 
 
+def _narrow(ids: np.ndarray) -> bytes:
+    if len(ids) and ids.max() >= 1 << 16:
+        raise ValueError(f"token id {ids.max()} does not fit into a token file; ids must be below 65,536")
+    return ids.astype("<u2").tobytes()
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) -> None:
     """Write the ids of every text, each followed by ``end_id``, to the new folder ``path`` in the order of doc_id.
 
     Ids are those of the library for the whole text without special tokens. A
     NULL or empty text has the end id only. Rows with a NULL doc_id come first;
     rows that share an id follow each other by their ids' bytes. No rows make
-    an empty file. Ids must be below 65,536.
+    an empty file. An id of 65,536 or more raises an error.
     """
     schema = T.StructType([docs.schema["doc_id"], T.StructField("ids", T.BinaryType())])
-    end = np.array([end_id], "<u2").tobytes()
+    end = _narrow(np.array([end_id]))
 
     def run(batches):
         encode = encoder(tokenizer).encode
         for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
-            found = [np.frombuffer(encode(t or ""), "<u4").astype("<u2").tobytes() + end for t in batch.column(1).to_pylist()]
+            found = [_narrow(np.frombuffer(encode(t or ""), "<u4")) + end for t in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "ids"])
 
     def count(batches):
