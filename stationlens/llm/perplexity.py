@@ -138,6 +138,10 @@ def _named(docs: DataFrame, languages: list[str]) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), lang.alias("lang"))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("")).alias("lang"))
+
+
 def train_models(docs: DataFrame, languages: list[str]) -> dict[str, LetterModel]:
     """A model for each of ``languages`` and one for all others, counted over all documents."""
     def count(batches):
@@ -168,8 +172,9 @@ def judge_texts(docs: DataFrame, spread: float = 3.0, min_words: int = 50, max_r
     than ``min_words`` words, or more than ``max_repeated`` of them in repeated
     runs of three. Of the others, those are kept whose log perplexity lies
     within ``spread`` times the range of the middle half of their language from
-    that half. The most frequent languages have their own model and band; the
-    others share one. A NULL or empty text has no words and no perplexity.
+    that half. Every language in the column lang has its own band; the most
+    frequent ones have their own model and the others share one. A NULL lang is
+    a language of its own. A NULL or empty text has no words and no perplexity.
     Repeated rows and NULL ids keep their own rows; no rows give no rows.
     """
     top = docs.where("lang IS NOT NULL").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
@@ -187,7 +192,7 @@ def judge_texts(docs: DataFrame, spread: float = 3.0, min_words: int = 50, max_r
                                    pa.array(perplexities(texts, models), pa.float64())], schema.names)
 
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    rows = materialize(_named(docs, languages).mapInArrow(run, schema).withColumn("base_failed", failed).withColumn("level", F.log("perplexity")))
+    rows = materialize(_texts(docs).mapInArrow(run, schema).withColumn("base_failed", failed).withColumn("level", F.log("perplexity")))
     half = rows.where("NOT base_failed").groupBy("lang").agg(F.percentile_approx("level", [0.25, 0.75], 10_000).alias("half"))
     reach = spread * (F.col("half")[1] - F.col("half")[0])
     inside = F.col("level").between(F.col("half")[0] - reach, F.col("half")[1] + reach)

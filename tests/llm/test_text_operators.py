@@ -1,6 +1,8 @@
 """Text operators on small rows made up for the tests, odd ones included."""
 
+import hashlib
 import random
+import unicodedata
 import zlib
 
 import numpy as np
@@ -88,6 +90,24 @@ def test_windows_read_back_whole_within_the_budget(spark):
     assert chat_windows.conversation_digests(turns.limit(0)).count() == 0
 
 
+def test_windows_are_mostly_full_and_digests_match_the_turns(spark):
+    rng = random.Random(11)
+    sizes = [[rng.randint(50, 400) for _ in range(rng.randint(1, 60))] for _ in range(8)] + [[40] * 300]
+    rows = [(c, t, ("user", "assistant")[t % 2], prose(c * 1000 + t, n)) for c, turns in enumerate(sizes) for t, n in enumerate(turns)]
+    rows += [(100, t, "assistant", "\u6f22\u5b57" * 500) for t in range(10)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").selectExpr("*", "1 AS window", "2 AS size", "3 AS part", "4 AS span")
+    windows = chat_windows.format_conversations(turns, budget=2048, history=0).collect()
+    last = {c: max(w.window for w in windows if w.conv_id == c) for c in range(9)}
+    full = [len(w.text.split()) > 1024 for w in windows if w.conv_id < 100 and w.window < last[w.conv_id]]
+    assert np.mean(full) > 0.9 and max(len(w.text.split()) for w in windows) <= 2048
+    assert max(len(w.text) for w in windows if w.conv_id == 100) < 2200
+    for got in chat_windows.conversation_digests(turns).collect():
+        own = [r for r in rows if r[0] == got.conv_id]
+        loss = "".join(r[3] for r in own if r[2] == "assistant")
+        assert (got.n_turns, got.loss_chars, got.loss_sha256) == (len(own), len(loss), hashlib.sha256(loss.encode()).hexdigest())
+        assert got.turns_sha256 == hashlib.sha256("".join(f"{r[2]}\n{r[3]}\n" for r in own).encode()).hexdigest()
+
+
 # --- quality classifier
 
 def test_grades_hold_out(spark):
@@ -126,6 +146,22 @@ def test_tokens_equal_the_library(spark, tmp_path):
     assert token_files.read_tokens(spark, str(tmp_path / "e")).count() == 0
 
 
+def test_other_tokenizers_give_the_ids_of_the_library(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    texts = ["Ünï  Don't\n\n 3.14", " Leading  and\ttrailing ", None, "A" * 3000]
+    text = token_files.load_tokenizer(name="byte_bpe_50k.json")
+    token_files.write_tokens(documents(spark, texts), str(tmp_path / "t"), text)
+    got = token_files.read_tokens(spark, str(tmp_path / "t")).orderBy("start").collect()
+    want = [Tokenizer.from_str(text).encode(t or "", add_special_tokens=False).ids + [2] for t in texts + texts[-1:]]
+    assert [np.frombuffer(r.ids, "<u4").tolist() for r in got] == want
+
+
+def test_ids_that_do_not_fit_raise_an_error(spark, tmp_path):
+    with pytest.raises(ValueError, match="65536"):
+        token_files.write_tokens(documents(spark, ["a"]), str(tmp_path / "t"), token_files.load_tokenizer(), end_id=65536)
+
+
 def test_reading_can_start_at_a_checkpoint():
     ids = np.random.default_rng(1).integers(0, 500, 600_000) ** 2 % 997
     coder = token_files.Coder(token_files.frequencies(np.bincount(ids, minlength=1000)))
@@ -149,6 +185,25 @@ def test_pieces_equal_the_library_and_cover_the_text(spark):
     assert piece_spans.piece_digests(documents(spark, texts).limit(0), model).count() == 0
 
 
+def test_mapped_characters_keep_their_place_in_the_text(spark):
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2
+
+    spec = sentencepiece_model_pb2.ModelProto.FromString(piece_spans.load_model())
+    spec.normalizer_spec.ParseFromString(sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec())
+    model = spec.SerializeToString()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = ["\ufb01ne \u2460 \uff21\uff22 caf\u00e9 \u33a1", "plain words", "  two  spaces ", ""]
+    got = {r.doc_id: r for r in piece_spans.encode_pieces(documents(spark, texts), model).collect()}
+    for i, text in enumerate(texts):
+        assert got[i].ids == library.encode(text) and got[i].ends == sorted(got[i].ends)
+        raw = text.encode()
+        spans = [raw[a:b].decode() for a, b in zip([0, *got[i].ends], got[i].ends)]
+        for piece, span in zip(library.encode(text, out_type=str), spans):
+            if len(piece.strip("\u2581")) > 1 and span.strip():
+                assert unicodedata.normalize("NFKC", span).strip() == piece.strip("\u2581")
+
+
 # --- license scans
 
 def test_licenses_in_text(spark):
@@ -200,6 +255,16 @@ def test_noise_in_most_of_a_text_is_rejected_and_a_foreign_quote_kept(spark):
     assert not got[100] and got[101]
 
 
+def test_every_language_has_its_own_band(spark):
+    rng = random.Random(6)  # languages and names are made up for the test
+    letters = "abcdefghijklmnoprstuvwxy"
+    text = lambda lang, seed: prose(seed, 150).translate(str.maketrans(letters, letters[lang:] + letters[:lang]))
+    rows = [(lang * 1000 + i, text(lang, lang * 1000 + i), f"l{lang}") for lang in range(10) for i in range(60 - lang)]
+    rows.append((99_999, "".join(rng.choices("qxzjwkv  ", k=900)), "l9"))
+    got = {r.doc_id: r.kept for r in perplexity.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not got.pop(99_999) and np.mean([kept for i, kept in got.items() if i >= 9000]) > 0.9
+
+
 def test_letter_model_is_a_distribution():
     keys, counts = np.unique(perplexity.grams(prose(1, 5000)), return_counts=True)
     model = perplexity.LetterModel(keys, counts)
@@ -225,6 +290,17 @@ def test_ledger_scans_only_new_blobs(spark, tmp_path, monkeypatch):
     assert secret_ledger.scan_versions(docs.limit(0), str(tmp_path / "none")).count() == 0
 
 
+def test_only_new_texts_are_scanned_and_ids_may_be_paths(spark, tmp_path, monkeypatch):
+    scanned, scan = [], secret_ledger._scan
+    monkeypatch.setattr(secret_ledger, "_scan", lambda blobs: scanned.append(blobs.count()) or scan(blobs))
+    old = [("src/a.py", f"version {i}") for i in range(20)] + [(None, "no path"), (None, "no path either")]
+    schema, ledger = "doc_id string, text string", str(tmp_path / "ledger")
+    assert secret_ledger.scan_versions(spark.createDataFrame(old, schema), ledger).count() == 22
+    new = [*old, ("src/a.py", "password = 'hunter22'"), ("src/copy.py", "version 3")]  # a made-up password
+    found = secret_ledger.scan_versions(spark.createDataFrame(new, schema), ledger).where("size(spans) > 0").collect()
+    assert scanned == [22, 1] and [r.doc_id for r in found] == ["src/a.py"]
+
+
 # --- URL decisions
 
 def test_block_reaches_aliases_unless_one_is_allowed(spark):
@@ -241,3 +317,15 @@ def test_block_reaches_aliases_unless_one_is_allowed(spark):
     rest = {(r.page_id, r.host): r.verdict for r in url_decisions.judge_pages(pages, rules).collect() if not r.rule}
     assert rest == {(2, "copy.net"): "block", (4, "other.net"): "allow", (5, "mirror.net"): "allow", (6, ""): "allow", (7, ""): "allow", (8, "sub.free.net"): "allow"}
     assert url_decisions.judge_pages(pages.limit(0), rules).count() == 0
+
+
+def test_links_without_scheme_host_or_folder_carry_a_block(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    pages = spark.createDataFrame([
+        (1, "https://a.net/p/q", link("//www.bad.net/x/")), (2, "https://b.net/p", link("http://m.bad.net/x?utm_source=z")),
+        (3, "https://c.net/d/e?f", link("bad.html")), (4, "https://c.net/d/bad.html", ""), (5, "https://c.net", link("d/bad.html")),
+        (6, "https://c.net/free", link("mailto:a@b.net")), (7, "https://c.net/more", link("#top")), (8, "https://bad.net/x", ""),
+    ], "page_id long, url string, html string")
+    rules = spark.createDataFrame([("bad.net", "/x", "block"), ("c.net", "/d/bad", "block")], "a string, b string, c string")
+    got = {r.page_id: r.verdict for r in url_decisions.judge_pages(pages, rules).collect()}
+    assert got == {i: "allow" if i in (6, 7) else "block" for i in range(1, 9)}
