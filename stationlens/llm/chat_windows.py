@@ -19,8 +19,8 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 _REST = r"(?=\||s>|/s>|INST\]|/INST\]|<SYS>>|</SYS>>)"
 # Turns whose tokens are summed, and dealt to windows, together.
 BLOCK = 128
-# Scripts written without spaces, in which most letters are a token.
-_DENSE = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Hangul", "Thai", "Lao", "Khmer", "Myanmar"))
+# Chinese, Japanese, Korean, Thai, Lao, Burmese and Khmer letters, most of which are a token.
+_DENSE = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uAC00-\uD7AF"
 
 
 def escape(text: Column) -> Column:
@@ -35,7 +35,7 @@ def unescape(text: Column) -> Column:
 
 def turn_tokens(text: Column) -> Column:
     """An estimate that needs no vocabulary: one for each mark, each letter of a script without spaces, and each 8 letters of other words."""
-    return F.regexp_count(text, F.lit(rf"[{_DENSE}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_DENSE}]]{{1,8}}|[^\p{{L}}\p{{M}}\p{{N}}\s]"))
+    return F.regexp_count(text, F.lit(rf"[A-Za-z0-9]{{1,8}}+|[\p{{L}}\p{{M}}\p{{N}}&&[^{_DENSE}]]{{1,8}}+|\S"))
 
 
 def _same(a: DataFrame, b: DataFrame, *keys: str) -> Column:
