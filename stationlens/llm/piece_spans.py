@@ -130,10 +130,10 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
 
 
 def piece_digests(docs: DataFrame, model: bytes) -> DataFrame:
-    """Columns (doc_id, n_tokens, ids_sha256, decoded_sha256, ends_sha256) from the pieces, what they decode to and the bytes they stand for."""
-    read = decode_pieces(encode_pieces(docs, model), model)
+    """Columns (doc_id, n_tokens, ids_sha256, decoded_sha256, ends_hash) from the pieces, what they decode to and the bytes they stand for."""
+    read = decode_pieces(encode_pieces(docs, model).select("doc_id", "ids", F.xxhash64("ends").alias("ends_hash")), model)
     return read.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"), F.sha2(F.array_join("ends", ","), 256).alias("ends_sha256"))
+                       F.sha2("decoded", 256).alias("decoded_sha256"), "ends_hash")
 
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
