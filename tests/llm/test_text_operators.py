@@ -265,9 +265,40 @@ def test_every_language_has_its_own_band(spark):
     assert not got.pop(99_999) and np.mean([kept for i, kept in got.items() if i >= 9000]) > 0.9
 
 
+def test_words_in_random_order_and_noise_in_another_script_are_rejected(spark):
+    rng = random.Random(8)  # grammar, words and noise are made up for the test
+    nouns, verbs = [[f"{a}{b}{end}" for a in WORDS for b in WORDS[:10]] for end in ("o", "en")]
+    clause = lambda: f"the {rng.choice(nouns)} of a {rng.choice(nouns)} will {rng.choice(verbs)} with {rng.choice(nouns)} and"
+    texts = [" ".join(clause() for _ in range(rng.randint(15, 30))) for _ in range(300)]
+    mixed = " ".join(rng.sample(words := texts[0].split(), len(words)))
+    greek = str.maketrans("abdefhiklmnoprstuvw", "αβδεφηικλμνοπρστυξω")
+    noise = " ".join("".join(rng.choices("αβδεφηικλμνοπρστυξω", k=rng.randint(2, 7))) for _ in range(200))
+    rows = [(i, t, "en") for i, t in enumerate([*texts, mixed])] + [(1000 + i, t.translate(greek), "el") for i, t in enumerate(texts)] + [(2000, noise, "el")]
+    got = {r.doc_id: r.kept for r in perplexity.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not got.pop(300) and not got.pop(2000) and np.mean(list(got.values())) > 0.98
+
+
+def test_word_perplexity_equals_a_plain_count(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "RANGE_WORDS", 500)  # several ranges of hashes
+    texts = [*(prose(i, 5 + i) for i in range(60)), "rare words, Rare!", None, ""]
+    docs = documents(spark, texts).repartition(3)
+    seen = [t or "" for t in [*texts, texts[-1]]]
+    hashes = perplexity.WordHashes()
+    words, sizes = hashes.of(seen)
+    times = dict(zip(*np.unique(words, return_counts=True)))
+    slots = np.bincount(words % perplexity.SLOTS, minlength=perplexity.SLOTS)
+    model = perplexity.WordModel(np.unique(perplexity.class_pairs(words, sizes), return_counts=True), slots)
+    got = {r.doc_id: r.word_perplexity for r in perplexity.judge_texts(docs).collect()}
+    assert got[61] is None and got[62] is None
+    for i, text in enumerate(texts[:61]):
+        own, size = hashes.of([text])
+        logs = model.pair[perplexity.class_pairs(own, size)] + np.log([times[w] for w in own])
+        assert got[i] == pytest.approx(np.exp(-logs.mean()), rel=0.01)
+
+
 def test_letter_model_is_a_distribution():
     keys, counts = np.unique(perplexity.grams(prose(1, 5000)), return_counts=True)
-    model = perplexity.LetterModel(keys, counts)
+    model = perplexity.GramModel(keys, counts)
     for context in (keys[5] // 40, 12345):
         assert model.probability(context * 40 + np.arange(40)).sum() == pytest.approx(1)
 
