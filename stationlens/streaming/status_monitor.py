@@ -1,21 +1,20 @@
 """Structured Streaming monitors over arriving status rows.
 
 Status rows stream in; the station dimension and the thresholds are static
-inputs.  Each (run_id, station_id) counts once (first arrival wins, through
-streaming de-duplication state), invalid rows are skipped and orphans drop
-out in a stream-static join.  Every query checkpoints its offsets and state,
-so a restart neither loses nor double-counts rows.
-
-Late rows must still count (a run may arrive long after later runs),
-so the aggregations keep their groups rather than closing windows on
-a watermark; state holds one entry per (run, status) or (hour, status)
-group, and the de-duplication state one key per (run, station).  Use the
-RocksDB state store for large histories.
+inputs.  Each (run_id, station_id) counts once: the row that arrived first,
+by micro-batch, file and place in the file.  Invalid rows are skipped and
+orphans drop out in a stream-static join.  Every query checkpoints its offsets
+and state, so a restart neither loses nor double-counts rows.
+
+Late rows must still count (a run may arrive long after later runs), so state
+keeps the first row of every (run, station) rather than closing on a watermark.
+Use the RocksDB state store for large histories.  Counts are written once for
+each micro-batch and added up by the reader, so a batch costs its own size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -49,13 +48,21 @@ def status_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int
 
 
 def counted_rows(stream: DataFrame, stations: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Valid, first-arriving, known-station rows with their health class."""
+    """Valid, first-arriving, known-station rows with their health class.
+
+    ``stream`` reads files.  Run the result in update mode: each micro-batch
+    gives the rows that it counts for the first time.
+    """
     readable = F.lit(True)
     for c in schemas.FLAG_COLUMNS:
         readable = readable & flag_to_bool(c).isNotNull()
-    valid = stream.where(F.col("station_id").isNotNull() & F.col("bikes_available").isNotNull()
-                         & F.col("docks_available").isNotNull() & readable)
-    first = valid.dropDuplicates(["run_id", "station_id"])
+    valid = (stream.select("*", F.struct(F.current_timestamp().alias("batch"), "_metadata.file_path", "_metadata.row_index").alias("arrival"))
+             .where(F.col("station_id").isNotNull() & F.col("bikes_available").isNotNull()
+                    & F.col("docks_available").isNotNull() & readable))
+    row = F.struct("arrival", "snapshot_at", "bikes_available", "docks_available", *schemas.FLAG_COLUMNS)
+    # A key that an earlier batch counted keeps its row, whose batch time is then not this one.
+    first = (valid.groupBy("run_id", "station_id").agg(F.min_by(row, "arrival").alias("first"))
+             .select("run_id", "station_id", "first.*").where(F.col("arrival.batch") == F.current_timestamp()))
     known = first.join(stations.select("station_id"), "station_id", "left_semi")
     return known.select(
         "run_id", "station_id", "snapshot_at", "bikes_available", "docks_available",
@@ -70,37 +77,34 @@ def _static_inputs(spark: SparkSession, base_dir: str):
     return stations, validate_thresholds(read_table(spark, base_dir, "station_thresholds"))
 
 
-def _run_complete(agg: DataFrame, out_dir: str) -> None:
-    """Run an aggregation to the end of its input, keeping the full result.
+def _run_counts(rows: DataFrame, keys: list[Column], name: str, out_dir: str) -> DataFrame:
+    """Count streamed rows by ``keys`` to the end of the input.
 
-    Each micro-batch replaces the result table with the complete aggregate;
-    a replayed batch writes the same rows again.
+    Each micro-batch writes the counts of its own rows to its own folder, so a
+    replayed batch replaces what it wrote before.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/result")
+        batch.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
 
-    q = (agg.writeStream.outputMode("complete").foreachBatch(write)
+    q = (rows.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", f"{out_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
+    counts = rows.sparkSession.read.parquet(f"{out_dir}/counts").drop("batch_id")
+    return counts.groupBy(*[c for c in counts.columns if c != name]).agg(F.sum(name).alias(name))
 
 
 def run_status_health(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     stations, thresholds = _static_inputs(spark, base_dir)
     rows = counted_rows(status_stream(spark, base_dir), stations, thresholds)
-    agg = rows.groupBy("run_id", "health_status").agg(F.count(F.lit(1)).alias("stations"))
-    _run_complete(agg, out_dir)
-    return spark.read.parquet(f"{out_dir}/result").select("run_id", "health_status", "stations")
+    return _run_counts(rows, [F.col("run_id"), F.col("health_status")], "stations", out_dir)
 
 
 def run_hourly_health(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     stations, thresholds = _static_inputs(spark, base_dir)
     rows = counted_rows(status_stream(spark, base_dir), stations, thresholds)
-    agg = (rows.groupBy(F.window("snapshot_at", "1 hour").alias("w"), "health_status")
-           .agg(F.count(F.lit(1)).alias("rows")))
-    _run_complete(agg, out_dir)
-    return spark.read.parquet(f"{out_dir}/result").select(
-        F.col("w.start").alias("window_start"), "health_status", "rows")
+    hour = F.window("snapshot_at", "1 hour")["start"].alias("window_start")
+    return _run_counts(rows.where("snapshot_at IS NOT NULL"), [hour, F.col("health_status")], "rows", out_dir)
 
 
 def offline_transitions(history: DataFrame) -> DataFrame:
@@ -129,8 +133,8 @@ def run_offline_alerts(spark: SparkSession, base_dir: str, out_dir: str) -> Data
 
     A reader keeps an alert unless a later batch restarted that station at or
     before the alert's position.  With rows arriving in order the tail is
-    just the new rows, so a batch costs its own size plus one lookup of each
-    station's previous row, however long the history is.
+    just the new rows; finding each station's previous row reads the counted
+    rows of earlier batches.
     """
     stations, thresholds = _static_inputs(spark, base_dir)
     rows = counted_rows(status_stream(spark, base_dir), stations, thresholds)
@@ -159,7 +163,7 @@ def run_offline_alerts(spark: SparkSession, base_dir: str, out_dir: str) -> Data
                       F.col("start.run_id").alias("start_run"))
          .write.mode("overwrite").parquet(f"{starts_dir}/batch_id={batch_id}"))
 
-    q = (rows.writeStream.outputMode("append").foreachBatch(write)
+    q = (rows.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", f"{out_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from conftest import normalize
 from stationlens.functions.expressions import flag_to_bool, health_status, utc_hour_start
+from stationlens.operators.health import Thresholds
 from stationlens.plans import landing, loading
 from stationlens.sources.tables import read_table
 from stationlens.streaming import payload_landing, status_monitor
@@ -35,6 +36,31 @@ def test_status_health_stream_equals_batch(spark, sf_medium, tmp_path):
     assert _rows(got) == _rows(want.select(*got.columns))
 
 
+def test_first_row_of_a_split_file_wins_over_later_rows_and_batches(spark, tmp_path):
+    import os
+
+    # Made-up rows: every station is reported 40 times, first with 0 bikes and then with 9.
+    rows = spark.range(0, 20_000, 1, 1).selectExpr(
+        "'r' AS run_id", "CAST(id % 500 AS STRING) AS station_id", "TIMESTAMP'2026-01-01 00:00:00' AS snapshot_at",
+        "IF(id < 500, 0, 9) AS bikes_available", "9 AS docks_available",
+        "'1' AS is_installed", "'1' AS is_renting", "'1' AS is_returning", "uuid() AS filler")
+    for i in range(2):
+        part = rows if i == 0 else rows.where("bikes_available = 9")
+        part.write.option("parquet.block.size", 50_000).mode("append").parquet(str(tmp_path / "in"))
+        for f in (tmp_path / "in").glob("*.parquet"):
+            if f.stat().st_mtime > 1_700_000_100:
+                os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "60000")
+    try:
+        stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+        counted = status_monitor.counted_rows(stream, rows.select("station_id").distinct(), Thresholds(3, 3))
+        got = status_monitor._run_counts(counted, [F.col("bikes_available")], "n", str(tmp_path / "out"))
+        assert [tuple(r) for r in got.collect()] == [(0, 500)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_hourly_stream_equals_batch(spark, sf_medium, tmp_path):
     got = status_monitor.streaming_hourly_health(spark, sf_medium, str(tmp_path / "w"))
     want = (_batch_counted(spark, sf_medium)
