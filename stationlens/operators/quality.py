@@ -34,7 +34,7 @@ def with_station_match(status_listings: DataFrame, stations: DataFrame) -> DataF
     """Status rows with ``_known``, ``_lat`` and ``_lon`` from the dimension."""
     dim = stations.select("station_id", F.lit(True).alias("_known"),
                           F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
-    return status_listings.join(dim, "station_id", "left")
+    return status_listings.join(F.broadcast(dim), "station_id", "left")
 
 
 def check_metrics(run_ids: DataFrame, status_listings: DataFrame, stations: DataFrame,
