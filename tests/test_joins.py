@@ -55,3 +55,16 @@ def test_profiles_take_one_pass_and_one_row_per_station(spark, folder, sizes_unk
 @pytest.mark.parametrize("query", [marts.station_health])
 def test_status_rows_are_not_shuffled_for_joins(spark, folder, sizes_unknown, query):
     assert "SortMergeJoin" not in plan(query(spark, folder))
+
+
+def test_forecast_scores_stored_examples(spark, sizes_unknown):
+    # Made-up mart rows: station a is always low on bikes, station b never.
+    rows = [(f"r{i:02d}", learning.DEFAULT_CUTOFF + dt.timedelta(hours=i - 20), s, n, 20 - n, status) for i in range(24)
+            for s, n, status in (("a", 1, "low_bikes"), ("b", 9, "healthy"))]
+    health = spark.createDataFrame(rows, "run_id string, snapshot_at timestamp, station_id string, bikes_available int, docks_available int, health_status string")
+    found = learning.low_bikes_forecast(health.selectExpr(
+        "*", "0 AS ebikes_available", "0 AS bikes_disabled", "0 AS docks_disabled", "bikes_available / 20 AS bike_fill_ratio",
+        "1.0D AS temperature_c", "0.0D AS precipitation_mm", "2.0D AS wind_speed_kmh"))
+    assert "Window" not in plan(found) and "SortMergeJoin" not in plan(found)
+    assert {(r.station_id, r.probability > 0.5) for r in found.collect()} == {("a", True), ("b", False)}
+    assert found.count() == 8
