@@ -2,18 +2,22 @@
 
 Status rows stream in; the station dimension and the thresholds are static
 inputs.  Each (run_id, station_id) counts once: the row that arrived first,
-by micro-batch, file and place in the file.  Invalid rows are skipped and
+by micro-batch, file (older ones first) and place in the file.  Invalid rows are skipped and
 orphans drop out in a stream-static join.  Every query checkpoints its offsets
 and state, so a restart neither loses nor double-counts rows.
 
 Late rows must still count (a run may arrive long after later runs), so state
-keeps the first row of every (run, station) rather than closing on a watermark.
-Use the RocksDB state store for large histories.  Counts are written once for
-each micro-batch and added up by the reader, so a batch costs its own size.
+keeps the first row of every (run, station) rather than closing on a watermark,
+on disk in the RocksDB state store.  Counts are written once for each
+micro-batch and added up by the reader, so a batch costs its own size.  Each
+batch also has a fixed cost, so files that wait are taken in a few batches.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +25,7 @@ from .. import schemas
 from ..functions.expressions import OFFLINE, flag_to_bool, health_status
 from ..operators.health import Thresholds, validate_thresholds
 from ..plans.history import History
-from ..session import scratch_dir
+from ..session import RECOMMENDED_CONF, scratch_dir
 from ..sources import storage
 from ..sources.tables import read_table, table_path
 
@@ -42,9 +46,10 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
             .parquet(only))
 
 
-def status_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """status_listings read as a stream."""
-    return table_stream(spark, base_dir, "status_listings", max_files_per_trigger)
+def status_stream(spark: SparkSession, base_dir: str, backlog_batches: int = 8) -> DataFrame:
+    """status_listings read as a stream; files that wait now are taken in ``backlog_batches`` batches at most."""
+    waiting = len(read_table(spark, base_dir, "status_listings").inputFiles())
+    return table_stream(spark, base_dir, "status_listings", max(1, math.ceil(waiting / backlog_batches)))
 
 
 def counted_rows(stream: DataFrame, stations: DataFrame, thresholds: Thresholds) -> DataFrame:
@@ -56,14 +61,15 @@ def counted_rows(stream: DataFrame, stations: DataFrame, thresholds: Thresholds)
     readable = F.lit(True)
     for c in schemas.FLAG_COLUMNS:
         readable = readable & flag_to_bool(c).isNotNull()
-    valid = (stream.select("*", F.struct(F.current_timestamp().alias("batch"), "_metadata.file_path", "_metadata.row_index").alias("arrival"))
+    valid = (stream.select("*", F.struct(F.current_timestamp().alias("batch"), "_metadata.file_modification_time",
+                                           "_metadata.file_path", "_metadata.row_index").alias("arrival"))
              .where(F.col("station_id").isNotNull() & F.col("bikes_available").isNotNull()
                     & F.col("docks_available").isNotNull() & readable))
     row = F.struct("arrival", "snapshot_at", "bikes_available", "docks_available", *schemas.FLAG_COLUMNS)
     # A key that an earlier batch counted keeps its row, whose batch time is then not this one.
     first = (valid.groupBy("run_id", "station_id").agg(F.min_by(row, "arrival").alias("first"))
              .select("run_id", "station_id", "first.*").where(F.col("arrival.batch") == F.current_timestamp()))
-    known = first.join(stations.select("station_id"), "station_id", "left_semi")
+    known = first.join(F.broadcast(stations.select("station_id")), "station_id", "left_semi")
     return known.select(
         "run_id", "station_id", "snapshot_at", "bikes_available", "docks_available",
         health_status(flag_to_bool("is_installed"), flag_to_bool("is_renting"), flag_to_bool("is_returning"),
@@ -77,6 +83,20 @@ def _static_inputs(spark: SparkSession, base_dir: str):
     return stations, validate_thresholds(read_table(spark, base_dir, "station_thresholds"))
 
 
+def _run_to_end(rows: DataFrame, write: Callable[[DataFrame, int], None], out_dir: str) -> None:
+    """Hand every micro-batch of ``rows`` to ``write`` until the input ends, with the state on disk."""
+    conf, key = rows.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(key, None)
+    conf.set(key, RECOMMENDED_CONF[key])
+    try:
+        q = (rows.writeStream.outputMode("update").foreachBatch(write)
+             .option("checkpointLocation", f"{out_dir}/checkpoint")
+             .trigger(availableNow=True).start())
+    finally:
+        conf.unset(key) if before is None else conf.set(key, before)
+    q.awaitTermination()
+
+
 def _run_counts(rows: DataFrame, keys: list[Column], name: str, out_dir: str) -> DataFrame:
     """Count streamed rows by ``keys`` to the end of the input.
 
@@ -86,10 +106,7 @@ def _run_counts(rows: DataFrame, keys: list[Column], name: str, out_dir: str) ->
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
 
-    q = (rows.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", f"{out_dir}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    _run_to_end(rows, write, out_dir)
     counts = rows.sparkSession.read.parquet(f"{out_dir}/counts").drop("batch_id")
     return counts.groupBy(*[c for c in counts.columns if c != name]).agg(F.sum(name).alias(name))
 
@@ -163,10 +180,7 @@ def run_offline_alerts(spark: SparkSession, base_dir: str, out_dir: str) -> Data
                       F.col("start.run_id").alias("start_run"))
          .write.mode("overwrite").parquet(f"{starts_dir}/batch_id={batch_id}"))
 
-    q = (rows.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", f"{out_dir}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    _run_to_end(rows, write, out_dir)
     return current_alerts(spark, alerts_dir, starts_dir)
 
 

@@ -123,3 +123,27 @@ def test_late_rows_across_micro_batches_correct_alerts(spark, sf_small, tmp_path
     assert _rows(got) == _rows(want.select(*got.columns))
     batches = [p for p in os.listdir(tmp_path / "alerts" / "alerts") if p.startswith("batch_id=")]
     assert len(batches) == 3
+
+
+def test_waiting_files_are_taken_in_a_few_batches_in_their_order(spark, sf_small, tmp_path):
+    import os
+    import shutil
+
+    for name in ("capture_runs", "station_listings", "weather_readings", "station_thresholds"):
+        shutil.copy(f"{sf_small}/{name}.parquet", tmp_path / f"{name}.parquet")
+    # Repeated rows make every run invalid, so the known stations all come from the registry.
+    loading.station_upsert(spark, sf_small).write.parquet(str(tmp_path / "station_registry.parquet"))
+    # The same rows come 20 times, the last files with 0 bikes; the oldest file has the last name.
+    status, target = read_table(spark, sf_small, "status_listings"), tmp_path / "status_listings.parquet"
+    target.mkdir()
+    for kind, rows in (("first", status), ("later", status.withColumn("bikes_available", F.col("bikes_available") * 0))):
+        rows.coalesce(1).write.parquet(str(tmp_path / kind))
+        (tmp_path / f"{kind}.file").write_bytes(next((tmp_path / kind).glob("part-*.parquet")).read_bytes())
+    for i in range(20):
+        file = target / f"part-{99 - i}.parquet"
+        shutil.copy(tmp_path / ("later.file" if i else "first.file"), file)
+        os.utime(file, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = status_monitor.streaming_status_health(spark, str(tmp_path), str(tmp_path / "out"))
+    want = _batch_counted(spark, sf_small).groupBy("run_id", "health_status").agg(F.count(F.lit(1)).alias("stations"))
+    assert _rows(got) == _rows(want.select(*got.columns))
+    assert len(list((tmp_path / "out/counts").glob("batch_id=*"))) <= 8
