@@ -162,7 +162,7 @@ def run_offline_alerts(spark: SparkSession, base_dir: str, out_dir: str) -> Data
         batch.select(*cols).write.mode("overwrite").parquet(f"{rows_dir}/batch_id={batch_id}")
         start = (spark.read.parquet(f"{rows_dir}/batch_id={batch_id}")
                  .groupBy("station_id").agg(F.min(F.struct("snapshot_at", "run_id")).alias("start")))
-        counted = spark.read.parquet(rows_dir).select(*cols).join(start, "station_id")
+        counted = spark.read.parquet(rows_dir).select(*cols).join(F.broadcast(start), "station_id")
         key = F.struct("snapshot_at", "run_id")
         tail = counted.where(key >= F.col("start")).select(*cols, F.lit(True).alias("_tail"))
         before = (counted.where(key < F.col("start")).groupBy("station_id")
