@@ -103,7 +103,7 @@ class Warehouse:
             on_days = F.col("capture_day").isin([d for d in days if d]) | (F.col("capture_day").isNull() if None in days else F.lit(False))
             stored = stored.where(on_days & F.col("run_id").isin(run_ids))
             loads = self.spark.createDataFrame(chosen, loads.schema)
-        return stored.join(loads, ["run_id", "load_id"], "left_semi").select(*schema.fieldNames())
+        return stored.join(F.broadcast(loads), ["run_id", "load_id"], "left_semi").select(*schema.fieldNames())
 
     def results(self, table: str, schema: str) -> DataFrame:
         """Rows that the checks of finished loads have added to a table of results, with their load id."""
@@ -147,10 +147,10 @@ def merge_stations(wh: Warehouse, registry: DataFrame, candidates: DataFrame) ->
     runs = candidates.select("run_id").distinct()
     stations, versions = wh.stations(), wh.station_history()
     seen = stations.select("station_id", "last_seen_at")
-    late = candidates.join(seen, "station_id").where("captured_at <= last_seen_at").select("station_id")
+    late = candidates.join(F.broadcast(seen), "station_id").where("captured_at <= last_seen_at").select("station_id")
     replaced = wh.loads().join(runs, "run_id", "left_semi").select("run_id").checkpoint(eager=True)
     if not replaced.isEmpty():
-        late = late.union(wh.listings().join(replaced, "run_id", "left_semi").select("station_id"))
+        late = late.union(wh.listings().join(F.broadcast(replaced), "run_id", "left_semi").select("station_id"))
     late = late.where("station_id IS NOT NULL").distinct().checkpoint(eager=True)
     known = stations
     current = versions.where("valid_to IS NULL").withColumnsRenamed({"valid_from": "first_seen_at"})
@@ -159,7 +159,7 @@ def merge_stations(wh: Warehouse, registry: DataFrame, candidates: DataFrame) ->
         first = registry.join(late, "station_id", "left_semi")
         known, current, past = (df.join(late, "station_id", "left_anti") for df in (known, current, past))
         known, current = known.unionByName(first), current.drop("valid_to").unionByName(first.drop("last_seen_at"))
-        earlier = wh.listings().join(runs, "run_id", "left_anti").join(late, "station_id", "left_semi")
+        earlier = wh.listings().join(F.broadcast(runs), "run_id", "left_anti").join(F.broadcast(late), "station_id", "left_semi")
         candidates = candidates.unionByName(earlier.select(*candidates.columns))
     return dimension.upsert_stations(known, candidates), past.unionByName(dimension.station_history(current, candidates))
 
@@ -198,7 +198,8 @@ def load(staged: StagedHistory | History, warehouse_dir: str, loaded_at=None, st
 
     def add(df: DataFrame, table: str) -> None:
         """Rows of this load, a few files for each day."""
-        (df.join(days, "run_id", "left").withColumn("load_id", F.lit(load_id)).repartitionByRange("capture_day", "run_id")
+        (storage.gather(df.join(F.broadcast(days), "run_id", "left"), "capture_day", "run_id")
+         .select(*df.columns, F.lit(load_id).alias("load_id"), "capture_day")
          .write.mode("append").partitionBy("capture_day").parquet(wh.path(table)))
 
     registry = wh.latest("registry", schemas.STATION_DIM)

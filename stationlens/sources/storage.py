@@ -66,6 +66,18 @@ def write_and_read(df: DataFrame, table: str, out_dir: str | None = None) -> Dat
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def gather(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ranges of ``keys``, so that a write partitioned by the first makes few files.
+
+    Each task first sorts its rows by station: rows of one station are much
+    alike, so what is shuffled and stored compresses well. The optimizer would
+    drop that sort if the rows were dealt out by plain columns only.
+    """
+    if "station_id" in df.columns:
+        df = df.sortWithinPartitions("station_id")
+    return df.repartitionByRange(*keys, F.spark_partition_id())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return fs.exists(p)
