@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from stationlens import schemas
-from stationlens.operators import learning
+from stationlens.operators import learning, quality
 from stationlens.plans import marts
 from stationlens.plans.history import History
 
@@ -68,3 +68,10 @@ def test_forecast_scores_stored_examples(spark, sizes_unknown):
     assert "Window" not in plan(found) and "SortMergeJoin" not in plan(found)
     assert {(r.station_id, r.probability > 0.5) for r in found.collect()} == {("a", True), ("b", False)}
     assert found.count() == 8
+
+
+def test_quality_checks_match_stations_without_a_shuffle(spark, folder, sizes_unknown):
+    history = History.read(spark, folder)
+    matched = quality.with_station_match(history.staged.status_listings, history.stations)
+    assert "SortMergeJoin" not in plan(matched)
+    assert matched.where("_known").count() == 4
