@@ -6,7 +6,7 @@ import pytest
 
 from stationlens import schemas
 from stationlens.operators import learning, quality
-from stationlens.plans import marts
+from stationlens.plans import analytics, marts
 from stationlens.plans.history import History
 
 AT = dt.datetime(2026, 1, 1, 8, tzinfo=dt.timezone.utc)
@@ -52,7 +52,7 @@ def test_profiles_take_one_pass_and_one_row_per_station(spark, folder, sizes_unk
         "a": (2, 0.45, 0.45, 0.45), "b": (2, 0.05, 0.05, 0.05)}
 
 
-@pytest.mark.parametrize("query", [marts.station_health])
+@pytest.mark.parametrize("query", [marts.station_health, analytics.region_health_daily])
 def test_status_rows_are_not_shuffled_for_joins(spark, folder, sizes_unknown, query):
     assert "SortMergeJoin" not in plan(query(spark, folder))
 
