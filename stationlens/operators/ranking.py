@@ -56,7 +56,7 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[Co
     # Group keys may be NULL, so join null-safely.
     cond = [F.col("_part") == F.col("_opart")] + [
         F.col(g).eqNullSafe(F.col(r)) for g, r in zip(group_cols, renamed)]
-    joined = positioned.join(offsets, cond)
+    joined = positioned.join(F.broadcast(offsets), cond)
     rank = (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("int")
     return joined.select(*df.columns, rank.alias(rank_col))
 
