@@ -49,7 +49,7 @@ def attention_since(queue: DataFrame, captures: DataFrame, instant: dt.datetime
     passes the time of its previous poll gets every run once.
     """
     new = captures if instant is None else captures.where(F.col("captured_at") > F.lit(instant))
-    return queue.join(new, "run_id")
+    return queue.join(F.broadcast(new), "run_id")
 
 
 def attention_polls(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def test_profiles_take_one_pass_and_one_row_per_station(spark, folder, sizes_unk
         "a": (2, 0.45, 0.45, 0.45), "b": (2, 0.05, 0.05, 0.05)}
 
 
-@pytest.mark.parametrize("query", [marts.station_health, analytics.region_fill_quartiles_daily, analytics.capacity_inconsistency, analytics.ebike_share_region_daily, analytics.approx_fill_quantiles, marts.rebalancing_plan, marts.attention_queue, analytics.latest_station_state, marts.persistent_constraints, analytics.network_fill_timeseries, analytics.region_health_daily])
+@pytest.mark.parametrize("query", [marts.station_health, marts.attention_polls, analytics.region_fill_quartiles_daily, analytics.capacity_inconsistency, analytics.ebike_share_region_daily, analytics.approx_fill_quantiles, marts.rebalancing_plan, marts.attention_queue, analytics.latest_station_state, marts.persistent_constraints, analytics.network_fill_timeseries, analytics.region_health_daily])
 def test_status_rows_are_not_shuffled_for_joins(spark, folder, sizes_unknown, query):
     assert "SortMergeJoin" not in plan(query(spark, folder))
 
