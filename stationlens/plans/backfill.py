@@ -19,6 +19,7 @@ from ..functions.expressions import utc_date
 from ..operators import quality, validation
 from ..operators.facts import capture_times
 from ..session import scratch_dir
+from ..sources import storage
 from ..sources.tables import StagedHistory
 from .history import History
 from .warehouse import Warehouse, load
@@ -33,7 +34,7 @@ CHECKS = "run_id string, check_order int, check_name string, passed boolean, obs
 def stage_by_day(staged: StagedHistory, runs: DataFrame, folder: str) -> None:
     """Write the staged rows of ``runs`` (run_id, day) to ``folder``, partitioned by day."""
     for name in RUN_TABLES:
-        (getattr(staged, name).join(runs, "run_id").repartitionByRange("day", "run_id")
+        (storage.gather(getattr(staged, name).join(F.broadcast(runs), "run_id"), "day", "run_id")
          .write.partitionBy("day").parquet(f"{folder}/{name}"))
 
 
@@ -55,10 +56,10 @@ def _stations_by_day(wh: Warehouse) -> DataFrame:
 
 def check_runs(wh: Warehouse, history: History, runs: DataFrame) -> DataFrame:
     """The six quality metrics of each accepted run against the stations at the end of its day."""
-    rows = validation.accepted_only(history.staged.status_listings, history.violations).join(runs, "run_id")
+    rows = validation.accepted_only(history.staged.status_listings, history.violations).join(F.broadcast(runs), "run_id")
     known = _stations_by_day(wh).withColumnRenamed("station_id", "known_id")
     current = (F.coalesce(F.col("from_day") <= F.col("day"), F.lit(True)) & F.coalesce(F.col("to_day") > F.col("day"), F.lit(True)))
-    matched = rows.join(known, (rows["station_id"] == known["known_id"]) & current, "left").select(
+    matched = rows.join(F.broadcast(known), (rows["station_id"] == known["known_id"]) & current, "left").select(
         *rows.columns, F.col("known_id").isNotNull().alias("_known"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
     return quality.metrics_from_matched(history.accepted_runs, matched)
 
