@@ -54,7 +54,7 @@ def replay_loads(staged: StagedHistory, earlier: DataFrame, warehouse_dir: str,
         """Load the runs of ``now``; ``notes`` tells the rules that their loads broke."""
         notes = notes.select("run_id", "load_no", "valid", F.coalesce("broken_rules", F.array().cast("array<string>")).alias("broken_rules"))
         runs = now.select("run_id")
-        history = History(staged.replace(**{n: tables.get(n, getattr(staged, n)).join(runs, "run_id", "left_semi").select(*getattr(staged, n).columns)
+        history = History(staged.replace(**{n: tables.get(n, getattr(staged, n)).join(F.broadcast(runs), "run_id", "left_semi").select(*getattr(staged, n).columns)
                                             for n in RUN_TABLES}))
         history.violations = violations
         load(history, warehouse_dir, check=lambda wh, _, load_id: wh.add_results(notes, "applied_loads", load_id))
@@ -62,7 +62,7 @@ def replay_loads(staged: StagedHistory, earlier: DataFrame, warehouse_dir: str,
     for (number,) in replaced.select("load_no").distinct().orderBy("load_no").collect():
         now = replaced.where(F.col("load_no") == number)
         apply(now, now.where("NOT valid").select("run_id"), now.join(rules, key, "left"), station_listings=staged.station_listings.limit(0),
-              status_listings=earlier.join(now, key, "left_semi"), weather_readings=staged.weather_readings.limit(0))
+              status_listings=earlier.join(F.broadcast(now), key, "left_semi"), weather_readings=staged.weather_readings.limit(0))
     if not last.isEmpty():
         apply(last, final.violations, last.join(_broken_rules(final.violations, "run_id"), "run_id", "left"))
 
@@ -73,7 +73,7 @@ def replay_loads(staged: StagedHistory, earlier: DataFrame, warehouse_dir: str,
         if names:
             raise RejectedLoads(f"{len(names)} load(s) were rejected: {'; '.join(names)}")
     numbers = wh.loads().join(notes, ["run_id", "load_id"]).select("run_id", "load_no")
-    return wh.status_facts().join(numbers, "run_id")
+    return wh.status_facts().join(F.broadcast(numbers), "run_id")
 
 
 def reload_history(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -108,9 +108,9 @@ def restate(reloaded: History, warehouse_dir: str, published_dir: str) -> DataFr
 
     def note(after: Warehouse, _: History, load_id: str) -> None:
         healths = before.health(), after.health()
-        touched = [h.join(runs, "run_id", "left_semi").select(utc_date("snapshot_at").alias("day")) for h in healths]
+        touched = [h.join(F.broadcast(runs), "run_id", "left_semi").select(utc_date("snapshot_at").alias("day")) for h in healths]
         days = touched[0].union(touched[1]).distinct().checkpoint(eager=True)
-        old, new = (daily_figures(h.join(days, utc_date("snapshot_at") == days["day"], "left_semi")) for h in healths)
+        old, new = (daily_figures(h.join(F.broadcast(days), utc_date("snapshot_at") == days["day"], "left_semi")) for h in healths)
         both = days.join(old.toDF("day", "rows_before", "constrained_before"), "day", "left").join(
             new.toDF("day", "rows_after", "constrained_after"), "day", "left").na.fill(0)
         after.add_results(both.select("day", "rows_before", "rows_after", "constrained_before", "constrained_after"), "restatements", load_id)
@@ -143,13 +143,13 @@ def report_restatement(spark: SparkSession, base_dir: str, warehouse_dir: str |
     runs = validation.accepted_only(earlier.select("run_id").distinct(), history.violations).checkpoint(eager=True)
     valid = reloads.numbered_loads(earlier, staged.status_listings, history.violations).where("valid AND loaded_at IS NOT NULL")
     latest = valid.groupBy("run_id").agg(F.max("loaded_at").alias("loaded_at"))
-    replaced = earlier.join(runs, "run_id", "left_semi").join(latest, ["run_id", "loaded_at"], "left_semi").select(*staged.status_listings.columns)
-    first = History(staged.replace(status_listings=staged.status_listings.join(runs, "run_id", "left_anti").unionByName(replaced)))
+    replaced = earlier.join(F.broadcast(runs), "run_id", "left_semi").join(F.broadcast(latest), ["run_id", "loaded_at"], "left_semi").select(*staged.status_listings.columns)
+    first = History(staged.replace(status_listings=staged.status_listings.join(F.broadcast(runs), "run_id", "left_anti").unionByName(replaced)))
     first.violations = history.violations
     if not Warehouse(spark, target).versions:
         load(first, target)
     if not storage.path_exists(spark, f"{published}/_SUCCESS"):
         publish_days(daily_figures(Warehouse(spark, target).health()), published)
-    again = History(staged.replace(**{n: getattr(staged, n).join(runs, "run_id", "left_semi").select(*getattr(staged, n).columns)
+    again = History(staged.replace(**{n: getattr(staged, n).join(F.broadcast(runs), "run_id", "left_semi").select(*getattr(staged, n).columns)
                                       for n in RUN_TABLES}))
     return restate(again, target, published)
