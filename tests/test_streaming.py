@@ -147,3 +147,5 @@ def test_waiting_files_are_taken_in_a_few_batches_in_their_order(spark, sf_small
     want = _batch_counted(spark, sf_small).groupBy("run_id", "health_status").agg(F.count(F.lit(1)).alias("stations"))
     assert _rows(got) == _rows(want.select(*got.columns))
     assert len(list((tmp_path / "out/counts").glob("batch_id=*"))) <= 8
+    status_monitor.streaming_hourly_health(spark, str(tmp_path), str(tmp_path / "hourly"))
+    assert len(list((tmp_path / "hourly/counts").glob("batch_id=*"))) <= 8
