@@ -3,14 +3,15 @@
 Status rows stream in; the station dimension and the thresholds are static
 inputs.  Each (run_id, station_id) counts once: the row that arrived first,
 by micro-batch, file (older ones first) and place in the file.  Invalid rows are skipped and
-orphans drop out in a stream-static join.  Every query checkpoints its offsets
-and state, so a restart neither loses nor double-counts rows.
-
-Late rows must still count (a run may arrive long after later runs), so state
-keeps the first row of every (run, station) rather than closing on a watermark,
-on disk in the RocksDB state store.  Counts are written once for each
-micro-batch and added up by the reader, so a batch costs its own size.  Each
-batch also has a fixed cost, so files that wait are taken in a few batches.
+orphans drop out in a stream-static join.  Every query checkpoints its offsets,
+and a batch that runs again replaces what it stored, so a restart neither loses nor double-counts rows.
+
+Late rows must still count (a run may arrive long after later runs), so no
+watermark closes a run.  Each micro-batch stores the rows that it counts and the
+runs that it had; a later batch looks up earlier rows only where it has rows of
+the same runs.  Counts are written once for each micro-batch and added up by the
+reader, so a batch costs its own size.  Each batch also has a fixed cost, so
+files that wait are taken in a few batches.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.expressions import OFFLINE, flag_to_bool, health_status
+from ..operators.distinct import count_with_stations, numbered
 from ..operators.health import Thresholds, validate_thresholds
 from ..plans.history import History
-from ..session import RECOMMENDED_CONF, scratch_dir
+from ..session import scratch_dir
 from ..sources import storage
 from ..sources.tables import read_table, table_path
 
@@ -52,29 +54,55 @@ def status_stream(spark: SparkSession, base_dir: str, backlog_batches: int = 8)
     return table_stream(spark, base_dir, "status_listings", max(1, math.ceil(waiting / backlog_batches)))
 
 
+COUNTED = ("run_id", "station_id", "snapshot_at", "bikes_available", "docks_available", "health_status")
+
+
 def counted_rows(stream: DataFrame, stations: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Valid, first-arriving, known-station rows with their health class.
+    """Valid rows of known stations with their health class and their place in the order of arrival.
 
-    ``stream`` reads files.  Run the result in update mode: each micro-batch
-    gives the rows that it counts for the first time.
+    ``stream`` reads files.  ``first_rows`` then picks the rows that count.
     """
     readable = F.lit(True)
     for c in schemas.FLAG_COLUMNS:
         readable = readable & flag_to_bool(c).isNotNull()
-    valid = (stream.select("*", F.struct(F.current_timestamp().alias("batch"), "_metadata.file_modification_time",
-                                           "_metadata.file_path", "_metadata.row_index").alias("arrival"))
+    valid = (stream.select("*", F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index").alias("arrival"))
              .where(F.col("station_id").isNotNull() & F.col("bikes_available").isNotNull()
                     & F.col("docks_available").isNotNull() & readable))
-    row = F.struct("arrival", "snapshot_at", "bikes_available", "docks_available", *schemas.FLAG_COLUMNS)
-    # A key that an earlier batch counted keeps its row, whose batch time is then not this one.
-    first = (valid.groupBy("run_id", "station_id").agg(F.min_by(row, "arrival").alias("first"))
-             .select("run_id", "station_id", "first.*").where(F.col("arrival.batch") == F.current_timestamp()))
-    known = first.join(F.broadcast(stations.select("station_id")), "station_id", "left_semi")
-    return known.select(
+    return valid.join(F.broadcast(numbered(stations).checkpoint()), "station_id").select(
         "run_id", "station_id", "snapshot_at", "bikes_available", "docks_available",
         health_status(flag_to_bool("is_installed"), flag_to_bool("is_renting"), flag_to_bool("is_returning"),
                       "bikes_available", "docks_available", F.lit(thresholds.low_bike_threshold),
-                      F.lit(thresholds.low_dock_threshold)).alias("health_status"))
+                      F.lit(thresholds.low_dock_threshold)).alias("health_status"),
+        "arrival", "station_number")
+
+
+def first_rows(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """The first row of each run and station that no earlier micro-batch had, stored under ``out_dir``.
+
+    Most runs arrive once and whole, and their rows are stored as they come.  Only
+    runs that repeat a station or began in an earlier batch have their rows
+    compared with one another and with the stored rows of those batches.
+    """
+    spark, runs_dir, rows_dir = batch.sparkSession, f"{out_dir}/runs", f"{out_dir}/counted"
+    counts = count_with_stations(batch, ["run_id"], {"rows": F.count(F.lit(1))}, "stations")
+    counts.select("run_id", (F.col("rows") > F.col("stations")).alias("repeats")).write.mode("overwrite").parquet(f"{runs_dir}/batch_id={batch_id}")
+    runs = spark.read.schema("run_id string, repeats boolean, batch_id long").parquet(runs_dir)
+    now, before = runs.where(F.col("batch_id") == batch_id), runs.where(F.col("batch_id") < batch_id)
+    again = before.withColumnRenamed("run_id", "run").join(F.broadcast(now), F.col("run").eqNullSafe(F.col("run_id")), "left_semi")
+    earlier = [r.batch_id for r in again.select("batch_id").distinct().collect()]
+    mixed = now.where("repeats").select(F.col("run_id").alias("run")).union(again.select("run")).distinct()
+    of_mixed = F.col("run_id").eqNullSafe(F.col("run"))
+    whole = batch.join(F.broadcast(mixed), of_mixed, "left_anti").select(*COUNTED)
+    first = (batch.join(F.broadcast(mixed), of_mixed, "left_semi").groupBy("run_id", "station_id")
+             .agg(F.min_by(F.struct(*COUNTED[2:]), "arrival").alias("first")).select("run_id", "station_id", "first.*"))
+    if earlier:
+        stored = (spark.read.schema(batch.select("run_id", "station_id").schema.add("batch_id", "long")).parquet(rows_dir)
+                  .where(F.col("batch_id").isin(earlier)).join(F.broadcast(mixed), of_mixed, "left_semi")
+                  .select(F.col("run_id").alias("old_run"), F.col("station_id").alias("old_station")))
+        first = first.join(stored, F.col("run_id").eqNullSafe(F.col("old_run")) & (F.col("station_id") == F.col("old_station")), "left_anti")
+    path = f"{rows_dir}/batch_id={batch_id}"
+    whole.unionByName(first).write.mode("overwrite").parquet(path)
+    return spark.read.schema(whole.schema).parquet(path)
 
 
 def _static_inputs(spark: SparkSession, base_dir: str):
@@ -84,27 +112,22 @@ def _static_inputs(spark: SparkSession, base_dir: str):
 
 
 def _run_to_end(rows: DataFrame, write: Callable[[DataFrame, int], None], out_dir: str) -> None:
-    """Hand every micro-batch of ``rows`` to ``write`` until the input ends, with the state on disk."""
-    conf, key = rows.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
-    before = conf.get(key, None)
-    conf.set(key, RECOMMENDED_CONF[key])
-    try:
-        q = (rows.writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", f"{out_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    finally:
-        conf.unset(key) if before is None else conf.set(key, before)
+    """Hand the rows that each micro-batch of ``rows`` counts to ``write`` until the input ends."""
+    q = (rows.writeStream.foreachBatch(lambda batch, batch_id: write(first_rows(batch, batch_id, out_dir), batch_id))
+         .option("checkpointLocation", f"{out_dir}/checkpoint")
+         .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def _run_counts(rows: DataFrame, keys: list[Column], name: str, out_dir: str) -> DataFrame:
-    """Count streamed rows by ``keys`` to the end of the input.
+def _run_counts(rows: DataFrame, keys: list[Column], name: str, out_dir: str, only: str = "true") -> DataFrame:
+    """Count streamed rows by ``keys`` to the end of the input; ``only`` tells which of the first rows to count.
 
     Each micro-batch writes the counts of its own rows to its own folder, so a
     replayed batch replaces what it wrote before.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
+        counts = batch.where(only).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+        counts.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
 
     _run_to_end(rows, write, out_dir)
     counts = rows.sparkSession.read.parquet(f"{out_dir}/counts").drop("batch_id")
@@ -121,7 +144,7 @@ def run_hourly_health(spark: SparkSession, base_dir: str, out_dir: str) -> DataF
     stations, thresholds = _static_inputs(spark, base_dir)
     rows = counted_rows(status_stream(spark, base_dir), stations, thresholds)
     hour = F.window("snapshot_at", "1 hour")["start"].alias("window_start")
-    return _run_counts(rows.where("snapshot_at IS NOT NULL"), [hour, F.col("health_status")], "rows", out_dir)
+    return _run_counts(rows, [hour, F.col("health_status")], "rows", out_dir, "snapshot_at IS NOT NULL")
 
 
 def offline_transitions(history: DataFrame) -> DataFrame:
@@ -142,7 +165,6 @@ def run_offline_alerts(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     The alert table is an append-only log merged on read.  Each micro-batch
     (keyed by its batch id, so a replayed batch overwrites only itself):
 
-    * appends its counted rows;
     * finds, per station it touches, the earliest (snapshot_at, run_id) of
       its new rows; only alerts at or after that point can change;
     * recomputes transitions over that tail plus the one row just before it,
@@ -159,9 +181,7 @@ def run_offline_alerts(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     cols = ["station_id", "run_id", "snapshot_at", "health_status"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*cols).write.mode("overwrite").parquet(f"{rows_dir}/batch_id={batch_id}")
-        start = (spark.read.parquet(f"{rows_dir}/batch_id={batch_id}")
-                 .groupBy("station_id").agg(F.min(F.struct("snapshot_at", "run_id")).alias("start")))
+        start = batch.groupBy("station_id").agg(F.min(F.struct("snapshot_at", "run_id")).alias("start"))
         counted = spark.read.parquet(rows_dir).select(*cols).join(F.broadcast(start), "station_id")
         key = F.struct("snapshot_at", "run_id")
         tail = counted.where(key >= F.col("start")).select(*cols, F.lit(True).alias("_tail"))

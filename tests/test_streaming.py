@@ -149,3 +149,24 @@ def test_waiting_files_are_taken_in_a_few_batches_in_their_order(spark, sf_small
     assert len(list((tmp_path / "out/counts").glob("batch_id=*"))) <= 8
     status_monitor.streaming_hourly_health(spark, str(tmp_path), str(tmp_path / "hourly"))
     assert len(list((tmp_path / "hourly/counts").glob("batch_id=*"))) <= 8
+
+
+def test_a_run_split_over_batches_counts_each_station_once_without_state(spark, tmp_path):
+    import os
+
+    # Made-up rows: run r comes in three files; the second repeats station a with other bikes, and the third is a run of its own.
+    parts = [[("r", "a", 0), ("r", "b", 0)], [("r", "a", 9), ("r", "c", 0), ("r", "c", 9)], [("s", "a", 5)]]
+    for i, part in enumerate(parts):
+        known = {f.name for f in tmp_path.glob("in/*.parquet")}
+        (spark.createDataFrame(part, "run_id string, station_id string, bikes_available int")
+         .selectExpr("*", "TIMESTAMP'2026-01-01 00:00:00' AS snapshot_at", "9 AS docks_available", "'1' AS is_installed", "'1' AS is_renting", "'1' AS is_returning")
+         .coalesce(1).write.mode("append").parquet(str(tmp_path / "in")))
+        for f in tmp_path.glob("in/*.parquet"):
+            if f.name not in known:
+                os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
+    rows = spark.read.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    counted = status_monitor.counted_rows(stream, rows.select("station_id").distinct(), Thresholds(3, 3))
+    got = status_monitor._run_counts(counted, [F.col("run_id"), F.col("bikes_available")], "n", str(tmp_path / "out"))
+    assert sorted(tuple(r) for r in got.collect()) == [("r", 0, 3), ("s", 5, 1)]
+    assert not (tmp_path / "out/checkpoint/state").exists()
