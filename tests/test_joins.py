@@ -1,11 +1,12 @@
 """Large tables are joined to small ones where they lie: their rows are not shuffled."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from stationlens import schemas
-from stationlens.operators import learning, quality
+from stationlens.operators import learning, quality, validation
 from stationlens.plans import analytics, marts
 from stationlens.plans.history import History
 
@@ -75,3 +76,12 @@ def test_quality_checks_match_stations_without_a_shuffle(spark, folder, sizes_un
     matched = quality.with_station_match(history.staged.status_listings, history.stations)
     assert "SortMergeJoin" not in plan(matched)
     assert matched.where("_known").count() == 4
+
+
+def test_stations_of_a_run_are_counted_without_shuffling_their_rows(spark, folder, sizes_unknown):
+    s = History.read(spark, folder).staged
+    found = validation.load_violations(s.capture_runs, s.station_listings, s.status_listings, s.weather_readings)
+    assert not re.search(r"hashpartitioning\(run_id#\d+, station_id", plan(found))
+    twice = s.status_listings.union(s.status_listings.where("run_id = 'r1'"))
+    found = validation.load_violations(s.capture_runs, s.station_listings, twice, s.weather_readings)
+    assert [tuple(r) for r in found.collect()] == [("r1", "status_listings", "duplicate_key", 2)]
