@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import SERVICE_AREA, in_service_area, share, utc_date
+from .distinct import count_with_stations
 
 # Check names and expectation texts, in report order.
 CHECKS = (
@@ -52,14 +53,13 @@ def metrics_from_matched(run_ids: DataFrame, joined: DataFrame, bounds=SERVICE_A
     known = F.coalesce(F.col("_known"), F.lit(False))
     negative = ((F.col("bikes_available") < 0) | (F.col("docks_available") < 0)
                 | (F.col("bikes_disabled") < 0) | (F.col("docks_disabled") < 0))
-    per_run = joined.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("station_id").alias("ids"),
-        F.count_if(~known).alias("orphans"),
-        F.count_if(F.coalesce(negative, F.lit(False))).alias("negative"),
-        F.count_if(known & ~in_service_area("_lat", "_lon", bounds)).alias("outside"),
-        F.count_if(known).alias("matched"),
-    )
+    per_run = count_with_stations(joined, ["run_id"], {
+        "rows": F.count(F.lit(1)),
+        "orphans": F.count_if(~known),
+        "negative": F.count_if(F.coalesce(negative, F.lit(False))),
+        "outside": F.count_if(known & ~in_service_area("_lat", "_lon", bounds)),
+        "matched": F.count_if(known),
+    }, "ids")
     runs = run_ids.select("run_id").distinct()
     m = runs.join(per_run, "run_id", "left").na.fill(0, ["rows", "ids", "orphans", "negative",
                                                         "outside", "matched"])

@@ -85,3 +85,11 @@ def test_stations_of_a_run_are_counted_without_shuffling_their_rows(spark, folde
     twice = s.status_listings.union(s.status_listings.where("run_id = 'r1'"))
     found = validation.load_violations(s.capture_runs, s.station_listings, twice, s.weather_readings)
     assert [tuple(r) for r in found.collect()] == [("r1", "status_listings", "duplicate_key", 2)]
+
+
+def test_quality_checks_count_stations_without_shuffling_their_rows(spark, folder, sizes_unknown):
+    s = History.read(spark, folder).staged
+    metrics = quality.check_metrics(s.capture_runs, s.status_listings, s.station_registry)
+    assert not re.search(r"hashpartitioning\(run_id#\d+, station_id", plan(metrics))
+    assert {(r.run_id, r.status_rows_present, r.no_duplicate_station_status, r.no_orphan_station_status) for r in metrics.collect()} == {
+        ("r1", 2, 0, 1), ("r2", 2, 0, 1)}
