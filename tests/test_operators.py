@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from stationlens import schemas
 from stationlens.operators import dimension, health, reports, validation
@@ -134,3 +135,16 @@ def test_violations_on_made_up_runs(spark):
         ("r4", "station_listings", "empty_feed", 1),
         ("r4", "status_listings", "empty_feed", 1),
     ]
+
+
+def test_versions_need_only_the_days_of_changes(spark):
+    # Made-up listings of one station, twice a day: its capacity changes on day 3 and back on day 4, and its type moves to its region's column on day 6.
+    values = [(10, None, "x")] * 4 + [(10, None, "x"), (11, None, "x"), (11, None, "x"), (10, None, "x")] + [(10, None, "x")] * 2 + [(10, "x", None)] * 4
+    times = [T0 + dt.timedelta(days=i // 2, hours=i % 2) for i in range(len(values))]
+    listings = spark.createDataFrame([(f"r{i:02d}", t, 0, "a", "A", None, 40.7, -73.9, *v, None) for i, (t, v) in enumerate(zip(times, values))],
+                                     schemas.STATION_LISTINGS)
+    assert [r._day for r in dimension._change_days(listings.withColumn("_day", F.to_date("captured_at"))).orderBy("_day").collect()] == [
+        times[i].date() for i in (0, 4, 6, 8, 10)]
+    history = dimension.station_history(spark.createDataFrame([], schemas.STATION_DIM), listings).orderBy("valid_from").collect()
+    assert [(h.valid_from, h.capacity, h.region_id) for h in history] == [
+        (_naive(times[0]), 10, None), (_naive(times[5]), 11, None), (_naive(times[7]), 10, None), (_naive(times[10]), 10, "x")]
