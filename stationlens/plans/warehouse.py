@@ -198,9 +198,10 @@ def load(staged: StagedHistory | History, warehouse_dir: str, loaded_at=None, st
 
     def add(df: DataFrame, table: str) -> None:
         """Rows of this load, a few files for each day."""
-        (storage.gather(df.join(F.broadcast(days), "run_id", "left"), "capture_day", "run_id")
-         .select(*df.columns, F.lit(load_id).alias("load_id"), "capture_day")
-         .write.mode("append").partitionBy("capture_day").parquet(wh.path(table)))
+        with storage.small_scans(spark):
+            (storage.gather(df.join(F.broadcast(days), "run_id", "left"), "capture_day", "run_id")
+             .select(*df.columns, F.lit(load_id).alias("load_id"), "capture_day")
+             .write.mode("append").partitionBy("capture_day").parquet(wh.path(table)))
 
     registry = wh.latest("registry", schemas.STATION_DIM)
     if registry is None:

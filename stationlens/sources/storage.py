@@ -11,6 +11,8 @@ ignore and the next write supersedes.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +68,23 @@ def write_and_read(df: DataFrame, table: str, out_dir: str | None = None) -> Dat
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_scans(spark: SparkSession, size: str = "8m") -> Iterator[None]:
+    """Let tasks read at most ``size`` of stored tables each, unless the session names a size itself.
+
+    Station tables take some sixty times their stored size when a task sorts them.
+    """
+    key = "spark.sql.files.maxPartitionBytes"
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def gather(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` dealt out by ranges of ``keys``, so that a write partitioned by the first makes few files.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import normalize
 from stationlens.operators import quality
 from stationlens.plans import exports, job, loading, warehouse
+from stationlens.sources import storage
 from stationlens.sources.tables import StagedHistory
 
 
@@ -192,3 +193,16 @@ def test_summary_document_layout(spark, sf_medium, tmp_path):
     counts = list(doc["health_breakdown"].items())
     assert counts == sorted(counts, key=lambda kv: (-kv[1], kv[0]))
     assert sum(doc["health_breakdown"].values()) == doc["station_count"]
+
+
+def test_tasks_that_sort_whole_tables_read_small_parts(spark, tmp_path):
+    path, key = str(tmp_path / "t"), "spark.sql.files.maxPartitionBytes"
+    spark.range(0, 40, 1, 40).write.parquet(path)
+
+    def tasks() -> int:
+        return spark.read.parquet(path).rdd.getNumPartitions()
+
+    before = tasks()
+    with storage.small_scans(spark, "1k"):
+        assert tasks() == 40 > before
+    assert spark.conf.get(key, None) is None and tasks() == before
