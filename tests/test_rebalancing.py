@@ -3,6 +3,9 @@
 import math
 import random
 
+import pandas as pd
+
+from stationlens.operators import rebalancing
 from stationlens.operators.health import Thresholds
 from stationlens.operators.rebalancing import rebalancing_plan
 
@@ -52,3 +55,26 @@ def test_plan_equals_a_walk_over_all_pairs(spark):
     assert min(*give.values(), *need.values()) == 0
     assert not {run for (run, _), n in give.items() if n} & {run for (run, _), n in need.items() if n}
     assert rebalancing_plan(health.limit(0), Thresholds(3, 2)).count() == 0
+
+
+def test_distances_worked_out_grow_with_the_stations(monkeypatch):
+    rng, sizes = random.Random(5), []
+    rows = [("r", f"s{i}", 40 + rng.random(), -73 - rng.random(), rng.choice((-3, -2, -1, 1, 2, 3))) for i in range(4000)]
+    worked_out = rebalancing.distances_m
+    monkeypatch.setattr(rebalancing, "distances_m", lambda *places: sizes.append(len(places[-1])) or worked_out(*places))
+    moves = rebalancing.match_nearest(pd.DataFrame(rows, columns=["run_id", "station_id", "latitude", "longitude", "bikes"]))
+    given, needed = (sum(abs(r[-1]) for r in rows if r[-1] * sign > 0) for sign in (1, -1))
+    assert moves.bikes.sum() == min(given, needed)
+    assert sum(sizes) < 100 * len(rows)
+
+
+def test_moves_do_not_depend_on_how_many_stations_are_looked_up_at_a_time(monkeypatch):
+    rng = random.Random(6)
+    rows = [("r", f"s{i}", 40 + rng.randrange(6) / 1000, -73 - rng.randrange(6) / 1000, status, *counts)
+            for i in range(150) for status, counts in [rng.choice((("low_bikes", (rng.randrange(4), 9)), ("low_docks", (9, rng.randrange(3)))))]]
+    amounts = pd.DataFrame([(*r[:4], amount(r)) for r in rows], columns=["run_id", "station_id", "latitude", "longitude", "bikes"])
+    for ahead, block in ((1, 1), (3, 200), (500, 1 << 18)):
+        monkeypatch.setattr(rebalancing, "AHEAD", ahead)
+        monkeypatch.setattr(rebalancing, "BLOCK", block)
+        moves = rebalancing.match_nearest(amounts)
+        assert sorted(moves.itertuples(index=False, name=None)) == sorted(expected(rows))
